@@ -74,12 +74,21 @@ def build_facts(normalized: DataFrame, lookup: DataFrame) -> DataFrame:
     return _as_facts(outlets.unionByName(allocate_purchases(normalized)), lookup)
 
 
+def _condensed_purchases(normalized: DataFrame) -> DataFrame:
+    discounts = of_sale_type(normalized, PURCHASE).selectExpr(*ALLOCATION_KEY, "formato", *DISCOUNTS)
+    return stack_purchase_rows(allocate_by_type(normalized).drop("n_pairs"), discounts)
+
+
+def condensed_purchase_facts(normalized: DataFrame, lookup: DataFrame) -> DataFrame:
+    """A cheaper stand-in for the purchase facts, for reports that sum by anything but the identity columns."""
+    return with_channels(_condensed_purchases(normalized), lookup).drop("formato", *PROVENANCE)
+
+
 def condensed_facts(normalized: DataFrame, lookup: DataFrame) -> DataFrame:
-    """A cheaper stand-in for the facts, for reports that sum by anything but the identity columns."""
-    discounts = of_sale_type(normalized, PURCHASE).selectExpr(*ALLOCATION_KEY, *DISCOUNTS)
-    purchases = stack_purchase_rows(allocate_by_type(normalized).drop("n_pairs"), discounts)
-    outlets = of_sale_type(normalized, DIRECT, STREET).selectExpr(*purchases.columns, "formato")
-    return with_channels(outlets.unionByName(purchases, allowMissingColumns=True), lookup).drop("formato", *PROVENANCE)
+    """The same stand-in for the facts of all sheets."""
+    purchases = _condensed_purchases(normalized)
+    outlets = of_sale_type(normalized, DIRECT, STREET).selectExpr(*purchases.columns)
+    return with_channels(outlets.union(purchases), lookup).drop("formato", *PROVENANCE)
 
 
 def read_facts(table: StoredTable, view: str | None = None) -> DataFrame:

@@ -19,21 +19,25 @@ REJECTIONS_LOGGED = 100
 
 
 class OutputFolder:
-    """What a load leaves behind: the fact table, the quarantine list and the report."""
+    """What a load leaves behind: the fact table, the verdict on every file by id and name, and the report."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.facts = StoredTable(spark, f"{path}/facts")
-        self.quarantine = StoredTable(spark, f"{path}/quarantine")
+        self.files = StoredTable(spark, f"{path}/files")
         self.report_path = f"{path}/reconciliation.csv"
 
 
-def quarantine_rejected(verdicts: DataFrame, quarantine: StoredTable, label: str | None = None) -> None:
-    """List every rejected file with its reason. The first ones also go to the log, which points to the list."""
-    rejected = rejected_files(verdicts)
-    quarantine.append(rejected, label)
-    for file in rejected.orderBy("file_name").take(REJECTIONS_LOGGED):
-        logger.warning("%s is not loaded (%s: %s); see %s", file.file_name, file.status, file.detail, quarantine.path)
+def record_verdicts(verdicts: DataFrame, table: StoredTable, label: str | None = None) -> None:
+    """Store the verdicts. The first rejections also go to the log, which points to the table for all of them."""
+    table.append(verdicts, label)
+    for file in rejected_files(verdicts).orderBy("file_name").take(REJECTIONS_LOGGED):
+        logger.warning("%s is not loaded (%s: %s); see %s", file.file_name, file.status, file.detail, table.path)
+
+
+def quarantine_rejected(verdicts: DataFrame, quarantine: StoredTable) -> None:
+    """List every rejected file with its reason."""
+    record_verdicts(rejected_files(verdicts), quarantine)
 
 
 def load_workbooks(
@@ -46,12 +50,12 @@ def load_workbooks(
     strict: bool = False,
     label: str | None = None,
 ) -> WorkbookScan:
-    """Append the facts of the valid files, each under its ``file_id`` as ``workbook_id``; quarantine the rest.
+    """Append the facts of the valid files, each under its ``file_id`` as ``workbook_id``, and record all verdicts.
 
     With ``strict``, a faulty workbook fails the load before anything is stored.
     """
     scan = scan_workbooks(files, headers, strict=strict)
-    quarantine_rejected(scan.verdicts, output.quarantine, label)
+    record_verdicts(scan.verdicts, output.files, label)
     normalized = normalize_sheets(scan.rows.withColumnRenamed("file_id", "workbook_id"), rules)
     output.facts.append(build_facts(normalized, lookup), label)
     return scan

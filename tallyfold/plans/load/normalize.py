@@ -16,6 +16,7 @@ from tallyfold.operators.columns import (
     tag_constant,
 )
 from tallyfold.operators.recode import recode_values
+from tallyfold.operators.totals import sum_by
 from tallyfold.schema import (
     CODES,
     DIMENSIONS,
@@ -87,3 +88,14 @@ def normalize_sheets(rows: DataFrame, rules: DataFrame | None = None) -> DataFra
     columns and sheets that the rest of a plan reads.
     """
     return route_by_sheet(standardize(rows), rules)
+
+
+def normalize_totals(rows: DataFrame, rules: DataFrame, texts: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Partial sums of ``measures`` by normalised ``texts`` and ``is_purchase``, for reports to sum further.
+
+    Rows are summed per raw spelling first, so cleaning and recoding see each spelling once.
+    """
+    flagged = rows.selectExpr(*texts, *measures, f"sheet = '{PURCHASE_SHEET}' AS is_purchase")
+    spellings = fill_measures(sum_by(flagged, ("is_purchase", *texts), measures), measures)
+    recoded = [name for name in RECODED if name in texts]
+    return recode_values(clean_text_columns(spellings, texts), rules, recoded, where="is_purchase")

@@ -40,6 +40,10 @@ def _uses(name: str) -> dict[str, list[str]]:
     return graph
 
 
+def has_statement(name: str) -> bool:
+    return name in _texts()
+
+
 def statement(name: str) -> str:
     """One self-contained query over views named like the input tables."""
     *parts, _ = TopologicalSorter(_uses(name)).static_order()

@@ -1,0 +1,4 @@
+SELECT workbook_id, sheet, oficina_ventas, cod_cliente, sector, categoria, sub_categoria, linea, marca, mes,
+       COLUMNS('_cop$|_kg$|^ppto_dctos$|^dctos_act$')
+FROM sheet_rows
+WHERE sheet IN ('Sin GC y AC', 'Digital', 'GC')

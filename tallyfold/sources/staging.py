@@ -2,7 +2,7 @@
 
 import tempfile
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyfold.sources.filesystem import Location
 
@@ -35,8 +35,7 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def stage_and_measure(frame: DataFrame, purpose: str, metric: Column) -> tuple[DataFrame, int]:
-    """Stage ``frame`` and take one aggregate of it in the same pass, as loops need to know when to stop."""
-    observation = Observation()
-    staged = stage(frame.observe(observation, metric.alias("metric")), purpose)
-    return staged, observation.get["metric"]
+def stage_and_measure(frame: DataFrame, purpose: str, metric: Column) -> tuple[DataFrame, int | None]:
+    """Stage ``frame`` and take one aggregate of what was stored, as loops need to know when to stop."""
+    staged = stage(frame, purpose)
+    return staged, staged.agg(metric).first()[0]

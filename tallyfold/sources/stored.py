@@ -95,6 +95,11 @@ class StoredTable:
             rows = join_by_key(rows, latest, key, "left_anti", also="load_no < superseded_by")
         return rows.drop("load_no")
 
+    def read_load(self, label: str) -> DataFrame:
+        """The rows that the load with this label brought, superseded or not."""
+        (load,) = (load for load in self.loads() if load.label == label)
+        return self._scan("rows", [load], StructType.fromJson(load.schema)).drop("load_no")
+
     def live_loads(self) -> list[Load]:
         """The loads a reader has to visit: the last snapshot and everything after it."""
         loads = self.loads()

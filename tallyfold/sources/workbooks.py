@@ -148,6 +148,13 @@ def scan_sheet(
     return scan_workbooks(files, headers, [sheet], [sheet], strict)
 
 
+def sheet_as_written(files: DataFrame, sheet: str, headers: Sequence[str]) -> DataFrame:
+    """The cells under the given raw headers, as text and without validation, for looking into a rejected file."""
+    names = {header: f"cell_{position}" for position, header in enumerate(headers)}
+    cells = decode_workbooks(files, names, [sheet]).where("row_no > 1").select("file_id", "row_no", *names.values())
+    return cells.toDF("file_id", "row_no", *names)
+
+
 def sheet_totals(files: DataFrame, sheet: str, headers: Mapping[str, str] = STANDARD_HEADERS) -> DataFrame:
     """Control totals of one sheet per readable workbook; they are null where the sheet is not ``found``."""
     totals = {
