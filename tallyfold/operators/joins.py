@@ -4,7 +4,7 @@ Nothing here forces a broadcast. Spark broadcasts a side only while its size is
 ``spark.sql.autoBroadcastJoinThreshold`` and shuffles beyond that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,35 +12,33 @@ from pyspark.sql import functions as F
 from tallyfold.functions.names import quoted
 
 
-def join_by_key(
-    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner", also: str | None = None
-) -> DataFrame:
-    """An inner, left, semi or anti join in which null matches null and a hot key can be split.
+def splittable_match(left: Sequence[str], right: Sequence[str], null_safe: Collection[str] = ()) -> str:
+    """The SQL condition that two lists of columns are equal, in a form that lets a hot key be split.
 
     Adaptive execution splits a skewed partition only if both sides arrive through a shuffle of their
     own, and a side that was just aggregated on the join key does not. Joining on a hash of the key as
     well gives it that shuffle. It also lets the sort settle most comparisons on one number.
+    """
+    equalities = (f"{ours} {'<=>' if ours in null_safe else '='} {theirs}" for ours, theirs in zip(left, right))
+    return " AND ".join([f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})", *equalities])
+
+
+def join_by_key(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner", also: str = "true"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which null matches null and a hot key can be split.
 
     ``also`` is a further SQL condition on columns outside the key.
     """
-    left = [quoted(name) for name in key]
-    right = [f"_key_{position}" for position in range(len(key))]
-    conditions = [f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})"]
-    projection = [quoted(name) for name in other.columns if name not in key]
-    for name, ours, theirs in zip(key, left, right):
-        field, other_field = rows.schema[name], other.schema[name]
-        if field.dataType.simpleString() != other_field.dataType.simpleString():
-            raise TypeError(f"join key {name} is {field.dataType} on one side and {other_field.dataType} on the other")
-        conditions.append(f"{ours} {'<=>' if field.nullable and other_field.nullable else '='} {theirs}")
-        projection.append(f"{ours} AS {theirs}")
-    if also:
-        conditions.append(f"({also})")
-    return rows.join(other.selectExpr(*projection), F.expr(" AND ".join(conditions)), how).drop(*right)
-
-
-def growing(frame: DataFrame) -> DataFrame:
-    """Mark a join side that grows with the input, so that it is shuffled however small it is estimated to be."""
-    return frame.hint("merge")
+    ours, theirs = rows.schema, other.schema
+    for name in key:
+        if ours[name].dataType.simpleString() != theirs[name].dataType.simpleString():
+            raise TypeError(f"join key {name} is {ours[name].dataType} here and {theirs[name].dataType} there")
+    aliases = {name: f"_key_{position}" for position, name in enumerate(key)}
+    nullable = [quoted(name) for name in key if ours[name].nullable and theirs[name].nullable]
+    condition = splittable_match([quoted(name) for name in key], list(aliases.values()), nullable)
+    aliased = other.withColumnsRenamed(aliases)
+    return rows.join(aliased, F.expr(f"{condition} AND ({also})"), how).drop(*aliases.values())
 
 
 def lookup_enrich(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -33,27 +33,28 @@ def _narrowed(bracketed: DataFrame, group: Sequence[str]) -> DataFrame:
         F.expr("max(_high) AS high"),
     )
     # One step and one rank to spare on each side cover the sketch's error and its rounding.
-    low_step = f"floor(try_divide((size + 1) DIV 2 - below - 1, inside) * {_STEPS}) - 1"
-    high_step = f"ceil(try_divide(size DIV 2 + 1 - below, inside) * {_STEPS}) + 1"
-    return sketched.selectExpr(
+    low_step = f"floor(try_divide(lower_rank - 1, inside) * {_STEPS}) - 1"
+    high_step = f"ceil(try_divide(upper_rank, inside) * {_STEPS}) + 1"
+    low, high = (f"grid[int(least(greatest({step}, 0), {_STEPS}))]" for step in (low_step, high_step))
+    ranked = sketched.selectExpr("*", "(size + 1) DIV 2 - below AS lower_rank", "size DIV 2 + 1 - below AS upper_rank")
+    return ranked.selectExpr(
         *group,
-        f"coalesce(if((size + 1) DIV 2 > below, grid[int(least(greatest({low_step}, 0), {_STEPS}))], NULL), low) AS _low",
-        f"""coalesce(if(size DIV 2 < below + inside, grid[int(least(greatest({high_step}, 0), {_STEPS}))], NULL), high)
-            AS _high""",
+        f"coalesce(if(lower_rank >= 1, {low}, NULL), low) AS _low",
+        f"coalesce(if(upper_rank <= inside, {high}, NULL), high) AS _high",
         f"inside * 5 DIV {_STEPS} AS _remaining",
     )
 
 
 def exact_median(
-    rows: DataFrame, group: Sequence[str], value: str, size_bound: int, max_values: int = MAX_VALUES_PER_GROUP
+    rows: DataFrame, group: Sequence[str], value: str, max_values: int = MAX_VALUES_PER_GROUP
 ) -> DataFrame:
     """One row per group with the ``median`` of its values and their number, ``n_values``. Nulls are skipped.
 
-    ``size_bound`` is any upper bound on the rows of a group, such as the rows of the table.
+    The rows are read several times, so stage them if they are costly to compute.
     """
     values = rows.selectExpr(*group, f"double({quoted(value)}) AS _value").where("_value IS NOT NULL")
     bracketed = values.selectExpr("*", "double(NULL) AS _low", "double(NULL) AS _high")
-    remaining = size_bound
+    remaining = values.groupBy(*group).count().agg(F.max("count")).first()[0]
     while remaining and remaining > max_values:
         brackets, remaining = stage_and_measure(_narrowed(bracketed, group), "brackets", F.max("_remaining"))
         bracketed = join_by_key(values, brackets, group)

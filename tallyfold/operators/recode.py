@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.names import quoted
-from tallyfold.operators.joins import join_by_key
+from tallyfold.operators.joins import splittable_match
 
 RULES_SCHEMA = "column_name string, old_value string, new_value string"
 
@@ -21,16 +21,15 @@ def recode_values(rows: DataFrame, rules: DataFrame, columns: Sequence[str], whe
     """Replace each value that equals a rule's ``old_value``, on the rows that meet the SQL condition ``where``.
 
     A value is replaced once, never along a chain, and a rule without a ``new_value`` changes nothing.
-    The rules may be as large as any other table. They are reduced to one per value (the smallest target
-    wins), so they cannot multiply rows and Spark skips the join of a column that nothing reads.
+    Contradicting rules fail the job. The rules may be as large as any other table. They are gathered into
+    one row per value, which all columns share and which lets Spark skip the join of a column nothing reads.
     """
-    for column in columns:
-        targets = (
-            rules.where(F.col("column_name") == column)
-            .selectExpr(f"old_value AS {quoted(column)}", "new_value")
-            .groupBy(quoted(column))
-            .agg(F.expr("min(new_value) AS _target"))
-        )
-        recoded = F.expr(f"coalesce(if({where}, _target, NULL), {quoted(column)})")
-        rows = join_by_key(rows, targets, [column], "left").withColumn(column, recoded).drop("_target")
+    targets = rules.groupBy(F.expr("old_value AS _old")).agg(
+        F.expr("map_from_entries(collect_set((column_name, new_value))) AS _targets")
+    )
+    for name in columns:
+        column = quoted(name)
+        recoded = F.expr(f"coalesce(if({where}, _targets[{name!r}], NULL), {column})")
+        matched = rows.join(targets, F.expr(splittable_match([column], ["_old"])), "left")
+        rows = matched.withColumn(name, recoded).drop("_old", "_targets")
     return rows

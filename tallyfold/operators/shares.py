@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallyfold.functions.names import quoted
 from tallyfold.functions.numbers import safe_ratio
 from tallyfold.operators.columns import fill_measures
-from tallyfold.operators.joins import growing, join_by_key
+from tallyfold.operators.hints import growing
+from tallyfold.operators.joins import join_by_key
 
 
 def attach_group_totals(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:

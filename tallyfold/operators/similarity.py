@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from tallyfold.operators.combine import union_batches
-from tallyfold.operators.joins import growing
+from tallyfold.operators.hints import growing
 from tallyfold.session import ship_with_tasks
 from tallyfold.sources.staging import stage, stage_and_measure
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import sums
-from tallyfold.operators.joins import growing, join_by_key, lookup_enrich
+from tallyfold.operators.hints import growing, shared
+from tallyfold.operators.joins import join_by_key, lookup_enrich
 from tallyfold.operators.recode import recode_values
 from tallyfold.operators.totals import sum_by, unpivot_totals
 from tallyfold.plans.load.allocate import allocate_by_type, purchases_by_key, street_by_key
@@ -78,7 +79,7 @@ def unused_street_sales(normalized: DataFrame, rules: DataFrame) -> DataFrame:
     Street rows are not recoded, so they miss purchases that were ('old_code'), and they never reach
     purchases of another delivery ('other_workbook').
     """
-    bought = of_sale_type(normalized, PURCHASE).select(*ALLOCATION_KEY).distinct()
+    bought = shared(of_sale_type(normalized, PURCHASE).groupBy(*ALLOCATION_KEY).count()).drop("count")
     unused = street_by_key(normalized).join(growing(bought), list(ALLOCATION_KEY), "left_anti")
 
     anywhere = bought.select(*KEY).distinct().selectExpr("*", "true AS in_other_workbook")

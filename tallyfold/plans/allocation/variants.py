@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.months import month_number
 from tallyfold.functions.numbers import EXACT_WHOLE
-from tallyfold.operators.joins import growing, join_by_key
+from tallyfold.operators.hints import growing, shared
+from tallyfold.operators.joins import join_by_key
 from tallyfold.operators.totals import sum_by
 from tallyfold.plans.load.allocate import street_mix
 from tallyfold.plans.load.normalize import of_sale_type
@@ -103,11 +104,12 @@ def allocate_with_earlier_weights(normalized: DataFrame) -> DataFrame:
 
 
 def _at_every_level(rows: DataFrame) -> DataFrame:
-    """Each row once per ``fallback_level``, with the product levels that still count there as ``product``."""
-    depth = len(PRODUCT_LEVELS)
-    # Cleaned text holds no '|', so the joined path is unambiguous.
-    paths = ", ".join(f"concat_ws('|', {', '.join(PRODUCT_LEVELS[:kept]) or 'NULL'})" for kept in range(depth, -1, -1))
-    return rows.selectExpr("*", f"posexplode(array({paths})) AS (fallback_level, product)")
+    """Each row once per ``fallback_level``, with the columns that still have to match there joined as ``peers``."""
+    always = [name for name in ALLOCATION_KEY if name not in PRODUCT_LEVELS]
+    # Cleaned text holds no '|', so the joined columns are unambiguous, also between levels.
+    paths = (", ".join([*always, *PRODUCT_LEVELS[:kept]]) for kept in range(len(PRODUCT_LEVELS), -1, -1))
+    peers = ", ".join(f"concat_ws('|', {path})" for path in paths)
+    return rows.selectExpr("*", f"posexplode(array({peers})) AS (fallback_level, peers)")
 
 
 def allocate_with_fallback(normalized: DataFrame) -> DataFrame:
@@ -116,20 +118,19 @@ def allocate_with_fallback(normalized: DataFrame) -> DataFrame:
     ``fallback_level`` is how many product levels, from the brand upwards, had to be ignored to find a
     positive street total of the same workbook, office, agent and month.
     """
-    peers = (*(name for name in ALLOCATION_KEY if name not in PRODUCT_LEVELS), "fallback_level", "product")
-    street = _at_every_level(sum_by(of_sale_type(normalized, STREET), (*ALLOCATION_KEY, "tipologia"), [_PESOS]))
-    totals = street.groupBy(*peers).agg(F.sum(_PESOS).alias("total")).where("total > 0")
-    options = _at_every_level(_purchases(normalized, ALLOCATION_KEY, [_PESOS]))
+    by_type = sum_by(of_sale_type(normalized, STREET), (*ALLOCATION_KEY, "tipologia"), [_PESOS])
+    street = _at_every_level(shared(by_type))
+    totals = street.groupBy("peers").agg(F.sum(_PESOS).alias(f"total_{_PESOS}")).where(f"total_{_PESOS} > 0")
+    weights = street.groupBy("peers", "tipologia").agg(F.sum(_PESOS).alias(f"weight_{_PESOS}"))
+
+    nearest = f"min(struct(fallback_level, peers, total_{_PESOS})) FILTER (WHERE total_{_PESOS} > 0) AS nearest"
     chosen = (
-        join_by_key(options, growing(totals), peers, "left")
+        _at_every_level(_purchases(normalized, ALLOCATION_KEY, [_PESOS]))
+        .join(growing(totals), "peers", "left")
         .groupBy(*ALLOCATION_KEY)
-        .agg(
-            F.expr(f"max({_PESOS}) AS {_PESOS}"),
-            F.expr("min(if(total > 0, fallback_level, NULL)) AS chosen_level"),
-            F.expr(f"min_by(total, if(total > 0, fallback_level, NULL)) AS total_{_PESOS}"),
-        )
+        .agg(F.max(_PESOS).alias(_PESOS), F.expr(nearest))
+        .select(*ALLOCATION_KEY, _PESOS, "nearest.*")
+    )
+    return join_by_key(chosen, growing(weights), ["peers"], "left").selectExpr(
+        *ALLOCATION_KEY, _OUTLET_OR_UNASSIGNED, "fallback_level", _ALLOCATED_PESOS
     )
-    at_chosen_level = _at_every_level(chosen).where("fallback_level = coalesce(chosen_level, 0)")
-    weights = street.groupBy(*peers, "tipologia").agg(F.sum(_PESOS).alias(f"weight_{_PESOS}"))
-    matched = join_by_key(at_chosen_level, growing(weights), peers, "left", also="chosen_level IS NOT NULL")
-    return matched.selectExpr(*ALLOCATION_KEY, _OUTLET_OR_UNASSIGNED, "chosen_level AS fallback_level", _ALLOCATED_PESOS)

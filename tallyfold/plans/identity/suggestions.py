@@ -23,10 +23,10 @@ MIN_EXAMPLES = 5
 
 _PLACE = tuple(name for name in ALLOCATION_KEY if name != "cod_cliente")
 _FEATURES = (
-    "handed_over / places",
-    "handed_over / greatest(unsold_places, 1)",
-    "unsold_places / places",
-    "handed_over / greatest(most_handed_over, 1)",
+    "ln((handed_over + 0.5) / (unsold_places + 1))",
+    "ln((handed_over + 0.5) / (most_handed_over + 1))",
+    "ln((unsold_places + 0.5) / (places + 1))",
+    "ln((street_rows + 1) / (places + 1))",
     "ln(1 + handed_over)",
     "double(same_tax_id)",
     "double(same_name)",
@@ -72,8 +72,14 @@ def _candidates(traces: DataFrame) -> DataFrame:
             F.expr("bool_or(kind = 'name') AS same_name"),
         )
     )
-    activity = buyers.groupBy("old_value").agg(
-        F.expr(f"count_if({is_place}) AS places"), F.expr(f"count_if({is_place} AND resold = 0) AS unsold_places")
+    activity = (
+        traces.where(is_place)
+        .groupBy(F.expr("code AS old_value"))
+        .agg(
+            F.expr("count_if(bought > 0) AS places"),
+            F.expr("count_if(bought > 0 AND resold = 0) AS unsold_places"),
+            F.expr("sum(resold) AS street_rows"),
+        )
     )
     rivalled = attach_group_totals(evidence, ["old_value"], F.expr("max(handed_over) AS most_handed_over"))
     return join_by_key(rivalled, activity, ["old_value"])

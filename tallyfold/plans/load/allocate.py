@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tallyfold.functions.numbers import sums
 from tallyfold.operators.columns import split_measures, tag_constant
 from tallyfold.operators.combine import union_align
-from tallyfold.operators.joins import growing, join_by_key
+from tallyfold.operators.hints import growing, shared
+from tallyfold.operators.joins import join_by_key
 from tallyfold.operators.totals import sum_by
 from tallyfold.plans.load.normalize import of_sale_type
 from tallyfold.schema import (
@@ -109,5 +110,5 @@ def stack_purchase_rows(allocated: DataFrame, discounts: DataFrame) -> DataFrame
 
 def allocate_purchases(normalized: DataFrame) -> DataFrame:
     """What replaces the purchase sheet: the pairs, and a discount row per collapsed purchase, matched or not."""
-    sales, discounts = split_measures(collapse_purchases(normalized), SALES, DISCOUNTS)
+    sales, discounts = split_measures(shared(collapse_purchases(normalized)), SALES, DISCOUNTS)
     return stack_purchase_rows(pair_with_street_rows(sales, normalized), discounts)

@@ -7,6 +7,7 @@ Agent business appears twice, as purchases and as street sales, so a total shoul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfold.operators.hints import leaves_cores_idle
 from tallyfold.operators.joins import lookup_enrich
 from tallyfold.plans.load.allocate import allocate_by_type, allocate_purchases, stack_purchase_rows
 from tallyfold.plans.load.normalize import of_sale_type
@@ -71,6 +72,8 @@ def build_facts(normalized: DataFrame, lookup: DataFrame) -> DataFrame:
     outlets = of_sale_type(normalized, DIRECT, STREET).selectExpr(
         "workbook_id", "sheet", "tipo_venta", *DIMENSIONS, *MEASURES
     )
+    if leaves_cores_idle(outlets, megabytes_per_core=4):
+        outlets = outlets.hint("rebalance", "workbook_id")
     return _as_facts(outlets.unionByName(allocate_purchases(normalized)), lookup)
 
 

@@ -4,17 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
-from tallyfold.functions.text import stringify
-from tallyfold.operators.columns import (
-    cast_columns,
-    clean_text_columns,
-    columns_of_type,
-    fill_measures,
-    require_columns,
-    tag_constant,
-)
+
+from tallyfold.functions.text import clean_texts, stringify
+from tallyfold.operators.columns import cast_columns, clean_text_columns, fill_measures, require_columns, tag_constant
 from tallyfold.operators.recode import recode_values
 from tallyfold.operators.totals import sum_by
 from tallyfold.schema import (
@@ -46,16 +38,23 @@ def standardize(rows: DataFrame) -> DataFrame:
     """Clean the text dimensions, turn numeric ones into text and fill what is missing.
 
     The code columns must be there. Any other absent dimension reads as 'nan' and an absent measure as 0.
+    A row without a ``workbook_id`` fails the job, since it belongs to no batch.
     """
-    require_columns(rows, CODES)
+    require_columns(rows, ("workbook_id", "sheet", *CODES))
     declared = {**dict.fromkeys(DIMENSIONS, "string"), **dict.fromkeys(MEASURES, "double")}
     types = dict(rows.dtypes)
-    rows = rows.selectExpr("*", *(f"{kind}(NULL) AS {name}" for name, kind in declared.items() if name not in types))
-    texts = [name for name in columns_of_type(rows, StringType) if name in DIMENSIONS]
-    retyped = {name: kind for name, kind in declared.items() if types.get(name, kind) != kind}
-    rows = cast_columns(clean_text_columns(rows, texts), retyped)
-    rows = rows.withColumns({name: stringify(name) for name in retyped if name in DIMENSIONS})
-    return fill_measures(rows, MEASURES)
+    if absent := [f"{kind}(NULL) AS {name}" for name, kind in declared.items() if name not in types]:
+        rows = rows.selectExpr("*", *absent)
+    if retyped := {name: kind for name, kind in declared.items() if types.get(name, kind) != kind}:
+        rows = cast_columns(rows, retyped)
+    texts = [name for name in DIMENSIONS if name not in retyped]
+    standard = {
+        # The last argument is never reached; it tells the planner that joins need no null checks.
+        "workbook_id": F.expr("coalesce(workbook_id, raise_error('a row has no workbook_id'), 0L)"),
+        **dict(zip(texts, clean_texts(*texts))),
+        **{name: stringify(name) for name in DIMENSIONS if name in retyped},
+    }
+    return fill_measures(rows.withColumns(standard), MEASURES)
 
 
 def outlet_rows(rows: DataFrame) -> DataFrame:
@@ -78,7 +77,9 @@ def purchase_rows(rows: DataFrame) -> DataFrame:
 def route_by_sheet(rows: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Give each row its sheet's treatment and leave unknown sheets out. Only purchases are recoded."""
     purchases = purchase_rows(rows)
-    return outlet_rows(rows).unionByName(purchases if rules is None else recode_values(purchases, rules, RECODED))
+    if rules is not None:
+        purchases = recode_values(purchases, rules, RECODED)
+    return purchases.unionByName(outlet_rows(rows))
 
 
 def normalize_sheets(rows: DataFrame, rules: DataFrame | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyfold.operators.medians import exact_median
 from tallyfold.operators.totals import sum_by_cleaned
 from tallyfold.plans.load.normalize import on_sheets
 from tallyfold.schema import BLANK_TEXTS, KNOWN_SHEETS, PRODUCT_CODES, PRODUCT_LEVELS, TEXT_DIMENSIONS
-from tallyfold.sources.staging import stage, stage_and_measure
+from tallyfold.sources.staging import stage
 
 
 def _value_counts(rows: DataFrame, beside: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -89,16 +89,13 @@ def priced_rows(rows: DataFrame) -> DataFrame:
 
 def price_outliers(rows: DataFrame, tolerance: float = 10, min_rows: int = 5) -> DataFrame:
     """Rows whose price is over ``tolerance`` median absolute deviations from that of their sheet and product."""
-    group = ("sheet", *PRODUCT_LEVELS)
-    priced = clean_text_columns(priced_rows(rows), PRODUCT_LEVELS).select("row_id", "price", *group)
-    prices, n_prices = stage_and_measure(priced, "prices", F.count("*"))
-
-    medians = exact_median(prices, group, "price", n_prices).where(f"n_values >= {min_rows}")
-    medians, largest = stage_and_measure(medians.withColumnRenamed("median", "median_price"), "medians", F.max("n_values"))
-    deviations = join_by_key(prices, medians, group).selectExpr("*", "abs(price - median_price) AS deviation")
-    usual = stage(exact_median(deviations, (*group, "median_price"), "deviation", largest).where("median > 0"), "spreads")
-    return (
-        join_by_key(prices, usual, group)
-        .where(f"abs(price - median_price) > {tolerance} * median")
-        .selectExpr("row_id", "price", "median_price", "median AS mad")
-    )
+    # Cleaned text holds no '|', and one short key is cheaper to sort and join on than six.
+    product = f"concat_ws('|', sheet, {', '.join(PRODUCT_LEVELS)}) AS product"
+    prices = stage(clean_text_columns(priced_rows(rows), PRODUCT_LEVELS).selectExpr("row_id", "price", product), "prices")
+
+    medians = exact_median(prices, ["product"], "price").where(f"n_values >= {min_rows}")
+    medians = stage(medians.selectExpr("product", "median AS median_price"), "medians")
+    deviations = join_by_key(prices, medians, ["product"]).selectExpr("*", "abs(price - median_price) AS deviation")
+    spreads = stage(exact_median(deviations, ["product"], "deviation").selectExpr("product", "median AS mad"), "spreads")
+    outliers = join_by_key(deviations, spreads, ["product"], also=f"mad > 0 AND deviation > {tolerance} * mad")
+    return outliers.select("row_id", "price", "median_price", "mad")

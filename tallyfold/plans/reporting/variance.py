@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyfold.functions.numbers import sums
+from tallyfold.functions.numbers import safe_ratio, sums
 from tallyfold.operators.totals import sum_by
 from tallyfold.plans.load.normalize import of_sale_type
 from tallyfold.schema import DIRECT, PURCHASE, UNASSIGNED
@@ -20,44 +20,48 @@ MAX_AXES_PER_SLICE = 3
 _MEASURES = ("venta_neta_cop", "ppto_neto_cop")
 
 
-def _best_slice(cells: DataFrame, axes: Sequence[str], expected_gap: Column, max_axes: int) -> Row | None:
+def _best_slice(cells: DataFrame, axes: Sequence[str], expected_rate: Column, max_axes: int) -> Row | None:
     """The slice whose own attainment, if allowed for, removes the most budget-weighted squared error."""
     subsets = [list(subset) for size in range(max_axes + 1) for subset in combinations(axes, size)]
+    totals = sums((*_MEASURES, "gap_cop", "excess_cop", "pull", "weight"))
     return (
-        cells.withColumn("excess_cop", F.col("gap_cop") - expected_gap)
+        cells.withColumn("excess_cop", F.col("gap_cop") - expected_rate * F.col("weight"))
+        # A cell pulls with at most its own weight, or one slipped digit would outrank every real trend.
+        .selectExpr("*", "greatest(-weight, least(excess_cop, weight)) AS pull")
         .groupingSets(subsets, *axes)
-        .agg(F.expr("bit_count(grouping_id()) AS axes_left_out"), *sums((*_MEASURES, "gap_cop", "excess_cop", "weight")))
+        .agg(F.expr("bit_count(grouping_id()) AS axes_left_out"), *totals)
         .where("weight > 0")
         # Single precision makes slices with the same cells tie, so that the simplest description wins.
-        .orderBy(F.expr("float(excess_cop * excess_cop / weight)").desc(), F.desc("axes_left_out"), *axes)
+        .orderBy(F.expr("float(pull * pull / weight)").desc(), F.desc("axes_left_out"), *axes)
         .first()
     )
 
 
-def explain_budget_variance(facts: DataFrame, slices: int = 6, axes: Sequence[str] = AXES) -> DataFrame:
+def explain_budget_variance(facts: DataFrame, slices: int = 5, axes: Sequence[str] = AXES) -> DataFrame:
     """The company's gap to budget as a short list of findings.
 
     Step 0 is the whole company. Each further step is the slice that departs most from what the steps
     before it lead one to expect, so a weak category is named once rather than again in every office.
-    An axis that a slice does not restrict is null. ``gap_cop`` is the slice's own gap, ``excess_cop``
-    the part that earlier steps do not account for, and ``excess_rate`` that part per peso of budget.
+    An axis that a slice does not restrict is null. ``gap_cop`` is the slice's own gap, and ``excess_cop``
+    the part of it that earlier steps do not account for.
     """
     company = of_sale_type(facts, DIRECT, PURCHASE).fillna(UNASSIGNED, subset=list(axes))
     cells = sum_by(company, axes, _MEASURES).selectExpr(
-        "*", "venta_neta_cop - ppto_neto_cop AS gap_cop", "if(ppto_neto_cop > 0, ppto_neto_cop, abs(venta_neta_cop)) AS weight"
+        "*",
+        "venta_neta_cop - ppto_neto_cop AS gap_cop",
+        "if(ppto_neto_cop > 0, ppto_neto_cop, abs(venta_neta_cop)) AS weight",
     )
     cells = stage(cells, "variance")
 
     findings, expected_rate = [], F.lit(0.0)
+    amounts = (*_MEASURES, "gap_cop", "excess_cop")
     for step in range(slices + 1):
-        found = _best_slice(cells, axes, expected_rate * F.col("weight"), MAX_AXES_PER_SLICE if step else 0)
-        if found is None or (step and abs(found.excess_cop) <= 1e-9 * found.weight):
+        found = _best_slice(cells, axes, expected_rate, MAX_AXES_PER_SLICE if step else 0)
+        if found is None or (step and abs(found.pull) <= 1e-9 * found.weight):
             break
-        rate = found.excess_cop / found.weight
-        findings.append((step, *(found[name] for name in (*axes, *_MEASURES, "gap_cop", "excess_cop")), rate))
+        findings.append((step, *(found[name] for name in (*axes, *amounts))))
         inside = reduce(and_, (F.col(axis) == found[axis] for axis in axes if found[axis] is not None), F.lit(True))
-        expected_rate += F.when(inside, rate).otherwise(0.0)
+        expected_rate += F.when(inside, found.pull / found.weight).otherwise(0.0)
 
-    numbers = (*_MEASURES, "gap_cop", "excess_cop", "excess_rate")
-    schema = ", ".join(["step int", *(f"{axis} string" for axis in axes), *(f"{name} double" for name in numbers)])
-    return facts.sparkSession.createDataFrame(findings, schema)
+    schema = ", ".join(["step int", *(f"{axis} string" for axis in axes), *(f"{name} double" for name in amounts)])
+    return facts.sparkSession.createDataFrame(findings, schema).withColumn("attainment", safe_ratio(*_MEASURES))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyfold.functions import numbers, text
-from tallyfold.operators import columns, combine, joins, recode, shares, totals
+from tallyfold.operators import columns, combine, hints, joins, recode, shares, totals
 from tallyfold.plans.inputs import Inputs
 from tallyfold.plans.load import allocate, facts, normalize, reconcile
 from tallyfold.schema import (
@@ -135,7 +135,7 @@ def match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each street row beside each collapsed purchase that it weights, before any amount is spread."""
     normalized = Inputs(spark, data_dir).normalized
     street = normalize.of_sale_type(normalized, STREET).select("row_id", *ALLOCATION_KEY, "tipologia", *SALES)
-    purchases = joins.growing(allocate.collapse_purchases(normalized).drop(*DISCOUNTS))
+    purchases = hints.growing(allocate.collapse_purchases(normalized).drop(*DISCOUNTS))
     return joins.match_rows(street, purchases, ALLOCATION_KEY, ("_calle", "_compra"))
 
 

@@ -25,6 +25,8 @@ from tallyfold.operators.joins import join_by_key
 from tallyfold.sources.filesystem import Location
 from tallyfold.sources.staging import scratch_folder
 
+_LOADS_READ_BLINDLY = 8
+
 
 @dataclass(frozen=True)
 class Load:
@@ -79,21 +81,20 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later loads do not change the returned frame."""
+        return self._current(self.live_loads()).drop("load_no")
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The current rows that have one of these keys, at a cost that does not grow with all of history.
+
+        In a table of many loads, a scan of the first key column alone finds the loads worth reading.
+        """
         loads = self.live_loads()
-        if not loads:
-            raise FileNotFoundError(f"nothing has been loaded into {self.path}")
-        schema = StructType.fromJson(loads[0].schema)
-        rows = self._scan("rows", loads, schema)
-        for key in sorted({tuple(load.key) for load in loads[1:] if load.key}):
-            key_schema = StructType([schema[name] for name in key])
-            claims = [
-                self._scan(part, chosen, key_schema)
-                for part, mode in (("rows", "upsert"), ("scope", "replace"))
-                if (chosen := [load for load in loads[1:] if load.mode == mode and tuple(load.key) == key])
-            ]
-            latest = union_batches(claims).groupBy(*key).agg(F.max("load_no").alias("superseded_by"))
-            rows = join_by_key(rows, latest, key, "left_anti", also="load_no < superseded_by")
-        return rows.drop("load_no")
+        rows = self._current(loads)
+        if len(loads) > _LOADS_READ_BLINDLY:
+            leading = keys.select(keys.columns[0]).distinct()
+            hits = join_by_key(self._scan("rows", loads, leading.schema), leading, leading.columns, "left_semi")
+            rows = rows.where(F.col("load_no").isin(hits.agg(F.collect_set("load_no")).first()[0]))
+        return join_by_key(rows, keys.distinct(), keys.columns, "left_semi").drop("load_no")
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that the load with this label brought, superseded or not."""
@@ -119,6 +120,22 @@ class StoredTable:
         reader = self.spark.read.schema(StructType(list(schema)).add("load_no", "integer")).option("basePath", base)
         return reader.parquet(*(f"{base}/load_no={load.number}" for load in loads))
 
+    def _current(self, loads: Sequence[Load]) -> DataFrame:
+        if not loads:
+            raise FileNotFoundError(f"nothing has been loaded into {self.path}")
+        schema = StructType.fromJson(loads[0].schema)
+        rows = self._scan("rows", loads, schema)
+        for key in sorted({tuple(load.key) for load in loads[1:] if load.key}):
+            key_schema = StructType([schema[name] for name in key])
+            claims = [
+                self._scan(part, chosen, key_schema)
+                for part, mode in (("rows", "upsert"), ("scope", "replace"))
+                if (chosen := [load for load in loads[1:] if load.mode == mode and tuple(load.key) == key])
+            ]
+            latest = union_batches(claims).groupBy(*key).agg(F.max("load_no").alias("superseded_by"))
+            rows = join_by_key(rows, latest, key, "left_anti", also="load_no < superseded_by")
+        return rows
+
     def _write(
         self, mode: str, rows: DataFrame, label: str | None, key: Sequence[str] = (), scope: DataFrame | None = None
     ) -> None:

@@ -34,7 +34,7 @@ def _agent_sums(rows: DataFrame, rules: DataFrame | None) -> DataFrame:
 
 def _touched_by(table: StoredTable, label: str, key: tuple[str, ...]) -> DataFrame:
     """All that ``table`` knows about the keys of its load ``label``."""
-    return join_by_key(table.read(), table.read_load(label).select(*key).distinct(), key, "left_semi")
+    return table.read_keys(table.read_load(label).select(*key))
 
 
 def keep_allocation(rows: DataFrame, rules: DataFrame | None, allocation: StoredTable) -> DataStreamWriter:

@@ -91,7 +91,7 @@ def keep_workbook_readiness(rows: DataFrame, bursts: StoredTable, gap_minutes: i
 
     def update(changed: DataFrame, label: str) -> None:
         known.upsert(changed, ("workbook_id", "slot"), label)
-        touched = join_by_key(known.read(), known.read_load(label), ["workbook_id"], "left_semi")
+        touched = known.read_keys(known.read_load(label).select("workbook_id"))
         bursts.upsert(_bursts(touched, gap_minutes), ["workbook_id"], label)
         compact_if_fragmented(bursts)
         compact_if_fragmented(known)
