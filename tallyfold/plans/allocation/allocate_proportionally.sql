@@ -1,7 +1,7 @@
 WITH lines AS (
     SELECT l_orderkey, l_linenumber,
-           coalesce(nullif(l_extendedprice, 'NaN'::DOUBLE), 0) AS weight,
-           coalesce(nullif(o_totalprice, 'NaN'::DOUBLE), 0) AS amount
+           if(NOT isnan(l_extendedprice), l_extendedprice, 0) AS weight,
+           if(NOT isnan(o_totalprice), o_totalprice, 0) AS amount
     FROM lineitem JOIN orders ON l_orderkey = o_orderkey
 ),
 shares AS (

@@ -95,6 +95,20 @@ def _labelled(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.expr("double(old_end <=> coalesce(new_end, new_value))"))
 
 
+def _learned_scores(pairs: DataFrame) -> DataFrame:
+    """Add the ``score`` that a pair is a replacement.
+
+    A pair without a rule may well be one, so the model only learns the chance of having a rule. Dividing
+    by that chance among the confirmed pairs corrects for it (Elkan and Noto, "Learning Classifiers from
+    Only Positive and Unlabeled Data", 2008).
+    """
+    examples = pairs.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
+    model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(examples)
+    rated = model.transform(examples).withColumn("chance_of_rule", vector_to_array("probability")[1])
+    typical = rated.where("label = 1").agg(F.avg("chance_of_rule")).scalar()
+    return rated.withColumn("score", F.least(F.col("chance_of_rule") / typical, F.lit(1.0)))
+
+
 def suggest_recode_rules(rows: DataFrame, rules: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The likeliest successor of each code that has no rule yet, with a ``score`` from 0 to 1 and the evidence.
 
@@ -104,14 +118,13 @@ def suggest_recode_rules(rows: DataFrame, rules: DataFrame, min_score: float = 0
     pairs = stage(_labelled(_candidates(traces), rules), "candidates")
     confirmed, total = pairs.agg(F.expr("count_if(label = 1)"), F.count("*")).first()
     if min(confirmed, total - confirmed) >= MIN_EXAMPLES:
-        examples = pairs.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
-        model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(examples)
-        scored = model.transform(examples).withColumn("score", vector_to_array("probability")[1])
+        scored = _learned_scores(pairs)
     else:
         scored = pairs.withColumn("score", F.expr(_UNTRAINED_SCORE))
+    best_first = "score DESC, handed_over DESC, new_value"
     return (
         scored.where(f"has_rule IS NULL AND score >= {min_score}")
-        .selectExpr("*", "row_number() OVER (PARTITION BY old_value ORDER BY score DESC, new_value) AS rank")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY old_value ORDER BY {best_first}) AS rank")
         .where("rank = 1")
         .selectExpr(
             "'cod_cliente' AS column_name",

@@ -63,6 +63,9 @@ class StoredTable:
                 self._entries[name] = Load(**json.loads(self._log_file(name).read_text()))
         return sorted(self._entries.values(), key=lambda load: load.number)
 
+    def has_load(self, label: str) -> bool:
+        return any(load.label == label for load in self.loads())
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows by column name. Columns they lack are null; columns the table lacks are refused."""
         self._write("append", rows, label)
@@ -139,9 +142,9 @@ class StoredTable:
     def _write(
         self, mode: str, rows: DataFrame, label: str | None, key: Sequence[str] = (), scope: DataFrame | None = None
     ) -> None:
-        loads = self.loads()
-        if label is not None and any(load.label == label for load in loads):
+        if label is not None and self.has_load(label):
             return
+        loads = self.loads()
         if loads:
             rows = conform(rows, StructType.fromJson(loads[0].schema))
         number = loads[-1].number + 1 if loads else 1

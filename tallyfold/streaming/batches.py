@@ -1,6 +1,6 @@
 """Writing micro-batches to stored tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,3 +29,13 @@ def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame,
 def compact_if_fragmented(table: StoredTable) -> None:
     if len(table.live_loads()) >= MAX_LIVE_LOADS:
         table.compact()
+
+
+def upsert_changes(table: StoredTable, changed: DataFrame, key: Sequence[str], label: str) -> None:
+    """Store the rows that a batch changed in a streaming aggregate."""
+    if table.has_load(label):
+        # The aggregate's state advances only when its batch is computed, so a repeated batch must still run.
+        changed.write.format("noop").mode("append").save()
+    else:
+        table.upsert(changed, key, label)
+    compact_if_fragmented(table)

@@ -10,7 +10,7 @@ from tallyfold.plans.maintenance.deliveries import latest_versions
 from tallyfold.schema import KEY, KNOWN_SHEETS, PURCHASE_SHEET, STREET_SHEET
 from tallyfold.sources.staging import stage
 from tallyfold.sources.stored import StoredTable
-from tallyfold.streaming.batches import compact_if_fragmented, for_each_batch
+from tallyfold.streaming.batches import compact_if_fragmented, for_each_batch, upsert_changes
 
 
 def keep_latest_deliveries(deliveries: DataFrame, rows: DataFrame, register: StoredTable) -> DataStreamWriter:
@@ -29,8 +29,7 @@ def keep_latest_deliveries(deliveries: DataFrame, rows: DataFrame, register: Sto
             "coalesce(n_rows, 0) AS n_rows",
             "coalesce(company_cop, 0) AS company_cop",
         )
-        register.upsert(entries, ["file_name"], label)
-        compact_if_fragmented(register)
+        upsert_changes(register, entries, ["file_name"], label)
 
     return for_each_batch(latest_versions(deliveries), register.path, update)
 
@@ -46,8 +45,7 @@ def keep_daily_intake(rows: DataFrame, intake: StoredTable) -> DataStreamWriter:
     )
 
     def update(changed: DataFrame, label: str) -> None:
-        intake.upsert(changed, ("day_start", "sheet"), label)
-        compact_if_fragmented(intake)
+        upsert_changes(intake, changed, ("day_start", "sheet"), label)
 
     return for_each_batch(days, intake.path, update)
 
@@ -90,10 +88,9 @@ def keep_workbook_readiness(rows: DataFrame, bursts: StoredTable, gap_minutes: i
     )
 
     def update(changed: DataFrame, label: str) -> None:
-        known.upsert(changed, ("workbook_id", "slot"), label)
+        upsert_changes(known, changed, ("workbook_id", "slot"), label)
         touched = known.read_keys(known.read_load(label).select("workbook_id"))
         bursts.upsert(_bursts(touched, gap_minutes), ["workbook_id"], label)
         compact_if_fragmented(bursts)
-        compact_if_fragmented(known)
 
     return for_each_batch(slots, bursts.path, update)
