@@ -39,7 +39,8 @@ def _rules(spark: SparkSession, path: str | None) -> DataFrame | None:
     if path is None:
         return None
     if path.endswith(_SETTINGS_FILES):
-        return rules_from_mapping(spark, {column.lower(): pairs for column, pairs in _read_settings(spark, path).items()})
+        by_column = _read_settings(spark, path)
+        return rules_from_mapping(spark, {column.lower(): pairs for column, pairs in by_column.items()})
     return spark.read.schema(RULES_SCHEMA).parquet(path)
 
 
@@ -97,7 +98,7 @@ _OPTIONS = {
     "query": {"help": f"a query over the views '{FACT_VIEW}' and 'files'"},
 }
 _COMMANDS = {
-    "load": (_load, "append a folder to the fact table and reconcile", "--input --lookup --output --rules --headers --strict"),
+    "load": (_load, "load a whole folder and reconcile", "--input --lookup --output --rules --headers --strict"),
     "validate": (_validate, "say which files cannot be loaded", "--input --output --headers --strict"),
     "watch": (_watch, "load only the files not seen before", "--input --lookup --output --rules --headers --every"),
     "refresh-channels": (_refresh, "bring stored facts up to a new lookup", "--lookup --output"),

@@ -14,7 +14,7 @@ def fingerprint(columns: Sequence[str]) -> list[Column]:
     """A 128-bit hash of the cells, as the two ``FINGERPRINT`` columns.
 
     Spark's hash skips nulls, which would make (null, 'a') equal ('a', null), so each cell is hashed
-    together with whether it is null.
+    together with whether it is null. The struct keeps the generated method small enough to be compiled.
     """
     cells = ", ".join(f"isnull({name}), {name}" for name in map(quoted, columns))
-    return [F.expr(f"xxhash64('{half}', {cells}) AS {half}") for half in FINGERPRINT]
+    return [F.expr(f"xxhash64('{half}', struct({cells})) AS {half}") for half in FINGERPRINT]

@@ -19,10 +19,3 @@ def safe_ratio(numerator: Column | str, divisor: Column | str) -> Column:
 def sums(names: Iterable[str]) -> list[Column]:
     """One sum per column, under the column's own name."""
     return [F.expr(f"sum({name}) AS {name}") for name in map(quoted, names)]
-
-
-def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:
-    """Sum a measure over the rows that meet ``where``; no values give 0 rather than null."""
-    if where is not None:
-        value = F.when(where, F.col(value) if isinstance(value, str) else value)
-    return F.coalesce(F.sum(value), F.lit(0))

@@ -70,7 +70,7 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes.take(children), "parent": nodes.take(root[children])})
 
 
-def _contract_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk, size = [], 0
     for batch in batches:
         chunk.append(batch)
@@ -107,14 +107,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     This is the large-star, small-star method of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), written as aggregates and joins so that a hub never gathers its neighbours in one
-    task. Between passes each task contracts the edges it happens to hold, which saves most passes.
+    task. Between passes each task merges the edges it happens to hold, which saves most passes.
     """
     edges = links.where("source <> target").selectExpr(
         "greatest(source, target) AS node", "least(source, target) AS parent"
     )
     schema = edges.schema.toNullable()
     while True:
-        edges = stage(edges.distinct().mapInArrow(_contract_locally, schema), "edges")
+        edges = stage(edges.distinct().mapInArrow(_merge_locally, schema), "edges")
         if _is_forest_of_stars(edges):
             return edges.withColumnRenamed("parent", "root")
         edges = _small_star(_large_star(edges))

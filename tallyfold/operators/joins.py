@@ -11,16 +11,21 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.names import quoted
 
+# The optimiser derives a constraint for every way of renaming the columns of a join condition,
+# so an expression over many columns makes planning exponentially slow.
+_MAX_HASHED_COLUMNS = 3
+
 
 def splittable_match(left: Sequence[str], right: Sequence[str], null_safe: Collection[str] = ()) -> str:
     """The SQL condition that two lists of columns are equal, in a form that lets a hot key be split.
 
     Adaptive execution splits a skewed partition only if both sides arrive through a shuffle of their
-    own, and a side that was just aggregated on the join key does not. Joining on a hash of the key as
-    well gives it that shuffle. It also lets the sort settle most comparisons on one number.
+    own, and a side that was just aggregated on the join key does not. Joining on a hash of the key's
+    last columns as well gives it that shuffle.
     """
+    hashes = (f"xxhash64({', '.join(side[-_MAX_HASHED_COLUMNS:])})" for side in (left, right))
     equalities = (f"{ours} {'<=>' if ours in null_safe else '='} {theirs}" for ours, theirs in zip(left, right))
-    return " AND ".join([f"xxhash64({', '.join(left)}) = xxhash64({', '.join(right)})", *equalities])
+    return " AND ".join([" = ".join(hashes), *equalities])
 
 
 def join_by_key(

@@ -17,7 +17,8 @@ SELECT workbook_id, oficina_ventas, cod_cliente, sector, categoria, sub_categori
        coalesce(p.ppto_neto_cop * t.ppto_neto_cop / nullif(w.ppto_neto_cop, 0), 0) + 0 AS ppto_neto_cop,
        coalesce(p.venta_neta_cop * t.venta_neta_cop / nullif(w.venta_neta_cop, 0), 0) + 0 AS venta_neta_cop,
        coalesce(p.venta_neta_kg * t.venta_neta_kg / nullif(w.venta_neta_kg, 0), 0) + 0 AS venta_neta_kg,
-       coalesce(p.venta_neta_ant_cop * t.venta_neta_ant_cop / nullif(w.venta_neta_ant_cop, 0), 0) + 0 AS venta_neta_ant_cop,
+       coalesce(p.venta_neta_ant_cop * t.venta_neta_ant_cop / nullif(w.venta_neta_ant_cop, 0), 0) + 0
+           AS venta_neta_ant_cop,
        coalesce(p.venta_neta_ant_kg * t.venta_neta_ant_kg / nullif(w.venta_neta_ant_kg, 0), 0) + 0 AS venta_neta_ant_kg,
        coalesce(p.ppto_neto_kg * t.ppto_neto_kg / nullif(w.ppto_neto_kg, 0), 0) + 0 AS ppto_neto_kg
 FROM p

@@ -1,6 +1,7 @@
 -- uses: normalize_sheets
 WITH by_type AS (
-    SELECT struct_pack(workbook_id, oficina_ventas, cod_cliente, sector, categoria, sub_categoria, linea, marca, mes) AS k,
+    SELECT struct_pack(workbook_id, oficina_ventas, cod_cliente,
+                       sector, categoria, sub_categoria, linea, marca, mes) AS k,
            tipo_venta, tipologia, sum(round(venta_neta_cop)::HUGEINT) AS amount
     FROM normalize_sheets
     GROUP BY ALL

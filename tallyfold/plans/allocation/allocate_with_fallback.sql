@@ -11,7 +11,8 @@ weights AS (
     GROUP BY peers, tipologia
 ),
 bought AS (
-    SELECT struct_pack(workbook_id, oficina_ventas, cod_cliente, sector, categoria, sub_categoria, linea, marca, mes) AS k,
+    SELECT struct_pack(workbook_id, oficina_ventas, cod_cliente,
+                       sector, categoria, sub_categoria, linea, marca, mes) AS k,
            level, peers, sum(venta_neta_cop) AS p
     FROM levelled
     WHERE tipo_venta = 'Compra'

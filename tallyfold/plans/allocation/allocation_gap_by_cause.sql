@@ -22,7 +22,8 @@ losses AS (
 ),
 added AS (
     SELECT workbook_id, measure,
-           sum(amount * (SELECT greatest(count(*) - 1, 0) FROM cleaned_lookup l WHERE l.tipologia = p.tipologia)) AS added
+           sum(amount * (SELECT greatest(count(*) - 1, 0)
+                         FROM cleaned_lookup l WHERE l.tipologia = p.tipologia)) AS added
     FROM (UNPIVOT purchase_pairs ON COLUMNS('_cop$|_kg$') INTO NAME measure VALUE amount) p
     GROUP BY ALL
 ),

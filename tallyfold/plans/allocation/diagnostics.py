@@ -73,6 +73,27 @@ def allocation_exceptions(normalized: DataFrame) -> DataFrame:
     )
 
 
+def unstable_allocations(normalized: DataFrame, max_leverage: float = 3) -> DataFrame:
+    """The allocation keys whose street sales and returns nearly cancel.
+
+    Their totals reconcile, so nothing else shows them, yet their outlet types receive huge amounts of
+    opposite sign. ``leverage`` is the pesos booked, whatever their sign, per peso allocated, and
+    ``booked_cop`` is that gross amount.
+    """
+    street_keys = street_by_key(normalized, "sum(abs(venta_neta_cop)) AS turnover")
+    return (
+        _purchases_beside_street(normalized, street_keys)
+        .selectExpr(
+            *ALLOCATION_KEY,
+            "venta_neta_cop AS purchase_cop",
+            "total_venta_neta_cop AS street_cop",
+            "try_divide(turnover, abs(total_venta_neta_cop)) AS leverage",
+            "leverage * abs(venta_neta_cop) / n_identities AS booked_cop",
+        )
+        .where(f"leverage > {max_leverage}")
+    )
+
+
 def unused_street_sales(normalized: DataFrame, rules: DataFrame) -> DataFrame:
     """The allocation keys whose street sales weight no purchase, and the likeliest ``reason``.
 

@@ -43,6 +43,11 @@ def allocation_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.allocation_exceptions(Inputs(spark, data_dir).normalized)
 
 
+def unstable_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases whose street weights nearly cancel, so that outlet types receive huge opposite amounts."""
+    return diagnostics.unstable_allocations(Inputs(spark, data_dir).normalized)
+
+
 def unused_street_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Street sales that weight no purchase, and whether an old code or another workbook explains it."""
     inputs = Inputs(spark, data_dir)

@@ -15,10 +15,12 @@ def purchase_audit_sample(rows: DataFrame, points: int = 50) -> DataFrame:
 
     The rows lie in ``row_id`` order and each point is the middle of its interval, so the draw is repeatable.
     """
-    sized = on_sheets(rows, [PURCHASE_SHEET]).selectExpr("row_id", "oficina_ventas", "floor(abs(venta_neta_cop)) AS pesos")
-    laid_out = running_totals(
-        clean_text_columns(sized.where("pesos > 0")), ["oficina_ventas"], ["row_id"], reach=F.col("pesos").cast(EXACT_WHOLE)
+    sized = clean_text_columns(
+        on_sheets(rows, [PURCHASE_SHEET])
+        .selectExpr("row_id", "oficina_ventas", "floor(abs(venta_neta_cop)) AS pesos")
+        .where("pesos > 0")
     )
+    laid_out = running_totals(sized, ["oficina_ventas"], ["row_id"], reach=F.col("pesos").cast(EXACT_WHOLE))
 
     def points_up_to(pesos: str) -> str:
         return f"(2 * {points} * ({pesos}) + reach_total) DIV (2 * reach_total)"

@@ -16,7 +16,9 @@ reach AS (
     UNION
     SELECT code, there FROM reach JOIN links ON here = reached
 ),
-sales AS (SELECT cod_cliente AS reached, sum(venta_neta_cop) AS cop FROM cleaned_rows WHERE tipo_venta <> 'Calle' GROUP BY ALL)
+sales AS (
+    SELECT cod_cliente AS reached, sum(venta_neta_cop) AS cop FROM cleaned_rows WHERE tipo_venta <> 'Calle' GROUP BY ALL
+)
 SELECT code AS cod_cliente, min(reached) AS group_code, count(*) AS group_size, coalesce(sum(cop), 0) AS group_cop
 FROM reach LEFT JOIN sales USING (reached)
 GROUP BY code

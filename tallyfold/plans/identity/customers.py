@@ -71,7 +71,7 @@ def identity_groups(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
     # Linking each code to the smallest of its tax id connects them all without listing their pairs.
     same_tax_id = attach_group_totals(seen.where(not_blank(["nif"])), ["nif"], F.expr("min(cod_cliente) AS target"))
-    links = same_tax_id.selectExpr("cod_cliente AS source", "target").union(recoded.where(not_blank(["source", "target"])))
+    links = recoded.where(not_blank(["source", "target"])).union(same_tax_id.select("cod_cliente", "target"))
     roots = connected_components(links).withColumnRenamed("node", "cod_cliente")
 
     in_rules = recoded.selectExpr("explode(array(source, target)) AS cod_cliente").where(not_blank(["cod_cliente"]))
@@ -88,7 +88,7 @@ def _usual_names(rows: DataFrame) -> DataFrame:
     """Each ``code`` with its most frequent name, in upper case and without white space, as ``text``."""
     who = ("cod_cliente", "nom_cliente")
     spellings = sum_by_cleaned(on_sheets(rows, KNOWN_SHEETS), who, n="count(*)").where(not_blank(who))
-    names = spellings.select(F.col("cod_cliente").alias("code"), F.upper(strip_white_space("nom_cliente")).alias("text"), "n")
+    names = spellings.withColumns({"code": F.col("cod_cliente"), "text": F.upper(strip_white_space("nom_cliente"))})
     return sum_by(names, ("code", "text"), ["n"]).groupBy("code").agg(F.expr("min_by(text, (-n, text)) AS text"))
 
 

@@ -6,6 +6,7 @@ walks AS (
     FROM walks w JOIN moves m ON m.column_name = w.column_name AND m.old_value = path[-1]
     WHERE NOT loops
 )
-SELECT column_name, old_value, if(loops, NULL, path[-1]) AS final_value, if(loops, NULL, len(path) - 1)::INT AS hops, loops
+SELECT column_name, old_value, if(loops, NULL, path[-1]) AS final_value,
+       if(loops, NULL, len(path) - 1)::INT AS hops, loops
 FROM walks
 QUALIFY len(path) = max(len(path)) OVER (PARTITION BY column_name, old_value)

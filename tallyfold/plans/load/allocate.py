@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import sums
 from tallyfold.operators.columns import split_measures, tag_constant
-from tallyfold.operators.combine import union_align
+from tallyfold.operators.combine import union_align, union_batches
 from tallyfold.operators.hints import growing, shared
 from tallyfold.operators.joins import join_by_key
 from tallyfold.operators.totals import sum_by
@@ -74,14 +74,20 @@ def _allocated_sales() -> list[str]:
 def pair_with_street_rows(purchases: DataFrame, normalized: DataFrame) -> DataFrame:
     """One row per collapsed purchase and street row of its key, with the allocated sales.
 
-    The divisor is put together on the small purchase side, so street rows are shuffled once, into a
-    join that can be split. The window that counts identities runs after the collapse.
+    k and W come from one partial aggregate and are put on the smaller purchase side, so the street rows
+    are shuffled once. Both joins can be split, whether a key is hot in street rows or in identities.
     """
-    counted = purchases.selectExpr("*", f"count(*) OVER (PARTITION BY {', '.join(ALLOCATION_KEY)}) AS n_identities")
-    with_divisor = counted.join(growing(street_by_key(normalized)), list(ALLOCATION_KEY))
     weights = of_sale_type(normalized, STREET).selectExpr(
         *ALLOCATION_KEY, "tipologia", *(f"{name} AS weight_{name}" for name in SALES)
     )
+    divisors = (
+        union_batches([purchases.selectExpr(*ALLOCATION_KEY, "1 AS identity"), weights])
+        .groupBy(*ALLOCATION_KEY)
+        .agg(F.expr("count(identity) AS n_identities"), *(F.expr(f"sum(weight_{m}) AS total_{m}") for m in SALES))
+        .where(f"n_identities > 0 AND total_{SALES[0]} IS NOT NULL")
+    )
+    # In another order the key hashes differently. Joins that shared one partitioning could not be split.
+    with_divisor = join_by_key(purchases, growing(divisors), ALLOCATION_KEY[::-1])
     pairs = join_by_key(weights, growing(with_divisor), ALLOCATION_KEY)
     return pairs.selectExpr(*ALLOCATION_KEY, *IDENTITY, "tipologia", *_allocated_sales())
 

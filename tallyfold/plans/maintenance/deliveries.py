@@ -54,9 +54,8 @@ def duplicate_workbooks(rows: DataFrame) -> DataFrame:
             *(F.expr(f"bit_xor(xxhash64({half}, n)) AS {half}") for half in FINGERPRINT),
         )
     )
-    return attach_group_totals(
-        stage(contents, "contents"), FINGERPRINT, F.expr("min(workbook_id) AS first_copy"), F.expr("count(*) AS n_copies")
-    ).drop(*FINGERPRINT)
+    copies = (F.expr("min(workbook_id) AS first_copy"), F.expr("count(*) AS n_copies"))
+    return attach_group_totals(stage(contents, "contents"), FINGERPRINT, *copies).drop(*FINGERPRINT)
 
 
 def _successions(deliveries: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: row_counts
 WITH contents AS (
-    SELECT workbook_id, sum(n)::BIGINT AS n_rows, n_rows - count(*) AS repeated_rows, list_sort(list((cells, n))) AS content
+    SELECT workbook_id, sum(n)::BIGINT AS n_rows, n_rows - count(*) AS repeated_rows,
+           list_sort(list((cells, n))) AS content
     FROM row_counts
     GROUP BY workbook_id
 )

@@ -51,8 +51,8 @@ class FactLoader:
         """
         pending = stage(self.pending_workbooks(), "pending")
         fractions = [done / instalments for done in range(1, instalments + 1)]
-        last_ids = pending.agg(F.percentile_approx("workbook_id", fractions)).first()[0]
-        if last_ids is None:
+        last_ids = pending.agg(F.percentile_approx("workbook_id", fractions)).first()[0] or []
+        if self.table.loads() and not last_ids:
             return
         cuts = sorted(set(last_ids))[:-1]
         for after, up_to in zip([None, *cuts], [*cuts, None]):
@@ -79,9 +79,10 @@ class FactLoader:
         recorded = offered.limit(0) if recorded is None else recorded.where("file_name IS NOT NULL")
         known = offered.union(recorded)
         newer = stage(join_by_key(latest_versions(known), recorded, _WORKBOOK, "left_anti"), "newer")
-        if not newer.isEmpty():
-            covered = join_by_key(known, newer, ["file_name"], "left_semi").distinct()
-            self.table.replace(self._facts(newer), covered, _WORKBOOK)
+        if self.table.loads() and newer.isEmpty():
+            return
+        covered = join_by_key(known, newer, ["file_name"], "left_semi").distinct()
+        self.table.replace(self._facts(newer), covered, _WORKBOOK)
 
     def restate_purchases(self) -> DataFrame:
         """Allocate again the workbooks in which the rules change a purchase; gives each one's ``recoded_rows``."""

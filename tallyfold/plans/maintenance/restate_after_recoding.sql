@@ -28,6 +28,8 @@ earlier AS (
     FROM unrecoded LEFT JOIN cleaned_lookup USING (tipologia)
     GROUP BY ALL
 ),
-later AS (SELECT workbook_id, count(*) AS rows_after, sum(venta_neta_cop) AS cop_after FROM allocate_purchases GROUP BY ALL)
+later AS (
+    SELECT workbook_id, count(*) AS rows_after, sum(venta_neta_cop) AS cop_after FROM allocate_purchases GROUP BY ALL
+)
 SELECT workbook_id, recoded_rows, rows_before, rows_after, cop_before, cop_after
 FROM affected NATURAL JOIN earlier NATURAL JOIN later

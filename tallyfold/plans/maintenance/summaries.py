@@ -19,18 +19,17 @@ def totals_by_sale_type(facts: DataFrame) -> DataFrame:
 
 def workbook_figures(facts: DataFrame) -> DataFrame:
     """Each workbook's rows, and its net sales with a column per sale type."""
-    return facts.groupBy("workbook_id").agg(
-        F.expr("count(*) AS n_rows"),
-        *(F.expr(f"sum(if(tipo_venta = '{kind}', venta_neta_cop, 0)) AS {name}") for name, kind in _SALES_BY_TYPE.items()),
+    sales = (
+        F.expr(f"sum(if(tipo_venta = '{kind}', venta_neta_cop, 0)) AS {name}") for name, kind in _SALES_BY_TYPE.items()
     )
+    return facts.groupBy("workbook_id").agg(F.expr("count(*) AS n_rows"), *sales)
 
 
 def before_and_after(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows and net sales per key in two snapshots of the facts; a side without rows gives 0."""
-    sides = [side.selectExpr(*key, "venta_neta_cop", f"{is_after} AS is_after") for side, is_after in ((before, False), (after, True))]
     return (
-        sides[0]
-        .union(sides[1])
+        before.selectExpr(*key, "venta_neta_cop", "false AS is_after")
+        .union(after.selectExpr(*key, "venta_neta_cop", "true AS is_after"))
         .groupBy(*key)
         .agg(
             F.expr("count_if(NOT is_after) AS rows_before"),

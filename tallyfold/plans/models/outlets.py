@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.months import month_number
+from tallyfold.operators.hints import spread
 from tallyfold.operators.joins import join_by_key
 from tallyfold.operators.totals import sum_by, sum_by_cleaned
 from tallyfold.plans.load.normalize import normalize_totals, on_sheets
@@ -56,10 +57,10 @@ def predict_outlet_type(rows: DataFrame) -> DataFrame:
     an exact leave-one-out prediction from a single fit, so a label never vouches for itself.
     """
     customers = stage(_customer_traits(rows), "traits").where(f"cod_cliente NOT IN {BLANK_TEXTS}")
-    traits = customers.selectExpr("cod_cliente", "known_type", "size(traits) AS n_traits", "explode(traits) AS trait")
-    labelled = traits.where("known_type IS NOT NULL").withColumnRenamed("known_type", "candidate")
     model = (
-        labelled.groupBy("candidate", "trait")
+        customers.where("known_type IS NOT NULL")
+        .selectExpr("known_type AS candidate", "explode(traits) AS trait")
+        .groupBy("candidate", "trait")
         .agg(F.expr("count(*) AS with_trait"))
         .selectExpr(
             "*",
@@ -67,12 +68,14 @@ def predict_outlet_type(rows: DataFrame) -> DataFrame:
             "sum(with_trait) OVER (PARTITION BY candidate) AS type_traits",
         )
     )
+    # Partitioned by customer up front, the far more numerous scores are summed without a shuffle.
+    traits = spread(customers, "cod_cliente").selectExpr("*", "size(traits) AS n_traits", "explode(traits) AS trait")
     own = "int(candidate <=> known_type)"
     prior = f"ln(max(type_customers - {own}))"
     support = f"sum(ln(1 + (with_trait - {own}) / {_TRAIT_PRIOR}D))"
     breadth = f"max(n_traits * ln({_TRAITS_ASSUMED} + (type_traits - {own} * n_traits) / {_TRAIT_PRIOR}D))"
     return (
-        join_by_key(traits, model, ["trait"], "left", also=f"type_customers > {own}")
+        join_by_key(traits, stage(model, "model"), ["trait"], "left", also=f"type_customers > {own}")
         .groupBy("cod_cliente", "known_type", "candidate")
         # Rounding keeps the order in which terms were added from deciding a tie.
         .agg(F.expr(f"round({prior} + {support} - {breadth}, 8) AS score"))
@@ -98,7 +101,11 @@ def predict_outlet_mix(rows: DataFrame, rules: DataFrame, last_known_month: int
         .select("cod_cliente")
         .distinct()
     )
-    options = buyers.withColumn("pooled", pooled.scalar()).selectExpr("cod_cliente", "pooled.all_rows", "inline(pooled.types)")
+    options = (
+        spread(buyers, "cod_cliente")
+        .withColumn("pooled", pooled.scalar())
+        .selectExpr("cod_cliente", "pooled.all_rows", "inline(pooled.types)")
+    )
     own = history.selectExpr("cod_cliente", "tipologia", "n_rows AS own_rows")
     return (
         join_by_key(options, own, ("cod_cliente", "tipologia"), "left")
@@ -114,11 +121,13 @@ def _agent_profiles(rows: DataFrame, min_rows: int) -> DataFrame:
     sales = stage(sales, "outlet-sales")
     largest = sum_by(sales, ["tipologia"], ["n_rows"]).orderBy(F.desc("n_rows"), "tipologia").limit(_MAX_PROFILE_AXES)
     return (
-        sales.groupBy("cod_cliente")
+        spread(sales, "cod_cliente")
+        .groupBy("cod_cliente")
         .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("array_sort(collect_list((tipologia, pesos))) AS mix"))
         .where(f"n_rows >= {min_rows}")
         .withColumn("axes", largest.agg(F.expr("array_sort(collect_list(tipologia))")).scalar())
-        .selectExpr("*", "map_from_entries(mix) AS by_type", "aggregate(mix, 0D, (total, type) -> total + type.pesos) AS total")
+        .selectExpr("*", "map_from_entries(mix) AS by_type")
+        .selectExpr("*", "aggregate(mix, 0D, (total, type) -> total + type.pesos) AS total")
         .selectExpr("cod_cliente", "n_rows", "transform(axes, axis -> coalesce(by_type[axis], 0) / total) AS shares")
         .selectExpr(
             "cod_cliente",
@@ -137,8 +146,12 @@ def cluster_agents(rows: DataFrame, segments: int = 5, min_rows: int = 20, resta
     if n_agents < 2:
         return profiles.selectExpr("cod_cliente", "n_rows", "0 AS segment")
     # Seeding samples by position, so the layout must follow from the data alone for runs to agree.
-    laid_out = profiles.repartition(1 + n_agents // _AGENTS_PER_PARTITION, "cod_cliente").sortWithinPartitions("cod_cliente")
-    points = laid_out.withColumn("features", array_to_vector("profile")).checkpoint()
+    points = (
+        profiles.repartition(1 + n_agents // _AGENTS_PER_PARTITION, "cod_cliente")
+        .sortWithinPartitions("cod_cliente")
+        .withColumn("features", array_to_vector("profile"))
+        .checkpoint()
+    )
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, initSteps=3, maxIter=100, tol=1e-5).fit(points)

@@ -43,9 +43,8 @@ def recode_rule_usage(rows: DataFrame, rules: DataFrame) -> DataFrame:
     A rule is ``unreachable`` if no cleaned value can equal its old value, and ``chained`` if its
     target has a rule of its own, which the load does not follow.
     """
-    cells = on_sheets(rows, AGENT_SHEETS).unpivot(["sheet", "venta_neta_cop"], list(RECODED), "column_name", "old_value")
     usage = sum_by_cleaned(
-        cells,
+        on_sheets(rows, AGENT_SHEETS).unpivot(["sheet", "venta_neta_cop"], list(RECODED), "column_name", "old_value"),
         ["old_value"],
         ["column_name"],
         purchase_rows=f"count_if({_IS_PURCHASE})",

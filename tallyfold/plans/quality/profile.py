@@ -63,9 +63,8 @@ def product_code_conflicts(rows: DataFrame) -> DataFrame:
     mentions = on_sheets(rows, KNOWN_SHEETS).selectExpr(
         "workbook_id", f"stack({len(PRODUCT_LEVELS)}, {levels}) AS (product_level, code, product_name)"
     )
-    per_workbook = sum_by_cleaned(
-        mentions.where("code IS NOT NULL"), ["product_name"], ("product_level", "code", "workbook_id"), n_rows="count(*)"
-    )
+    coded = mentions.where("code IS NOT NULL")
+    per_workbook = sum_by_cleaned(coded, ["product_name"], ("product_level", "code", "workbook_id"), n_rows="count(*)")
     same_code = "PARTITION BY product_level, code"
     return (
         per_workbook.where(f"product_name NOT IN {BLANK_TEXTS}")
@@ -91,11 +90,13 @@ def price_outliers(rows: DataFrame, tolerance: float = 10, min_rows: int = 5) ->
     """Rows whose price is over ``tolerance`` median absolute deviations from that of their sheet and product."""
     # Cleaned text holds no '|', and one short key is cheaper to sort and join on than six.
     product = f"concat_ws('|', sheet, {', '.join(PRODUCT_LEVELS)}) AS product"
-    prices = stage(clean_text_columns(priced_rows(rows), PRODUCT_LEVELS).selectExpr("row_id", "price", product), "prices")
+    cleaned = clean_text_columns(priced_rows(rows), PRODUCT_LEVELS)
+    prices = stage(cleaned.selectExpr("row_id", "price", product), "prices")
 
     medians = exact_median(prices, ["product"], "price").where(f"n_values >= {min_rows}")
     medians = stage(medians.selectExpr("product", "median AS median_price"), "medians")
     deviations = join_by_key(prices, medians, ["product"]).selectExpr("*", "abs(price - median_price) AS deviation")
-    spreads = stage(exact_median(deviations, ["product"], "deviation").selectExpr("product", "median AS mad"), "spreads")
+    spreads = exact_median(deviations, ["product"], "deviation")
+    spreads = stage(spreads.selectExpr("product", "median AS mad"), "spreads")
     outliers = join_by_key(deviations, spreads, ["product"], also=f"mad > 0 AND deviation > {tolerance} * mad")
     return outliers.select("row_id", "price", "median_price", "mad")

@@ -15,9 +15,9 @@ def stock_build(rows: DataFrame, rules: DataFrame) -> DataFrame:
     ``stock_change_kg`` accumulates the difference through the year, and ``sell_through`` is resold over
     bought in the last three calendar months.
     """
-    kilos = normalize_totals(on_sheets(rows, AGENT_SHEETS), rules, ("cod_cliente", "categoria", "mes"), ["venta_neta_kg"])
     months = (
-        kilos.groupBy("cod_cliente", "categoria", month_number("mes").alias("month_no"))
+        normalize_totals(on_sheets(rows, AGENT_SHEETS), rules, ("cod_cliente", "categoria", "mes"), ["venta_neta_kg"])
+        .groupBy("cod_cliente", "categoria", month_number("mes").alias("month_no"))
         .agg(
             F.expr("sum(if(is_purchase, venta_neta_kg, 0)) AS bought_kg"),
             F.expr("sum(if(is_purchase, 0, venta_neta_kg)) AS sold_kg"),

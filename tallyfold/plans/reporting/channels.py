@@ -21,7 +21,9 @@ def budget_attainment_cube(facts: DataFrame) -> DataFrame:
     subsets = [["tipo_venta", *subset] for size in range(len(axes) + 1) for subset in combinations(axes, size)]
     # Summing first means that cells, not facts, are copied into the eight grouping sets.
     cells = sum_by(facts, ("tipo_venta", *axes), measures)
-    cube = cells.groupingSets(subsets, "tipo_venta", *axes).agg(F.expr("int(grouping_id()) AS rolled_up"), *sums(measures))
+    cube = cells.groupingSets(subsets, "tipo_venta", *axes).agg(
+        F.expr("int(grouping_id()) AS rolled_up"), *sums(measures)
+    )
     return cube.select("tipo_venta", "rolled_up", *axes, *measures, safe_ratio(*measures).alias("attainment"))
 
 

@@ -77,8 +77,8 @@ def price_volume_bridge(rows: DataFrame, rules: DataFrame) -> DataFrame:
     An item with kilos in both years has a volume effect, at last year's price, and a price effect.
     Any other item's whole change is new, lost or other business.
     """
-    measures = {"venta_neta_cop": "cop", "venta_neta_kg": "kg", "venta_neta_ant_cop": "cop0", "venta_neta_ant_kg": "kg0"}
-    items = _company_totals(rows, rules, ITEM, list(measures)).withColumnsRenamed(measures)
+    measures = ("venta_neta_cop", "venta_neta_kg", "venta_neta_ant_cop", "venta_neta_ant_kg")
+    items = _company_totals(rows, rules, ITEM, measures).toDF(*ITEM, "cop", "kg", "cop0", "kg0")
     bridge = {
         "prior_cop": "cop0",
         "volume_effect": "if(kg > 0 AND kg0 > 0, (kg - kg0) * cop0 / kg0, 0)",

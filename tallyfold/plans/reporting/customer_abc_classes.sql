@@ -12,5 +12,6 @@ ranked AS (
     WINDOW ranking AS (ORDER BY sales DESC, cod_cliente)
 )
 SELECT cod_cliente, sales AS venta_neta_cop, place, through / total AS cumulative_share,
-       CASE WHEN (through - sales) / total < 0.8 THEN 'A' WHEN (through - sales) / total < 0.95 THEN 'B' ELSE 'C' END AS abc
+       CASE WHEN (through - sales) / total < 0.8 THEN 'A'
+            WHEN (through - sales) / total < 0.95 THEN 'B' ELSE 'C' END AS abc
 FROM ranked

@@ -13,7 +13,8 @@ SELECT tipo_venta, canal, marca,
        coalesce(sum(venta_neta_cop) FILTER (mes = 'NOV'), 0) AS cop_nov,
        coalesce(sum(venta_neta_cop) FILTER (mes = 'DIC'), 0) AS cop_dic,
        coalesce(sum(venta_neta_cop) FILTER (
-           mes NOT IN ('ENE', 'FEB', 'MAR', 'ABR', 'MAY', 'JUN', 'JUL', 'AGO', 'SEP', 'OCT', 'NOV', 'DIC')), 0) AS cop_other,
+           mes NOT IN ('ENE', 'FEB', 'MAR', 'ABR', 'MAY', 'JUN', 'JUL', 'AGO', 'SEP', 'OCT', 'NOV', 'DIC')
+       ), 0) AS cop_other,
        sum(venta_neta_cop) AS cop_total
 FROM consolidate
 GROUP BY ALL

@@ -16,5 +16,6 @@ SELECT m.*,
        if(previous_month IS NULL, NULL, (
            SELECT coalesce(sum(least(a.share, b.share)), 0)
            FROM mix a JOIN mix b USING (cod_cliente, tipologia)
-           WHERE a.cod_cliente = m.cod_cliente AND a.month_no = m.month_no AND b.month_no = m.previous_month)) AS overlap
+           WHERE a.cod_cliente = m.cod_cliente AND a.month_no = m.month_no AND b.month_no = m.previous_month
+       )) AS overlap
 FROM months m

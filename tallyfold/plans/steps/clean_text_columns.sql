@@ -9,8 +9,8 @@ folded AS (
            regexp_replace(string_agg(coalesce(plain, piece), '' ORDER BY place),
                           '[^A-Za-z0-9\x09-\x0D\x1C-\x20]', '', 'g') AS cleaned
     FROM (SELECT doc_id, field, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM cells)
-    LEFT JOIN (SELECT chr(code) AS piece, array_to_string([chr(c) FOR c IN ascii_codes], '') AS plain FROM decompositions)
-        USING (piece)
+    LEFT JOIN (SELECT chr(code) AS piece, array_to_string([chr(c) FOR c IN ascii_codes], '') AS plain
+               FROM decompositions) USING (piece)
     GROUP BY ALL
 )
 SELECT doc_id, max(cleaned) FILTER (field = 'text') AS text, max(cleaned) FILTER (field = 'lang') AS lang,

@@ -31,7 +31,8 @@ from tallyfold.sources.stored import StoredTable
 
 def stringify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dimension as text, with 'nan' for a missing one and nothing cleaned yet."""
-    return Inputs(spark, data_dir).sheet_rows.select("row_id", *(text.stringify(name).alias(name) for name in DIMENSIONS))
+    rows = Inputs(spark, data_dir).sheet_rows
+    return rows.select("row_id", *(text.stringify(name).alias(name) for name in DIMENSIONS))
 
 
 def ascii_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +60,14 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven code columns as text, however they were stored."""
-    return columns.cast_columns(Inputs(spark, data_dir).sheet_rows.select("row_id", *CODES), dict.fromkeys(CODES, "string"))
+    codes = Inputs(spark, data_dir).sheet_rows.select("row_id", *CODES)
+    return columns.cast_columns(codes, dict.fromkeys(CODES, "string"))
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw purchase rows without their own outlet type, which must not split them when they are collapsed."""
-    return columns.drop_columns(normalize.on_sheets(Inputs(spark, data_dir).sheet_rows, [PURCHASE_SHEET]), ["tipologia"])
+    purchases = normalize.on_sheets(Inputs(spark, data_dir).sheet_rows, [PURCHASE_SHEET])
+    return columns.drop_columns(purchases, ["tipologia"])
 
 
 def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,12 +107,14 @@ def safe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_sale_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised purchase rows, as the allocation takes them."""
-    return normalize.of_sale_type(Inputs(spark, data_dir).normalized, PURCHASE).select("row_id", *ALLOCATION_KEY, *MEASURES)
+    purchases = normalize.of_sale_type(Inputs(spark, data_dir).normalized, PURCHASE)
+    return purchases.select("row_id", *ALLOCATION_KEY, *MEASURES)
 
 
 def collapse_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised rows of all workbooks, shrunk to one per sale type and combination of dimensions."""
-    return totals.collapse_by_dimensions(Inputs(spark, data_dir).normalized.select("tipo_venta", *DIMENSIONS, *MEASURES))
+    normalized = Inputs(spark, data_dir).normalized
+    return totals.collapse_by_dimensions(normalized.select("tipo_venta", *DIMENSIONS, *MEASURES))
 
 
 def split_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,12 +170,12 @@ def discount_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidated_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fact table built by two appends whose columns come in different orders: direct, then street sales."""
+    """A fact table of the sales that need no allocation, created by the direct sales and extended by street sales."""
     inputs = Inputs(spark, data_dir)
     outlet_facts = facts.with_channels(inputs.normalized.drop("extracted_at"), inputs.lookup)
     table = StoredTable.temporary(spark, "facts")
     table.append(normalize.of_sale_type(outlet_facts, DIRECT))
-    table.append(normalize.of_sale_type(outlet_facts, STREET).select(sorted(outlet_facts.columns)))
+    table.append(normalize.of_sale_type(outlet_facts, STREET))
     return facts.read_facts(table)
 
 

@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyfold.operators.hints import leaves_cores_idle
 from tallyfold.session import ship_with_tasks
 from tallyfold.sources.xlsx import DAMAGE, Workbook
 
@@ -43,9 +42,6 @@ MISSING_CELLS = frozenset(
     ]
 )
 
-# Names that start with "~$" are the lock files of open workbooks.
-IS_WORKBOOK_NAME = "(endswith(lower(file_name), '.xlsx') AND NOT startswith(file_name, '~$'))"
-
 _BATCH_RECORDS = 4096
 
 
@@ -122,11 +118,7 @@ def decode_workbooks(
         while chunk := list(islice(records, _BATCH_RECORDS)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))
 
-    candidates = files.selectExpr("file_id", "file_name", f"if({IS_WORKBOOK_NAME}, content, NULL) AS content")
-    # Decoding a byte costs far more than moving it, so even a middling input is worth a shuffle.
-    if leaves_cores_idle(files, megabytes_per_core=128):
-        candidates = candidates.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
-    return candidates.mapInArrow(decode, from_arrow_schema(schema))
+    return files.select("file_id", "file_name", "content").mapInArrow(decode, from_arrow_schema(schema))
 
 
 ship_with_tasks(__name__)

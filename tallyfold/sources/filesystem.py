@@ -30,7 +30,7 @@ class Location:
         if not self._fs.exists(self._path):
             return []
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        # One call for the whole listing: reading a Java array costs a round trip per element.
+        # One call for the whole listing: reading a Java array costs a call per element.
         joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 

@@ -7,15 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.columns import clean_text_columns
+from tallyfold.operators.hints import leaves_cores_idle
 from tallyfold.operators.joins import join_by_key
 from tallyfold.schema import AGENT_SHEETS, CODES, DIMENSIONS, KNOWN_SHEETS, LOOKUP_HEADERS, MEASURES, STANDARD_HEADERS
-from tallyfold.sources.decoding import IS_WORKBOOK_NAME, decode_workbooks
+from tallyfold.sources.decoding import decode_workbooks
 from tallyfold.sources.staging import stage
 
 OK = "ok"
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 MAX_HEADER_SPELLINGS = 10_000
 
+# Names that start with "~$" are the lock files of open workbooks.
+_IS_WORKBOOK_NAME = "(endswith(lower(file_name), '.xlsx') AND NOT startswith(file_name, '~$'))"
+
 
 class RejectedWorkbook(ValueError):
     """A strict load met a file that cannot be loaded."""
@@ -41,9 +45,18 @@ def headers_from_table(header_map: DataFrame) -> dict[str, str]:
     return dict(entries)
 
 
+def _candidates(files: DataFrame) -> DataFrame:
+    """The files ready for decoding, without the content of those whose name rules them out."""
+    named = files.withColumn("content", F.expr(f"if({_IS_WORKBOOK_NAME}, content, NULL)"))
+    # Decoding a byte costs far more than moving it, so even a middling input is worth a shuffle.
+    if leaves_cores_idle(files, megabytes_per_core=128):
+        return named.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
+    return named
+
+
 def _decode_sales(files: DataFrame, headers: Mapping[str, str], sheets: Sequence[str]) -> DataFrame:
     """Decoded records with numeric measures, and the measure cells that hold other text as ``bad_cells``."""
-    records = decode_workbooks(files, headers, sheets)
+    records = decode_workbooks(_candidates(files), headers, sheets)
     unmapped = [name for name in (*DIMENSIONS, *MEASURES) if name not in records.columns]
     cells = "array(" + ", ".join(f"struct('{name}' AS column_name, {name} AS text)" for name in MEASURES) + ")"
     shadowed = f"filter(coalesce(shadowed, array()), cell -> cell.column_name IN {MEASURES})"
@@ -85,7 +98,7 @@ def _verdicts(records: DataFrame, headers: Mapping[str, str], required: Sequence
     )
     # In order of precedence; each gives the detail of its fault, or null if the file is free of it.
     faults = {
-        "skipped": f"if({IS_WORKBOOK_NAME}, NULL, 'not an .xlsx name, or a lock file')",
+        "skipped": f"if({_IS_WORKBOOK_NAME}, NULL, 'not an .xlsx name, or a lock file')",
         "unreadable": "error",
         "missing_sheet": """concat("sheet '", get(absent_sheets, 0), "' is absent")""",
         "missing_column": "absent_column",
@@ -151,8 +164,8 @@ def scan_sheet(
 def sheet_as_written(files: DataFrame, sheet: str, headers: Sequence[str]) -> DataFrame:
     """The cells under the given raw headers, as text and without validation, for looking into a rejected file."""
     names = {header: f"cell_{position}" for position, header in enumerate(headers)}
-    cells = decode_workbooks(files, names, [sheet]).where("row_no > 1").select("file_id", "row_no", *names.values())
-    return cells.toDF("file_id", "row_no", *names)
+    rows = decode_workbooks(_candidates(files), names, [sheet]).where("row_no > 1")
+    return rows.select("file_id", "row_no", *names.values()).toDF("file_id", "row_no", *names)
 
 
 def sheet_totals(files: DataFrame, sheet: str, headers: Mapping[str, str] = STANDARD_HEADERS) -> DataFrame:
@@ -178,7 +191,7 @@ def sheet_totals(files: DataFrame, sheet: str, headers: Mapping[str, str] = STAN
 def header_usage(files: DataFrame, header_map: DataFrame) -> DataFrame:
     """Each header seen on a known sheet, the column it maps to and how many files have it."""
     seen = (
-        decode_workbooks(files, {}, KNOWN_SHEETS, headers_only=True)
+        decode_workbooks(_candidates(files), {}, KNOWN_SHEETS, headers_only=True)
         .groupBy("file_id")
         .agg(F.expr("count(error) AS errors"), F.expr("collect_list(struct(sheet, headers)) AS sheets"))
         .where("errors = 0")

@@ -82,7 +82,9 @@ def keep_unmatched_purchases(
         street = of_sale_type(normalized, STREET).groupBy(*ALLOCATION_KEY)
         first_sales.append(street.agg(F.expr("min(extracted_at) AS first_sale_at")), label)
 
-        purchases = of_sale_type(normalized, PURCHASE).select("row_id", *ALLOCATION_KEY, "extracted_at", "venta_neta_cop")
+        purchases = of_sale_type(normalized, PURCHASE).select(
+            "row_id", *ALLOCATION_KEY, "extracted_at", "venta_neta_cop"
+        )
         unmatched = join_by_key(purchases, first_sales.read(), ALLOCATION_KEY, "left_anti", also=in_time)
         if not alerts.loads():
             alerts.append(unmatched, label)

@@ -23,7 +23,8 @@ def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame,
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         handle(batch, f"batch-{batch_id}")
 
-    return stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(run)
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.foreachBatch(run)
 
 
 def compact_if_fragmented(table: StoredTable) -> None:

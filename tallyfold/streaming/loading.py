@@ -33,4 +33,6 @@ def load_arriving_workbooks(
 def append_outlet_facts(rows: DataFrame, lookup: DataFrame, folder: str) -> DataStreamWriter:
     """Append the facts of direct and street rows to the Parquet table ``<folder>/facts``, ahead of the allocation."""
     facts = with_channels(outlet_rows(standardize(rows)), lookup).selectExpr("row_id", *FACT_COLUMNS)
-    return facts.writeStream.format("parquet").options(path=f"{folder}/facts", checkpointLocation=f"{folder}/checkpoint")
+    return facts.writeStream.format("parquet").options(
+        path=f"{folder}/facts", checkpointLocation=f"{folder}/checkpoint"
+    )

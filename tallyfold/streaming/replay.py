@@ -31,8 +31,9 @@ def replay(history: DataFrame, order: str, job: Callable[[DataFrame], DataStream
     """
     spark = history.sparkSession
     folder = scratch_folder(spark, "replay")
-    Location(spark, f"{folder}/landing").make_folder()
-    writer = job(spark.readStream.schema(history.schema).option("recursiveFileLookup", True).parquet(f"{folder}/landing"))
+    landing = f"{folder}/landing"
+    Location(spark, landing).make_folder()
+    writer = job(spark.readStream.schema(history.schema).option("recursiveFileLookup", True).parquet(landing))
     for name in _write_periods(history, order, periods, f"{folder}/history"):
-        Location(spark, f"{folder}/history/{name}").move_to(Location(spark, f"{folder}/landing/{name}"))
+        Location(spark, f"{folder}/history/{name}").move_to(Location(spark, f"{landing}/{name}"))
         writer.trigger(availableNow=True).start().awaitTermination()

@@ -23,13 +23,14 @@ def run(spark, tmp_path, monkeypatch):
 
 
 def test_load_refresh_and_query(run, tmp_path, capsys):
-    (tmp_path / "rules.yml").write_text("COD_CLIENTE:\n  401: 400\n  '501': '500'\nNOM_CLIENTE:\n  EPSILON SA: EPSILON\n")
+    rules = "COD_CLIENTE:\n  401: 400\n  '501': '500'\nNOM_CLIENTE:\n  EPSILON SA: EPSILON\n"
+    (tmp_path / "rules.yml").write_text(rules)
     assert run("load", input="input", lookup="lookup.xlsx", rules="rules.yml") == 0
     assert "VENTA_NETA_COP,240.0,450.0" in (tmp_path / "output" / "reconciliation.csv").read_text()
 
     (tmp_path / "newer.xlsx").write_bytes(lookup_workbook([("Kiosco", "Callejero", "Esquina")]))
     assert run("refresh-channels", lookup="newer.xlsx") == 0
-    query = "SELECT file_name, count(canal) AS n FROM consolidado JOIN files ON workbook_id = file_id GROUP BY file_name"
+    query = "SELECT file_name, count(canal) FROM consolidado JOIN files ON workbook_id = file_id GROUP BY file_name"
     assert run("sql", query) == 0
     assert "|first.xlsx|2" in capsys.readouterr().out
 

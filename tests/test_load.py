@@ -44,8 +44,9 @@ def facts(spark):
 
 
 def test_purchases_follow_the_street_sales(facts):
-    purchases = facts.where("tipo_venta = 'Compra'")
-    shown = purchases.select("cod_cliente", "nom_cliente", "tipologia", "canal", "venta_neta_cop", "ppto_neto_kg", "dctos_act")
+    shown = facts.where("tipo_venta = 'Compra'").select(
+        "cod_cliente", "nom_cliente", "tipologia", "canal", "venta_neta_cop", "ppto_neto_kg", "dctos_act"
+    )
     agent = ("Agente Comercial", "Indirecto", 0.0, 0.0)
     assert_same_rows(
         rows_of(shown),

@@ -16,7 +16,13 @@ from tests.builders import EXAMPLE_LOOKUP, ODD_RULES, START, lookup, odd_rows, s
 from tests.comparing import assert_same_table
 
 OLD_LOOKUP = [*EXAMPLE_LOOKUP, ("Hotel", "A", "B"), ("Hotel", "A", "B"), ("tienda", "C", "D"), (None, "E", "F")]
-NEW_LOOKUP = [*EXAMPLE_LOOKUP, ("Hotel", "A", "B"), ("Pasteleria", "G", None), ("Pastelería", "H", "I"), (None, "E", "J")]
+NEW_LOOKUP = [
+    *EXAMPLE_LOOKUP,
+    ("Hotel", "A", "B"),
+    ("Pasteleria", "G", None),
+    ("Pastelería", "H", "I"),
+    (None, "E", "J"),
+]
 
 
 @pytest.fixture(scope="module")

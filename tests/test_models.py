@@ -15,7 +15,7 @@ from tallyfold.plans.models import outlets, sales
 from tallyfold.plans.models import queries as models
 from tallyfold.plans.reporting.variance import explain_budget_variance
 from tallyfold.schema import BLANK_TEXTS, MONTHS
-from tests.builders import cleaned, purchase, row, sheet_rows, street
+from tests.builders import cleaned, purchase, sheet_rows, street
 from tests.comparing import assert_same_table, rows_of, run_statement
 
 
@@ -59,9 +59,8 @@ def test_customer_reach_is_exact_while_small(spark, data_dir, rows):
 
 
 def many_customers(spark, count: int, code: str):
-    return spark.range(count).selectExpr(
-        "'GC' AS sheet", "'M' AS marca", "'O' AS oficina_ventas", f"string({code}) AS cod_cliente", "1D AS venta_neta_cop"
-    )
+    constants = ("'GC' AS sheet", "'M' AS marca", "'O' AS oficina_ventas", "1D AS venta_neta_cop")
+    return spark.range(count).selectExpr(f"string({code}) AS cod_cliente", *constants)
 
 
 def test_large_reach_is_close_and_unchanged_by_loading_customers_again(spark):
@@ -73,7 +72,7 @@ def test_large_reach_is_close_and_unchanged_by_loading_customers_again(spark):
 
 def test_heavy_customers_among_more_codes_than_the_sketch_tracks(spark):
     code = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 1500 IN (1, 2, 4) THEN 1 WHEN id % 1500 = 5 THEN 2 ELSE id END"
-    found = {code: estimate for code, estimate, _ in rows_of(sketches.heavy_customers(many_customers(spark, 450_000, code)))}
+    found = dict(rows_of(sketches.heavy_customers(many_customers(spark, 450_000, code)).drop("total_rows")))
     assert found == {"0": pytest.approx(150_000, abs=450), "1": pytest.approx(900, abs=450)}
 
 
@@ -101,7 +100,8 @@ def test_outlet_types_beat_the_store_format_and_ignore_the_own_label(spark, data
     direct = rows[(rows.tipo_venta == "Compañia") & ~rows.cod_cliente.isin(BLANK_TEXTS)]
     labels = direct[~direct.tipologia.isin(BLANK_TEXTS)].groupby("cod_cliente").tipologia.agg(commonest)
     formats = direct.groupby("cod_cliente").formato.agg(commonest)[labels.index]
-    baseline = np.mean([commonest(labels[formats == formats[code]].drop(code)) == labels[code] for code in labels.index])
+    by_format = [commonest(labels[formats == formats[code]].drop(code)) for code in labels.index]
+    baseline = (labels == by_format).mean()
 
     found = models.predict_outlet_type(spark, data_dir).toPandas().set_index("cod_cliente")
     assert set(found.index) == set(direct.cod_cliente)
@@ -115,7 +115,9 @@ def test_outlet_types_beat_the_store_format_and_ignore_the_own_label(spark, data
     assert (changed.known_type, changed.predicted_type) == ("Faro", found.predicted_type[code])
 
 
-def test_outlet_mix_beats_the_pooled_mix_without_seeing_the_quarter(spark, data_dir, inputs, street_sales, in_last_quarter):
+def test_outlet_mix_beats_the_pooled_mix_without_seeing_the_quarter(
+    spark, data_dir, inputs, street_sales, in_last_quarter
+):
     found = models.predict_outlet_mix(spark, data_dir)
     predicted = found.toPandas().pivot(index="cod_cliente", columns="tipologia", values="share")
     pooled = mixes(street_sales[street_sales.month_no <= 9].assign(cod_cliente="all")).loc["all"]
@@ -137,7 +139,7 @@ def test_the_forecast_beats_the_budget_without_seeing_the_quarter(spark, data_di
     assert (cells.forecast_cop >= 0).all()
     assert (cells.forecast_cop - cells.actual_cop).abs().sum() < 0.6 * (cells.budget_cop - cells.actual_cop).abs().sum()
 
-    tampered = inputs.sheet_rows.withColumn("venta_neta_cop", F.when(in_last_quarter, None).otherwise(F.col("venta_neta_cop")))
+    tampered = inputs.sheet_rows.withColumn("venta_neta_cop", F.when(~in_last_quarter, F.col("venta_neta_cop")))
     assert_same_table(sales.forecast_sales(tampered).drop("actual_cop"), found.drop("actual_cop"))
 
 
@@ -152,7 +154,8 @@ def test_kilos_beat_the_category_price(spark, data_dir, street_sales):
 
 
 def test_kilos_come_from_other_rows_even_for_an_unseen_product(spark):
-    rows = [street(cop=100, kg=1_000), street(cop=100, kg=10), street(cop=300, kg=30), street(kg=None, categoria="Nueva")]
+    rows = [street(cop=100, kg=1_000), street(cop=100, kg=10), street(cop=300, kg=30)]
+    rows.append(street(kg=None, categoria="Nueva"))
     estimated = {number: kilos for number, _, kilos in rows_of(sales.impute_kilos(sheet_rows(spark, rows)))}
     assert estimated[1] == pytest.approx(10, rel=1e-3)
     assert estimated[4] > 0
@@ -194,7 +197,8 @@ def test_withheld_rules_are_suggested_again(inputs, rows):
 
 
 def test_without_rules_to_learn_from_a_clear_handover_is_still_suggested(spark, inputs):
-    rows = [make(code, mes=month, nif=code, nom_cliente=code) for month in MONTHS for make, code in ((purchase, "1"), (street, "2"))]
+    agents = ((purchase, "1"), (street, "2"))
+    rows = [make(code, mes=month, nif=code, nom_cliente=code) for month in MONTHS for make, code in agents]
     suggested = suggest_recode_rules(sheet_rows(spark, rows), inputs.recode_rules.limit(0))
     assert rows_of(suggested.select("column_name", "old_value", "new_value")) == [("cod_cliente", "1", "2")]
 

@@ -41,10 +41,10 @@ def test_whole_numbers_become_plain_digits(spark):
     assert texts == ["70000001", "-3", "1" + "0" * 20, "2.5", None]
 
 
-@pytest.mark.parametrize("operation", [lambda f: cast_columns(f, {"nif": "string"}), lambda f: drop_columns(f, ["nif"])])
-def test_an_absent_column_is_named(spark, operation):
+@pytest.mark.parametrize(("operation", "columns"), [(cast_columns, {"nif": "string"}), (drop_columns, ["nif"])])
+def test_an_absent_column_is_named(spark, operation, columns):
     with pytest.raises(ValueError, match="nif"):
-        operation(spark.range(1))
+        operation(spark.range(1), columns)
 
 
 def test_columns_are_chosen_by_type(spark):

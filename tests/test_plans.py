@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tallyfold.operators.joins import join_by_key
 from tallyfold.operators.recode import rules_from_mapping
 from tallyfold.operators.shares import share_of_group
 from tallyfold.plans.load import queries as load
@@ -76,6 +77,13 @@ def test_columns_that_nothing_reads_are_neither_cleaned_nor_recoded(spark, data_
     assert plan.count("Join") == 1
 
 
+def test_a_wide_key_is_not_hashed_whole_because_planning_would_stall(spark):
+    key = [f"k{place}" for place in range(9)]
+    rows = spark.range(1).selectExpr(*(f"id + {place} AS {name}" for place, name in enumerate(key)))
+    plan = executed_plan(join_by_key(rows, rows.distinct(), key))
+    assert max(arguments.count("#") for arguments in re.findall(r"xxhash64\(([^)]*)\)", plan)) <= 3
+
+
 def test_the_top_customers_are_cut_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(reporting.top_budget_shortfalls(spark, data_dir)))
 
@@ -94,3 +102,12 @@ def test_a_hot_key_is_split_when_sharing_recoding_and_pairing(spark, hot_rows):
     )
     for job in jobs:
         assert "SortMergeJoin(skew=true)" in executed_plan(job)
+
+
+@pytest.mark.usefixtures("large_data_settings")
+def test_a_key_with_very_many_identities_is_split_in_both_joins(spark, hot_rows):
+    purchases = hot_rows.where("sheet = 'AC - Compras'").withColumn("nom_cliente", hot_rows.row_id.cast("string"))
+    rows = purchases.drop("copy").unionByName(sheet_rows(spark, [street(str(code)) for code in range(500)]))
+    plan = executed_plan(allocate_purchases(normalize_sheets(rows)))
+    assert plan.count("SortMergeJoin(skew=true)") == 2
+    assert "Window" not in plan

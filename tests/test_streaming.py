@@ -60,7 +60,8 @@ def test_shuffled_arrivals_and_a_failure_in_mid_batch(spark, tables, tmp_path, m
     def run():
         reader = spark.readStream.schema(getattr(inputs, source).schema).option("maxFilesPerTrigger", 1)
         table = StoredTable(spark, str(tmp_path / "result"))
-        JOBS[name](reader.parquet(str(tmp_path / "landing")), inputs, table).trigger(availableNow=True).start().awaitTermination()
+        writer = JOBS[name](reader.parquet(str(tmp_path / "landing")), inputs, table)
+        writer.trigger(availableNow=True).start().awaitTermination()
         return table
 
     publish = Location.publish_text

@@ -57,6 +57,7 @@ def test_each_fault_has_its_status_and_is_named(spark):
     sound = sales_sheets([purchase()])
     without_nif = [header for header in HEADERS if header != "NIF"]
     bad_twin = {**sound, "GC": [[*HEADERS, HEADERS[-1]], [*sound[PURCHASE_SHEET][1], "mucho"]]}
+    misnamed = {PURCHASE_SHEET: [without_nif], "AC - Calle ": [HEADERS]}
     cases = {
         "sound.XLSX": (xlsx({**sound, "Notas": "<row><broken"}), "ok", ""),
         "text measure.xlsx": (xlsx(sales_sheets([purchase(cop="-12.5", kg="N/A")])), "ok", ""),
@@ -65,7 +66,7 @@ def test_each_fault_has_its_status_and_is_named(spark):
         "empty.xlsx": (b"", "unreadable", "empty"),
         "cut.xlsx": (xlsx(sound)[:-40], "unreadable", "zip"),
         "broken sheet.xlsx": (xlsx({**sound, "GC": "<row><broken"}), "unreadable", "Parse"),
-        "misnamed.xlsx": (xlsx({PURCHASE_SHEET: [without_nif], "AC - Calle ": [HEADERS]}), "missing_sheet", STREET_SHEET),
+        "misnamed.xlsx": (xlsx(misnamed), "missing_sheet", STREET_SHEET),
         "no nif.xlsx": (xlsx({**bad_twin, "Digital": [without_nif]}), "missing_column", "Digital.*NIF"),
         "blank sheet.xlsx": (xlsx({**sound, STREET_SHEET: []}), "missing_column", "Calle.*Marca_Clave"),
         "header in row 2.xlsx": (xlsx({**sound, "GC": [[], HEADERS]}), "missing_column", "GC"),
@@ -92,12 +93,13 @@ def test_columns_are_found_by_header_and_gaps_are_kept(spark):
     ]
     content = xlsx({STREET_SHEET: [codes], PURCHASE_SHEET: lines}, shared_strings=False)
     rows = scan_workbooks(files_of(spark, {"a.xlsx": content})).rows.select("row_no", "linea", "dctos_act", "mes")
-    assert sorted(rows_of(rows)) == [(2, "left", 7.5, None), (3, *[None] * 3), (4, "right", 0.1, None), (5, *[None] * 3)]
+    blank = (None, None, None)
+    assert sorted(rows_of(rows)) == [(2, "left", 7.5, None), (3, *blank), (4, "right", 0.1, None), (5, *blank)]
 
 
 def test_control_totals_skip_and_count_bad_cells(spark):
     contents = {
-        "a.xlsx": xlsx({**sales_sheets([purchase(disc=2), purchase(disc="x"), purchase(disc="-0.5")]), "GC": "<broken"}),
+        "a.xlsx": xlsx({**sales_sheets(purchase(disc=cell) for cell in (2, "x", "-0.5")), "GC": "<broken"}),
         "no purchases.xlsx": xlsx({"GC": [HEADERS]}),
         "header only.xlsx": xlsx(sales_sheets([])),
         "unreadable.xlsx": b"PK",
