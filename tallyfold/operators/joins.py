@@ -13,7 +13,7 @@ from tallyfold.functions.names import quoted
 
 # The optimiser derives a constraint for every way of renaming the columns of a join condition,
 # so an expression over many columns makes planning exponentially slow.
-_MAX_HASHED_COLUMNS = 3
+_MAX_HASHED_COLUMNS = 2
 
 
 def splittable_match(left: Sequence[str], right: Sequence[str], null_safe: Collection[str] = ()) -> str:
