@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.operators.recode import RULES_SCHEMA, rules_from_mapping
 from tallyfold.plans.load.facts import FACT_VIEW, read_facts
-from tallyfold.plans.load.folder import OutputFolder, load_and_reconcile, quarantine_rejected
+from tallyfold.plans.load.folder import OutputFolder, load_and_reconcile, quarantine_rejected, reconcile_folder
 from tallyfold.plans.maintenance.loads import refresh_channels
 from tallyfold.schema import STANDARD_HEADERS
 from tallyfold.session import build_session
@@ -55,6 +55,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     report.show(truncate=False)
 
 
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    reconcile_folder(spark, args.input, args.output, headers=_headers(spark, args.headers)).show(truncate=False)
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     verdicts = stage(validate_workbooks(read_folder(spark, args.input), _headers(spark, args.headers)), "verdicts")
     quarantine_rejected(verdicts, StoredTable(spark, f"{args.output}/quarantine"))
@@ -82,7 +86,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     output = OutputFolder(spark, args.output)
     read_facts(output.facts, FACT_VIEW)
-    output.files.read().createOrReplaceTempView("files")
+    output.files.read().distinct().createOrReplaceTempView("files")
     spark.sql(args.query).show(args.show, truncate=False)
 
 
@@ -99,6 +103,7 @@ _OPTIONS = {
 }
 _COMMANDS = {
     "load": (_load, "load a whole folder and reconcile", "--input --lookup --output --rules --headers --strict"),
+    "reconcile": (_reconcile, "compare the stored facts with a folder", "--input --output --headers"),
     "validate": (_validate, "say which files cannot be loaded", "--input --output --headers --strict"),
     "watch": (_watch, "load only the files not seen before", "--input --lookup --output --rules --headers --every"),
     "refresh-channels": (_refresh, "bring stored facts up to a new lookup", "--lookup --output"),

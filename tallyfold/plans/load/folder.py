@@ -82,3 +82,12 @@ def load_and_reconcile(
     lookup = scan_lookup(read_files(spark, lookup_file))
     scan = load_workbooks(files, lookup, rules, output, headers=headers, strict=strict)
     return save_reconciliation(reconcile_purchases(output.facts.read(), scan.rows), output.report_path)
+
+
+def reconcile_folder(
+    spark: SparkSession, input_folder: str, output_folder: str, *, headers: Mapping[str, str] = STANDARD_HEADERS
+) -> DataFrame:
+    """Compare the stored facts with the valid workbooks of a folder and save the report, without loading."""
+    output = OutputFolder(spark, output_folder)
+    scan = scan_workbooks(read_folder(spark, input_folder), headers)
+    return save_reconciliation(reconcile_purchases(output.facts.read(), scan.rows), output.report_path)

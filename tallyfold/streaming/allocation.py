@@ -85,11 +85,14 @@ def keep_unmatched_purchases(
         purchases = of_sale_type(normalized, PURCHASE).select(
             "row_id", *ALLOCATION_KEY, "extracted_at", "venta_neta_cop"
         )
-        unmatched = join_by_key(purchases, first_sales.read(), ALLOCATION_KEY, "left_anti", also=in_time)
+        all_sales = first_sales.read_keys(batch.select("workbook_id"))
+        unmatched = join_by_key(purchases, all_sales, ALLOCATION_KEY, "left_anti", also=in_time)
         if not alerts.loads():
             alerts.append(unmatched, label)
             return
-        cleared = join_by_key(alerts.read(), first_sales.read_load(label), ALLOCATION_KEY, "left_semi", also=in_time)
+        new_sales = first_sales.read_load(label)
+        waiting = alerts.read_keys(new_sales.select("workbook_id"))
+        cleared = join_by_key(waiting, new_sales, ALLOCATION_KEY, "left_semi", also=in_time)
         alerts.replace(unmatched, cleared.select("row_id"), ["row_id"], label)
         compact_if_fragmented(alerts)
 

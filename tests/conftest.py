@@ -11,6 +11,8 @@ from tallyfold.session import build_session
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC, so that a result which depends on the session's zone fails.
         "spark.sql.session.timeZone": "America/Bogota",

@@ -53,3 +53,6 @@ def test_watching_loads_each_file_once(spark, run, tmp_path):
     output = OutputFolder(spark, str(tmp_path / "output"))
     assert output.facts.read().count() == 2 * 28
     assert sorted(file.status for file in output.files.read().collect()) == ["ok", "ok", "unreadable"]
+
+    assert run("reconcile", input="input") == 0
+    assert "VENTA_NETA_COP,480.0,900.0" in (tmp_path / "output" / "reconciliation.csv").read_text()

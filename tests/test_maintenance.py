@@ -58,6 +58,11 @@ def test_a_load_that_dies_between_writing_and_recording_resumes(loader, fresh_fa
     assert_same_table(restarted.table.read(), fresh_facts)
 
 
+def test_a_first_run_without_rows_leaves_an_empty_table(loader):
+    replace(loader, rows=loader.rows.where("false")).load_pending()
+    assert loader.table.read().isEmpty()
+
+
 def test_only_the_latest_version_of_a_file_stays(spark, loader, fresh_facts):
     def deliveries(*versions):
         rows = [(workbook, name, START + timedelta(days=day)) for workbook, name, day in versions]

@@ -66,10 +66,8 @@ def test_the_allocation_reads_purchases_once_and_only_needed_street_columns(spar
     assert "BatchEvalPython" not in plan
 
 
-def test_normalising_shuffles_only_the_rules(spark, data_dir):
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", executed_plan(load.normalize_sheets(spark, data_dir))) == [
-        "old_value"
-    ]
+def test_normalising_with_few_rules_shuffles_nothing(spark, data_dir):
+    assert "Exchange hashpartitioning" not in executed_plan(load.normalize_sheets(spark, data_dir))
 
 
 def test_columns_that_nothing_reads_are_neither_cleaned_nor_recoded(spark, data_dir):
@@ -91,7 +89,10 @@ def test_the_top_customers_are_cut_before_the_shuffle(spark, data_dir):
 
 @pytest.mark.usefixtures("large_data_settings")
 def test_nothing_is_broadcast_beyond_the_size_threshold(spark, data_dir):
-    assert "Broadcast" not in executed_plan(load.allocate_purchases(spark, data_dir))
+    plan = executed_plan(load.allocate_purchases(spark, data_dir))
+    assert "Broadcast" not in plan
+    assert "SinglePartition" not in plan
+    assert set(re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ENSURE", plan)) == {"8"}
 
 
 @pytest.mark.usefixtures("large_data_settings")
