@@ -35,16 +35,17 @@ def follow_chains(links: DataFrame, group: Sequence[str] = ()) -> DataFrame:
         onward = walks.selectExpr(
             *group, "source AS position", "position AS next", "hops AS next_hops", "ended AS next_ended"
         )
+        moving = walks.where("NOT ended")
         for _ in range(_JUMPS_PER_PASS):
-            walks = join_by_key(walks, onward, [*group, "position"], "left").selectExpr(
+            moving = join_by_key(moving, onward, [*group, "position"], "left").selectExpr(
                 *group,
                 "source",
                 "coalesce(next, position) AS position",
                 "hops + coalesce(next_hops, 0) AS hops",
                 "coalesce(next_ended, true) AS ended",
             )
-        before = under_way
-        walks, under_way = stage_and_measure(walks, "walks", F.expr("count_if(NOT ended)"))
+        before, advanced = under_way, moving.union(walks.where("ended"))
+        walks, under_way = stage_and_measure(advanced, "walks", F.expr("count_if(NOT ended)"))
         # A chain has walks of every shorter length too, so a pass that ends none leaves only cycles.
         if under_way in (0, before):
             return walks.selectExpr(

@@ -14,7 +14,7 @@ from tallyfold.functions.names import quoted
 from tallyfold.operators.joins import join_by_key
 from tallyfold.sources.staging import stage_and_measure
 
-MAX_VALUES_PER_GROUP = 200_000
+MAX_VALUES_PER_GROUP = 50_000
 
 _STEPS = 256
 _SKETCH_ACCURACY = 16 * _STEPS
