@@ -8,6 +8,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.sources.filesystem import Location
+from tallyfold.sources.staging import stage
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STORED_NAME = "substring_index(path, '/', -1) AS stored_name"
@@ -70,9 +71,8 @@ def restore_archive(files: DataFrame, folder: str) -> DataFrame:
                 with filesystem.open_output_stream(draft) as stream:
                     stream.write(content.as_py() or b"")
                 filesystem.move(draft, f"{root}/{name}")
-            yield batch.select(["stored_name"])
+            yield batch.drop_columns(["content"])
 
     named = files.selectExpr("concat(file_id, '.xlsx') AS stored_name", "file_id", "file_name", "content")
-    written = named.select("stored_name", "content").mapInArrow(write_files, "stored_name string")
-    written.write.format("noop").mode("append").save()
-    return named.drop("content")
+    # On storage the register shows its real size, so that a join with it does not move the files' contents.
+    return stage(named.mapInArrow(write_files, named.drop("content").schema), "register")

@@ -87,7 +87,7 @@ class StoredTable:
         return self._current(self.live_loads()).drop("load_no")
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows that have one of these keys, at a cost that does not grow with all of history.
+        """The current rows that have one of these keys.
 
         In a table of many loads, a scan of the first key column alone finds the loads worth reading.
         """

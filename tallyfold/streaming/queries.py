@@ -6,7 +6,7 @@ from tallyfold.operators.joins import join_by_key
 from tallyfold.plans.inputs import Inputs
 from tallyfold.plans.load.folder import OutputFolder
 from tallyfold.plans.maintenance.summaries import WORKBOOK_FIGURES, workbook_figures
-from tallyfold.schema import KEY
+from tallyfold.schema import ALLOCATION_KEY, CODES, KEY
 from tallyfold.sources.staging import scratch_folder, stage
 from tallyfold.sources.stored import StoredTable
 from tallyfold.sources.workbooks import scan_lookup
@@ -61,11 +61,9 @@ def stream_unmatched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase rows whose street sales did not come within a day."""
     inputs = Inputs(spark, data_dir)
     alerts = StoredTable.temporary(spark, "alerts")
-    replay(
-        inputs.sheet_rows,
-        "extracted_at",
-        lambda rows: allocation.keep_unmatched_purchases(rows, inputs.recode_rules, alerts),
-    )
+    needed = dict.fromkeys(("row_id", "sheet", "extracted_at", *ALLOCATION_KEY, *CODES, "venta_neta_cop"))
+    history = inputs.sheet_rows.select(*needed)
+    replay(history, "extracted_at", lambda rows: allocation.keep_unmatched_purchases(rows, inputs.recode_rules, alerts))
     return alerts.read().select("row_id", "workbook_id", "extracted_at", "cod_cliente", "venta_neta_cop")
 
 

@@ -9,6 +9,7 @@ import pytest
 from tallyfold.operators.joins import join_by_key
 from tallyfold.operators.recode import rules_from_mapping
 from tallyfold.operators.shares import share_of_group
+from tallyfold.plans.inputs import Inputs
 from tallyfold.plans.load import queries as load
 from tallyfold.plans.load.allocate import allocate_purchases
 from tallyfold.plans.load.normalize import normalize_sheets
@@ -83,6 +84,10 @@ def test_a_wide_key_is_not_hashed_whole_because_planning_would_stall(spark):
     assert max(arguments.count("#") for arguments in re.findall(r"xxhash64\(([^)]*)\)", plan)) <= 3
 
 
+def test_the_register_goes_to_the_files_and_not_the_files_to_the_register(spark, data_dir):
+    assert re.search(r"BroadcastHashJoin .* Inner, BuildRight", executed_plan(Inputs(spark, data_dir).restored_files()))
+
+
 def test_the_top_customers_are_cut_before_the_shuffle(spark, data_dir):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(reporting.top_budget_shortfalls(spark, data_dir)))
 
