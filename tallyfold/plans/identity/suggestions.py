@@ -19,9 +19,11 @@ from tallyfold.plans.load.normalize import on_sheets, standardize
 from tallyfold.schema import AGENT_SHEETS, ALLOCATION_KEY, PURCHASE_SHEET
 from tallyfold.sources.staging import stage
 
-MIN_EXAMPLES = 5
+# The rule of thumb weighs as much as this many examples of the scarcer kind, confirmed or not.
+PRIOR_EXAMPLES = 5
 
 _PLACE = tuple(name for name in ALLOCATION_KEY if name != "cod_cliente")
+_TRACE = ("kind", "trace")
 _FEATURES = (
     "ln((handed_over + 0.5) / (unsold_places + 1))",
     "ln((handed_over + 0.5) / (most_handed_over + 1))",
@@ -31,8 +33,8 @@ _FEATURES = (
     "double(same_tax_id)",
     "double(same_name)",
 )
-# With too few rules to learn from, the share of the old code's purchases that the new one resold.
-_UNTRAINED_SCORE = "(handed_over + int(same_tax_id) + int(same_name)) / (places + 2)"
+# The rule of thumb: the share of the old code's purchases that the new one resold.
+_PRIOR_SCORE = "(handed_over + int(same_tax_id) + int(same_name)) / (places + 2)"
 
 
 def _traces(rows: DataFrame) -> DataFrame:
@@ -49,22 +51,39 @@ def _traces(rows: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(traces: DataFrame) -> DataFrame:
-    """Pairs of an old and a new code, with the evidence for each.
+def _nominations(sides: DataFrame) -> DataFrame:
+    """The pairs worth a look: under each trace of an old code, the new code that resells the most.
+
+    They number at most the traces, however many codes share one.
+    """
+    leaders = sides.where("NOT is_old").groupBy(*_TRACE).agg(F.expr("max_by(code, (resold, code)) AS new_value"))
+    pairs = join_by_key(sides.where("is_old"), leaders, _TRACE).selectExpr("code AS old_value", "new_value")
+    return pairs.where("old_value <> new_value").distinct()
+
+
+def _common_traces(pairs: DataFrame, sides: DataFrame) -> DataFrame:
+    """Every trace that the two codes of a pair share, whoever leads under it.
 
-    Every trace nominates one successor, the code that resells most under it. The pairs therefore number
-    at most the traces, however many codes share one.
+    The traces of the code that has fewer are looked up under the other, so a huge agent is not gone through
+    once for each of its many small partners.
     """
+    sizes = sides.groupBy("code", "is_old").count()
+    for side, condition in (("old", "is_old"), ("new", "NOT is_old")):
+        own = sizes.where(condition).selectExpr(f"code AS {side}_value", f"count AS {side}_traces")
+        pairs = join_by_key(pairs, own, [f"{side}_value"])
+    code = F.expr("if(is_old, old_value, new_value)")
+    smaller = pairs.withColumn("is_old", F.expr("old_traces <= new_traces")).withColumn("code", code)
+    sought = join_by_key(smaller, sides, ("code", "is_old")).withColumn("is_old", ~F.col("is_old"))
+    return join_by_key(sought.withColumn("code", code), sides, ("code", "is_old", *_TRACE), "left_semi")
+
+
+def _candidates(traces: DataFrame) -> DataFrame:
+    """Pairs of an old and a new code, with all the evidence for each."""
     is_place = "kind = 'place'"
-    successors = (
-        traces.where(f"resold > 0 AND (bought = 0 OR NOT {is_place})")
-        .groupBy("kind", "trace")
-        .agg(F.expr("max_by(code, (resold, code)) AS new_value"))
-    )
-    buyers = traces.where("bought > 0").withColumnRenamed("code", "old_value")
+    as_old, as_new = f"bought > 0 AND (resold = 0 OR NOT {is_place})", f"resold > 0 AND (bought = 0 OR NOT {is_place})"
+    sides = traces.selectExpr("*", "explode(array(true, false)) AS is_old").where(f"if(is_old, {as_old}, {as_new})")
     evidence = (
-        join_by_key(buyers.where(f"resold = 0 OR NOT {is_place}"), successors, ("kind", "trace"))
-        .where("old_value <> new_value")
+        _common_traces(_nominations(sides), sides)
         .groupBy("old_value", "new_value")
         .agg(
             F.expr(f"count_if({is_place}) AS handed_over"),
@@ -72,6 +91,7 @@ def _candidates(traces: DataFrame) -> DataFrame:
             F.expr("bool_or(kind = 'name') AS same_name"),
         )
     )
+    evidence = stage(evidence, "evidence")
     activity = (
         traces.where(is_place)
         .groupBy(F.expr("code AS old_value"))
@@ -95,32 +115,33 @@ def _labelled(candidates: DataFrame, rules: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.expr("double(old_end <=> coalesce(new_end, new_value))"))
 
 
-def _learned_scores(pairs: DataFrame) -> DataFrame:
-    """Add the ``score`` that a pair is a replacement.
+def _scores(pairs: DataFrame) -> DataFrame:
+    """Add the ``score`` that a pair is a replacement: the rule of thumb, giving way to a model as examples grow.
 
     A pair without a rule may well be one, so the model only learns the chance of having a rule. Dividing
     by that chance among the confirmed pairs corrects for it (Elkan and Noto, "Learning Classifiers from
     Only Positive and Unlabeled Data", 2008).
     """
+    scarcer = min(pairs.selectExpr("count_if(label = 1)", "count_if(label = 0)").first())
+    weight = scarcer / (scarcer + PRIOR_EXAMPLES)
+    pairs = pairs.withColumns({"model_weight": F.lit(weight), "score": (1 - weight) * F.expr(_PRIOR_SCORE)})
+    if not weight:
+        return pairs
     examples = pairs.withColumn("features", array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")))
     model = LogisticRegression(regParam=1e-3, maxIter=25, tol=1e-4).fit(examples)
     rated = model.transform(examples).withColumn("chance_of_rule", vector_to_array("probability")[1])
     typical = rated.where("label = 1").agg(F.avg("chance_of_rule")).scalar()
-    return rated.withColumn("score", F.least(F.col("chance_of_rule") / typical, F.lit(1.0)))
+    return rated.withColumn("score", F.col("score") + weight * F.least(F.col("chance_of_rule") / typical, F.lit(1.0)))
 
 
 def suggest_recode_rules(rows: DataFrame, rules: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The likeliest successor of each code that has no rule yet, with a ``score`` from 0 to 1 and the evidence.
 
     The first three columns have the form of the rules table, so that accepted rows can be appended to it.
+    ``model_weight`` says how much of the score was learned from the existing rules.
     """
     traces = stage(_traces(rows), "traces").where(f"trace IS NOT NULL AND {not_blank(['code'])}")
-    pairs = stage(_labelled(_candidates(traces), rules), "candidates")
-    confirmed, total = pairs.agg(F.expr("count_if(label = 1)"), F.count("*")).first()
-    if min(confirmed, total - confirmed) >= MIN_EXAMPLES:
-        scored = _learned_scores(pairs)
-    else:
-        scored = pairs.withColumn("score", F.expr(_UNTRAINED_SCORE))
+    scored = _scores(stage(_labelled(_candidates(traces), rules), "candidates"))
     best_first = "score DESC, handed_over DESC, new_value"
     return (
         scored.where(f"has_rule IS NULL AND score >= {min_score}")
@@ -135,5 +156,6 @@ def suggest_recode_rules(rows: DataFrame, rules: DataFrame, min_score: float = 0
             "handed_over AS keys_resold_by_new",
             "same_tax_id",
             "same_name",
+            "model_weight",
         )
     )

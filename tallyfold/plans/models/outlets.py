@@ -3,13 +3,15 @@
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfold.functions.months import month_number
 from tallyfold.operators.hints import spread
 from tallyfold.operators.joins import join_by_key
+from tallyfold.operators.running import running_totals
 from tallyfold.operators.totals import sum_by, sum_by_cleaned
 from tallyfold.plans.load.normalize import normalize_totals, on_sheets
 from tallyfold.plans.reporting.agents import monthly_outlet_sales
@@ -25,10 +27,6 @@ _TRAITS_ASSUMED = 100
 # An agent's own street rows are pooled with this many rows of the mix of all agents.
 _POOLED_ROWS = 2
 
-# In a profile the largest outlet types have an axis each; any beyond this many share one.
-_MAX_PROFILE_AXES = 1_000
-_AGENTS_PER_PARTITION = 50_000
-
 
 def _customer_traits(rows: DataFrame) -> DataFrame:
     """Each direct customer's ``known_type`` and ``traits``: its sheet, format, group, categories and order sizes."""
@@ -115,46 +113,50 @@ def predict_outlet_mix(rows: DataFrame, rules: DataFrame, last_known_month: int
 
 
 def _agent_profiles(rows: DataFrame, min_rows: int) -> DataFrame:
-    """Each agent's ``n_rows`` and its ``profile``, an array of its shares by outlet type."""
+    """Each agent's ``n_rows`` and its ``profile``: the fields of a sparse vector with one axis per outlet type."""
     sold = on_sheets(rows, [STREET_SHEET]).where("venta_neta_cop > 0")
     sales = sum_by_cleaned(sold, ("cod_cliente", "tipologia"), pesos="sum(venta_neta_cop)", n_rows="count(*)")
     sales = stage(sales, "outlet-sales")
-    largest = sum_by(sales, ["tipologia"], ["n_rows"]).orderBy(F.desc("n_rows"), "tipologia").limit(_MAX_PROFILE_AXES)
+    axes = running_totals(sales.select("tipologia").distinct(), [], ["tipologia"], axis=F.lit(1))
+    shares = "transform(mix.pesos, pesos -> pesos / total)"
     return (
-        spread(sales, "cod_cliente")
-        .groupBy("cod_cliente")
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("array_sort(collect_list((tipologia, pesos))) AS mix"))
+        join_by_key(sales, axes, ["tipologia"])
+        .groupBy("cod_cliente", "axis_total")
+        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("array_sort(collect_list((int(axis - 1) AS axis, pesos))) AS mix"))
         .where(f"n_rows >= {min_rows}")
-        .withColumn("axes", largest.agg(F.expr("array_sort(collect_list(tipologia))")).scalar())
-        .selectExpr("*", "map_from_entries(mix) AS by_type")
-        .selectExpr("*", "aggregate(mix, 0D, (total, type) -> total + type.pesos) AS total")
-        .selectExpr("cod_cliente", "n_rows", "transform(axes, axis -> coalesce(by_type[axis], 0) / total) AS shares")
+        .selectExpr("*", "aggregate(mix.pesos, 0D, (total, pesos) -> total + pesos) AS total")
         .selectExpr(
             "cod_cliente",
             "n_rows",
-            "array_append(shares, round(1 - aggregate(shares, 0D, (total, share) -> total + share), 12)) AS profile",
+            f"struct(0 AS type, axis_total AS size, mix.axis AS indices, {shares} AS values) AS profile",
         )
     )
 
 
-def cluster_agents(rows: DataFrame, segments: int = 5, min_rows: int = 20, restarts: int = 6) -> DataFrame:
+def cluster_agents(
+    rows: DataFrame, segments: int = 5, min_rows: int = 20, restarts: int = 6, partitions: int = 8
+) -> DataFrame:
     """A ``segment`` for every agent with enough street rows, by k-means on its outlet mix.
 
-    k-means can settle in a poor optimum, so the best of several seeded runs is kept.
+    There are no more segments than distinct profiles. k-means can settle in a poor optimum, so the best of
+    several seeded runs is kept. Seeding samples by position, so runs agree if they use the same ``partitions``.
     """
-    profiles, n_agents = stage_and_measure(_agent_profiles(rows, min_rows), "profiles", F.count("*"))
-    if n_agents < 2:
+    profiles, distinct = stage_and_measure(_agent_profiles(rows, min_rows), "profiles", F.count_distinct("profile"))
+    segments = min(segments, distinct)
+    if segments < 2:
         return profiles.selectExpr("cod_cliente", "n_rows", "0 AS segment")
-    # Seeding samples by position, so the layout must follow from the data alone for runs to agree.
+    # SQL has no constructor for sparse vectors, but it can parse one.
+    parsed = F.from_json(F.to_json(F.struct("profile")), StructType().add("profile", VectorUDT()))
     points = (
-        profiles.repartition(1 + n_agents // _AGENTS_PER_PARTITION, "cod_cliente")
+        profiles.repartition(partitions, "cod_cliente")
         .sortWithinPartitions("cod_cliente")
-        .withColumn("features", array_to_vector("profile"))
+        .select("cod_cliente", "n_rows", parsed["profile"].alias("features"))
         .checkpoint()
     )
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, initSteps=3, maxIter=100, tol=1e-5).fit(points)
+        # Each seeding step finds a further profile or more, so this many find one for every segment.
+        return KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=1e-5).fit(points)
 
     with ThreadPoolExecutor(restarts) as pool:
         best = min(pool.map(fit, range(restarts)), key=lambda model: round(model.summary.trainingCost, 9))

@@ -2,66 +2,83 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations
+from itertools import chain, product
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import safe_ratio, sums
+from tallyfold.operators.hints import spread
 from tallyfold.operators.totals import sum_by
 from tallyfold.plans.load.normalize import of_sale_type
-from tallyfold.schema import DIRECT, PURCHASE, UNASSIGNED
+from tallyfold.schema import DIRECT, PRODUCT_LEVELS, PURCHASE, UNASSIGNED
 from tallyfold.sources.staging import stage
 
-AXES = ("oficina_ventas", "canal", "sector", "categoria", "mes")
-MAX_AXES_PER_SLICE = 3
+# Each axis lists its levels from the broadest down.
+AXES = (("oficina_ventas",), ("canal",), PRODUCT_LEVELS, ("mes",))
 
 _MEASURES = ("venta_neta_cop", "ppto_neto_cop")
+_AMOUNTS = (*_MEASURES, "gap_cop", "excess_cop")
 
 
-def _best_slice(cells: DataFrame, axes: Sequence[str], expected_rate: Column, max_axes: int) -> Row | None:
+def _slice_shapes(axes: Sequence[Sequence[str]]) -> list[list[str]]:
+    """The columns that a slice may fix: on each axis none, a path from the top, or one level wherever it occurs."""
+    options = [
+        sorted({(), *(tuple(levels[:depth]) for depth in range(len(levels) + 1)), *((level,) for level in levels)})
+        for levels in axes
+    ]
+    return [list(chain(*choice)) for choice in product(*options)]
+
+
+def _best_slice(cells: DataFrame, columns: Sequence[str], shapes: Sequence[list[str]]) -> Row:
     """The slice whose own attainment, if allowed for, removes the most budget-weighted squared error."""
-    subsets = [list(subset) for size in range(max_axes + 1) for subset in combinations(axes, size)]
-    totals = sums((*_MEASURES, "gap_cop", "excess_cop", "pull", "weight"))
     return (
-        cells.withColumn("excess_cop", F.col("gap_cop") - expected_rate * F.col("weight"))
-        # A cell pulls with at most its own weight, or one slipped digit would outrank every real trend.
-        .selectExpr("*", "greatest(-weight, least(excess_cop, weight)) AS pull")
-        .groupingSets(subsets, *axes)
-        .agg(F.expr("bit_count(grouping_id()) AS axes_left_out"), *totals)
+        cells.groupingSets(shapes, *columns)
+        .agg(F.expr("bit_count(grouping_id()) AS columns_left_out"), *sums(("pull", "weight")))
         .where("weight > 0")
         # Single precision makes slices with the same cells tie, so that the simplest description wins.
-        .orderBy(F.expr("float(pull * pull / weight)").desc(), F.desc("axes_left_out"), *axes)
+        .orderBy(F.expr("float(pull * pull / weight)").desc(), F.desc("columns_left_out"), *map(F.desc, columns))
+        .select(*columns)
         .first()
     )
 
 
-def explain_budget_variance(facts: DataFrame, slices: int = 5, axes: Sequence[str] = AXES) -> DataFrame:
-    """The company's gap to budget as a short list of findings.
+def _against(cells: DataFrame, expected_rate: Column) -> DataFrame:
+    excess = cells.withColumn("excess_cop", F.col("gap_cop") - expected_rate * F.col("weight"))
+    # A cell pulls with at most its own weight, or one slipped digit would outrank every real trend.
+    return excess.selectExpr("*", "greatest(-weight, least(excess_cop, weight)) AS pull")
+
+
+def explain_budget_variance(facts: DataFrame, slices: int = 5, axes: Sequence[Sequence[str]] = AXES) -> DataFrame:
+    """The company's gap to budget as a short list of findings, chosen among the slices of any or all ``axes``.
 
     Step 0 is the whole company. Each further step is the slice that departs most from what the steps
     before it lead one to expect, so a weak category is named once rather than again in every office.
-    An axis that a slice does not restrict is null. ``gap_cop`` is the slice's own gap, and ``excess_cop``
+    A column that a slice does not restrict is null. ``gap_cop`` is the slice's own gap, and ``excess_cop``
     the part of it that earlier steps do not account for.
     """
-    company = of_sale_type(facts, DIRECT, PURCHASE).fillna(UNASSIGNED, subset=list(axes))
-    cells = sum_by(company, axes, _MEASURES).selectExpr(
+    columns, shapes = list(chain(*axes)), _slice_shapes(axes)
+    company = of_sale_type(facts, DIRECT, PURCHASE).fillna(UNASSIGNED, subset=columns)
+    cells = sum_by(company, columns, _MEASURES).selectExpr(
         "*",
         "venta_neta_cop - ppto_neto_cop AS gap_cop",
         "if(ppto_neto_cop > 0, ppto_neto_cop, abs(venta_neta_cop)) AS weight",
     )
-    cells = stage(cells, "variance")
+    cells = stage(spread(cells, *columns), "variance")
 
     findings, expected_rate = [], F.lit(0.0)
-    amounts = (*_MEASURES, "gap_cop", "excess_cop")
     for step in range(slices + 1):
-        found = _best_slice(cells, axes, expected_rate, MAX_AXES_PER_SLICE if step else 0)
-        if found is None or (step and abs(found.pull) <= 1e-9 * found.weight):
+        unexplained = _against(cells, expected_rate)
+        values = _best_slice(unexplained, columns, shapes) if step else [None] * len(columns)
+        fixed = (F.col(name) == value for name, value in zip(columns, values) if value is not None)
+        inside = reduce(and_, fixed, F.lit(True))
+        found = unexplained.where(inside).agg(*sums((*_AMOUNTS, "pull", "weight"))).first()
+        if not found.weight or (step and abs(found.pull) <= 1e-9 * found.weight):
             break
-        findings.append((step, *(found[name] for name in (*axes, *amounts))))
-        inside = reduce(and_, (F.col(axis) == found[axis] for axis in axes if found[axis] is not None), F.lit(True))
+        findings.append((step, *values, *(found[name] for name in _AMOUNTS)))
         expected_rate += F.when(inside, found.pull / found.weight).otherwise(0.0)
 
-    schema = ", ".join(["step int", *(f"{axis} string" for axis in axes), *(f"{name} double" for name in amounts)])
-    return facts.sparkSession.createDataFrame(findings, schema).withColumn("attainment", safe_ratio(*_MEASURES))
+    fields = ["step int", *(f"{name} string" for name in columns), *(f"{name} double" for name in _AMOUNTS)]
+    report = facts.sparkSession.createDataFrame(findings, ", ".join(fields))
+    return report.withColumn("attainment", safe_ratio(*_MEASURES))

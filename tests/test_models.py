@@ -1,22 +1,26 @@
 """The estimates and models, against exact figures and simple baselines on data they were not given."""
 
 from collections import Counter
+from itertools import chain, product
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfold.operators.recode import rules_from_mapping
 from tallyfold.plans.estimates import queries as estimates
 from tallyfold.plans.estimates import sketches
+from tallyfold.plans.identity import queries as identity
 from tallyfold.plans.identity.suggestions import suggest_recode_rules
 from tallyfold.plans.inputs import Inputs
 from tallyfold.plans.models import outlets, sales
 from tallyfold.plans.models import queries as models
-from tallyfold.plans.reporting.variance import explain_budget_variance
+from tallyfold.plans.reporting import queries as reporting
+from tallyfold.plans.reporting.variance import AXES, explain_budget_variance
 from tallyfold.schema import BLANK_TEXTS, MONTHS
 from tests.builders import cleaned, purchase, sheet_rows, street
-from tests.comparing import assert_same_table, rows_of, run_statement
+from tests.comparing import assert_same_rows, assert_same_table, rows_of, run_statement
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +126,8 @@ def test_outlet_mix_beats_the_pooled_mix_without_seeing_the_quarter(
     predicted = found.toPandas().pivot(index="cod_cliente", columns="tipologia", values="share")
     pooled = mixes(street_sales[street_sales.month_no <= 9].assign(cod_cliente="all")).loc["all"]
     assert list(predicted.columns) == list(pooled.index)
+    bought = run_statement("normalize_sheets", data_dir).to_pandas().query("tipo_venta == 'Compra'")
+    assert set(predicted.index) == set(bought[bought.mes.isin(MONTHS[9:])].cod_cliente)
     assert (predicted >= 0).all().all() and np.allclose(predicted.sum(axis=1), 1)
 
     true = mixes(street_sales[street_sales.month_no > 9])
@@ -143,6 +149,14 @@ def test_the_forecast_beats_the_budget_without_seeing_the_quarter(spark, data_di
     assert_same_table(sales.forecast_sales(tampered).drop("actual_cop"), found.drop("actual_cop"))
 
 
+def test_the_forecast_reports_the_true_sales_and_budget_of_every_cell(spark, data_dir, rows):
+    cell = ["oficina_ventas", "categoria", "month_no"]
+    quarter = rows[(rows.tipo_venta != "Calle") & (rows.month_no > 9)].astype({"month_no": int})
+    expected = quarter.groupby(cell)[["venta_neta_cop", "ppto_neto_cop"]].sum().reset_index()
+    figures = models.forecast_last_quarter(spark, data_dir).select(*cell, "actual_cop", "budget_cop")
+    assert_same_rows(rows_of(figures), expected.itertuples(index=False, name=None))
+
+
 def test_kilos_beat_the_category_price(spark, data_dir, street_sales):
     found = models.impute_missing_kilos(spark, data_dir).toPandas().set_index("row_id")
     assert sorted(found.index) == sorted(street_sales.row_id)
@@ -183,6 +197,23 @@ def test_segments_are_repeatable_and_as_tight_as_plain_k_means(spark, data_dir,
     assert distances(segments).min(axis=1).sum() <= 1.1 * min(map(converged_cost, range(10)))
 
 
+def test_small_outlet_types_keep_their_own_axes_among_very_many(spark):
+    crowd = [street(f"c{number}", f"Type {number}") for number in range(1100) for _ in range(13)]
+    agents = [street(str(code), f"Rare {code % 5}", cop=1e6) for code in range(60)]
+    filler = [street(str(code), cop=1) for code in range(60) for _ in range(19)]
+    found = outlets.cluster_agents(sheet_rows(spark, crowd + agents + filler)).collect()
+    assert len({row.segment for row in found}) == len({(int(row.cod_cliente) % 5, row.segment) for row in found}) == 5
+
+
+@pytest.mark.parametrize("outlets_of_agents", ["", "AA", "AB", "ABC", "ABCD", "ABABABC"])
+def test_few_distinct_profiles_get_a_segment_each(spark, outlets_of_agents):
+    rows = [street(f"{outlet}{code}", outlet) for code, outlet in enumerate(outlets_of_agents)] * 20
+    found = outlets.cluster_agents(sheet_rows(spark, [*rows, purchase()]), restarts=2).collect()
+    assert len(found) == len(outlets_of_agents)
+    segments = {(row.cod_cliente[0], row.segment) for row in found}
+    assert sorted(segment for _, segment in segments) == list(range(len(set(outlets_of_agents))))
+
+
 def test_withheld_rules_are_suggested_again(inputs, rows):
     rules = inputs.recode_rules.toPandas()
     agents = set(rows[rows.tipo_venta != "Compañia"].cod_cliente)
@@ -203,23 +234,68 @@ def test_without_rules_to_learn_from_a_clear_handover_is_still_suggested(spark,
     assert rows_of(suggested.select("column_name", "old_value", "new_value")) == [("cod_cliente", "1", "2")]
 
 
+def test_a_larger_namesake_takes_no_evidence_from_the_true_successor(spark):
+    def handover(old: str, new: str) -> list[dict]:
+        agents = ((purchase, old), (street, new))
+        return [make(code, mes=month, marca=old, nif=old, nom_cliente=old) for month in MONTHS for make, code in agents]
+
+    def namesake(old: str) -> list[dict]:
+        return [street(f"large{old}", marca=old, nif=old, nom_cliente=old)] * 50
+
+    rows = sheet_rows(spark, [row for old in "1234" for row in handover(old, f"new{old}") + namesake(old)])
+    for known, weight in (("", 0), ("2", 1 / 6), ("234", 3 / 8)):
+        rules = rules_from_mapping(spark, {"cod_cliente": {old: f"new{old}" for old in known}})
+        found = suggest_recode_rules(rows, rules).where("old_value = '1'").first()
+        assert (found.new_value, found.keys_resold_by_new) == ("new1", 12) and found.same_tax_id and found.same_name
+        assert found.model_weight == pytest.approx(weight)
+
+
+def test_the_suggestions_for_the_tables_name_agents_without_a_rule(spark, data_dir, inputs, rows):
+    found = identity.suggest_recode_rules(spark, data_dir).toPandas()
+    assert found.old_value.is_unique and found.score.between(0.5, 1).all()
+    assert set(found.old_value) <= set(rows[rows.tipo_venta == "Compra"].cod_cliente)
+    assert set(found.new_value) <= set(rows[rows.tipo_venta == "Calle"].cod_cliente)
+    assert not set(found.old_value) & set(inputs.recode_rules.toPandas().old_value)
+
+
+def explain(spark, sold, slices: int) -> list[dict]:
+    """What each step fixes, for cells with a budget of 100 that sell ``sold(cell)``."""
+    columns = list(chain(*AXES))
+    values = ("ABCD", ["Tienda", "Hotel", None], "S", "opqrstuv", "X", "lm", ["uno", "dos", "tres"], MONTHS[:6])
+    cells = pd.DataFrame(product(*values), columns=columns).assign(tipo_venta="Compañia", ppto_neto_cop=100.0)
+    facts = spark.createDataFrame(cells.assign(venta_neta_cop=[float(sold(cell)) for cell in cells.itertuples()]))
+    findings = explain_budget_variance(facts, slices).orderBy("step").collect()
+    return [{name: found[name] for name in columns if found[name] is not None} for found in findings]
+
+
 def test_planted_shortfalls_are_found_in_order_despite_a_slipped_digit(spark):
-    def sold(office, category, month):
-        if (office, category, month) == ("A", "r", "ENE"):
-            return 10_000.0
-        return 100.0 - 40 * (category == "q") - 30 * (office == "C" and month == "MAR")
-
-    cells = [
-        ("Compañia", office, None, "S", category, month, sold(office, category, month), 100.0)
-        for office in "ABCDEF"
-        for category in "abcdefghijklmnopqrstuvwx"
-        for month in MONTHS
-    ]
-    texts = ("tipo_venta", "oficina_ventas", "canal", "sector", "categoria", "mes")
-    schema = ", ".join([*(f"{name} string" for name in texts), "venta_neta_cop double, ppto_neto_cop double"])
-    findings = explain_budget_variance(spark.createDataFrame(cells, schema), slices=2)
-    assert rows_of(findings.select("step", *texts[1:])) == [
-        (0, None, None, None, None, None),
-        (1, None, None, None, "q", None),
-        (2, "C", None, None, None, "MAR"),
-    ]
+    def sold(cell):
+        usual = 100 - 40 * (cell.categoria == "q") - 30 * (cell.oficina_ventas == "C" and cell.mes == "MAR")
+        return usual if cell.Index else 100_000
+
+    assert explain(spark, sold, 2) == [{}, {"categoria": "q"}, {"oficina_ventas": "C", "mes": "MAR"}]
+
+
+@pytest.mark.parametrize(
+    "planted",
+    [
+        {"marca": "dos"},
+        {"sector": "S", "categoria": "p", "sub_categoria": "X", "linea": "m", "marca": "uno"},
+        {"oficina_ventas": "B", "canal": "Hotel", "categoria": "r", "mes": "ABR"},
+    ],
+)
+def test_a_shortfall_is_found_at_any_product_level_and_on_all_four_axes(spark, planted):
+    def sold(cell):
+        return 50 if all(getattr(cell, name) == value for name, value in planted.items()) else 100
+
+    assert explain(spark, sold, 1) == [{}, planted]
+
+
+def test_each_finding_for_the_tables_has_the_totals_of_its_slice(spark, data_dir):
+    company = run_statement("consolidate", data_dir).to_pandas().query("tipo_venta != 'Calle'").fillna("(unassigned)")
+    findings = reporting.explain_budget_variance(spark, data_dir).collect()
+    assert [found.step for found in findings] == list(range(6))
+    for found in findings:
+        fixed = {name: found[name] for name in chain(*AXES) if found[name] is not None}
+        inside = company[(company[list(fixed)] == pd.Series(fixed, dtype=object)).all(axis=1)]
+        assert found.gap_cop == pytest.approx(inside.venta_neta_cop.sum() - inside.ppto_neto_cop.sum())
