@@ -17,6 +17,7 @@ from tallyfold.schema import ALLOCATION_KEY, ITEM, KEY, PRODUCT_LEVELS, PURCHASE
 _PESOS = "venta_neta_cop"
 _OUTLET_OR_UNASSIGNED = f"coalesce(tipologia, '{UNASSIGNED}') AS tipologia"
 _ALLOCATED_PESOS = f"coalesce({_PESOS} * weight_{_PESOS} / total_{_PESOS}, {_PESOS}) + 0 AS allocated_cop"
+_PEERS = ("fallback_level", *(f"peer_{name}" if name in PRODUCT_LEVELS else name for name in ALLOCATION_KEY))
 
 
 def _purchases(normalized: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -104,12 +105,13 @@ def allocate_with_earlier_weights(normalized: DataFrame) -> DataFrame:
 
 
 def _at_every_level(rows: DataFrame) -> DataFrame:
-    """Each row once per ``fallback_level``, with the columns that still have to match there joined as ``peers``."""
-    always = [name for name in ALLOCATION_KEY if name not in PRODUCT_LEVELS]
-    # Cleaned text holds no '|', so the joined columns are unambiguous, also between levels.
-    paths = (", ".join([*always, *PRODUCT_LEVELS[:kept]]) for kept in range(len(PRODUCT_LEVELS), -1, -1))
-    peers = ", ".join(f"concat_ws('|', {path})" for path in paths)
-    return rows.selectExpr("*", f"posexplode(array({peers})) AS (fallback_level, peers)")
+    return rows.selectExpr("*", f"explode(sequence(0, {len(PRODUCT_LEVELS)})) AS fallback_level")
+
+
+def _with_peers(rows: DataFrame) -> DataFrame:
+    """Add each product level as ``peer_<level>``, blank where the row's ``fallback_level`` ignores it."""
+    levels = enumerate(reversed(PRODUCT_LEVELS))
+    return rows.selectExpr("*", *(f"if(fallback_level > {place}, '', {name}) AS peer_{name}" for place, name in levels))
 
 
 def allocate_with_fallback(normalized: DataFrame) -> DataFrame:
@@ -119,18 +121,18 @@ def allocate_with_fallback(normalized: DataFrame) -> DataFrame:
     positive street total of the same workbook, office, agent and month.
     """
     by_type = sum_by(of_sale_type(normalized, STREET), (*ALLOCATION_KEY, "tipologia"), [_PESOS])
-    street = _at_every_level(shared(by_type))
-    totals = street.groupBy("peers").agg(F.sum(_PESOS).alias(f"total_{_PESOS}")).where(f"total_{_PESOS} > 0")
-    weights = street.groupBy("peers", "tipologia").agg(F.sum(_PESOS).alias(f"weight_{_PESOS}"))
+    street = _with_peers(_at_every_level(shared(by_type)))
+    totals = street.groupBy(*_PEERS).agg(F.sum(_PESOS).alias(f"total_{_PESOS}")).where(f"total_{_PESOS} > 0")
+    weights = street.groupBy(*_PEERS, "tipologia").agg(F.sum(_PESOS).alias(f"weight_{_PESOS}"))
 
-    nearest = f"min(struct(fallback_level, peers, total_{_PESOS})) FILTER (WHERE total_{_PESOS} > 0) AS nearest"
+    options = _with_peers(_at_every_level(_purchases(normalized, ALLOCATION_KEY, [_PESOS])))
+    nearest = f"min(struct(fallback_level, total_{_PESOS})) FILTER (WHERE total_{_PESOS} > 0) AS nearest"
     chosen = (
-        _at_every_level(_purchases(normalized, ALLOCATION_KEY, [_PESOS]))
-        .join(growing(totals), "peers", "left")
+        join_by_key(options, growing(totals), _PEERS, "left")
         .groupBy(*ALLOCATION_KEY)
         .agg(F.max(_PESOS).alias(_PESOS), F.expr(nearest))
         .select(*ALLOCATION_KEY, _PESOS, "nearest.*")
     )
-    return join_by_key(chosen, growing(weights), ["peers"], "left").selectExpr(
+    return join_by_key(_with_peers(chosen), growing(weights), _PEERS, "left").selectExpr(
         *ALLOCATION_KEY, _OUTLET_OR_UNASSIGNED, "fallback_level", _ALLOCATED_PESOS
     )
