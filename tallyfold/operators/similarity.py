@@ -23,7 +23,7 @@ MAX_EDITS = 2
 # A bucket is compared directly if one of its sides has at most this many texts.
 CROWDED = 128
 
-# Spark's edit distance takes time quadratic in the length, so it only screens texts up to this long.
+# Spark's edit distance takes time quadratic in the length, so it only measures texts up to this long.
 _SHORT_TEXT = 200
 
 _PARTS = MAX_EDITS + 1
@@ -86,13 +86,15 @@ def _crowded_buckets(entries: DataFrame, crowded: int) -> DataFrame:
 
 
 def _candidates(entries: DataFrame) -> DataFrame:
+    """The close pairs of short texts with their ``distance``, and all pairs of long ones with null."""
+    distance = f"if(octet_length(first) > {_SHORT_TEXT}, NULL, levenshtein(first, second, {MAX_EDITS}))"
     shorter = entries.where("longer_by IS NULL").selectExpr("bucket", "text AS first")
     longer = entries.where("longer_by IS NOT NULL").selectExpr("bucket", "text AS second", "longer_by")
     return (
         shorter.join(growing(longer), "bucket")
         .where("longer_by > 0 OR first < second")
-        .where(f"octet_length(first) > {_SHORT_TEXT} OR levenshtein(first, second, {MAX_EDITS}) >= 0")
-        .select("first", "second")
+        .selectExpr("first", "second", f"{distance} AS distance")
+        .where("NOT distance <=> -1")
     )
 
 
@@ -111,8 +113,9 @@ def close_texts(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
         settled.append(entries.join(too_full, "bucket", "left_anti"))
         entries = stage(entries.join(too_full, "bucket", "left_semi"), "entries")
     distance = F.arrow_udf(_distances, IntegerType())("first", "second")
-    candidates = _candidates(union_batches([*settled, entries])).distinct()
-    return candidates.withColumn("distance", distance).where(f"distance <= {MAX_EDITS}")
+    candidates = stage(_candidates(union_batches([*settled, entries])).distinct(), "candidates")
+    long_pairs = candidates.where("distance IS NULL").withColumn("distance", distance)
+    return candidates.where("distance IS NOT NULL").union(long_pairs.where(f"distance <= {MAX_EDITS}"))
 
 
 ship_with_tasks(__name__)
