@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfold.plans.inputs import Inputs
-from tallyfold.plans.models import budget, outlets, sales
+from tallyfold.plans.models import budget, outlets, sales, scenarios
 
 
 def predict_outlet_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +40,8 @@ def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
 def balance_outlet_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each office's purchase budget spread over categories and outlet types."""
     return budget.balance_outlet_budget(Inputs(spark, data_dir).sheet_rows)
+
+
+def simulate_budget_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consolidated budget as it stands, under a price rise and under a cut in discounts."""
+    return scenarios.simulate_budget(Inputs(spark, data_dir).condensed_facts, scenarios.PLANNING_SCENARIOS)
