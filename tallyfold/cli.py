@@ -1,7 +1,6 @@
 """The command line: load a folder of workbooks, check it, keep watching it, or query what was loaded."""
 
 import argparse
-import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -14,39 +13,25 @@ from tallyfold.plans.load.folder import OutputFolder, load_and_reconcile, quaran
 from tallyfold.plans.maintenance.loads import refresh_channels
 from tallyfold.schema import STANDARD_HEADERS
 from tallyfold.session import build_session
-from tallyfold.sources.filesystem import Location
-from tallyfold.sources.folders import read_files, read_folder, watch_folder
+from tallyfold.sources.exports import current_export, export_workbooks
+from tallyfold.sources.folders import read_files, read_folder
+from tallyfold.sources.settings import SETTINGS_FILES, FaultySettings, read_headers, read_rules
 from tallyfold.sources.staging import stage
 from tallyfold.sources.stored import StoredTable
 from tallyfold.sources.workbooks import RejectedWorkbook, fail_on_rejection, scan_lookup, validate_workbooks
-from tallyfold.streaming.loading import load_arriving_workbooks
-
-_SETTINGS_FILES = (".json", ".yml", ".yaml")
-
-
-def _read_settings(spark: SparkSession, path: str) -> dict:
-    text = Location(spark, path).read_text()
-    if path.endswith(".json"):
-        return json.loads(text, parse_int=str)
-    try:
-        import yaml
-    except ImportError as error:
-        raise SystemExit(f"reading {path} needs PyYAML; install it, or give the file as JSON") from error
-    return yaml.safe_load(text)
+from tallyfold.streaming.loading import watch_and_load
 
 
 def _rules(spark: SparkSession, path: str | None) -> DataFrame | None:
     if path is None:
         return None
-    if path.endswith(_SETTINGS_FILES):
-        by_column = _read_settings(spark, path)
-        return rules_from_mapping(spark, {column.lower(): pairs for column, pairs in by_column.items()})
+    if path.endswith(SETTINGS_FILES):
+        return rules_from_mapping(spark, read_rules(spark, path))
     return spark.read.schema(RULES_SCHEMA).parquet(path)
 
 
 def _headers(spark: SparkSession, path: str | None) -> dict[str, str]:
-    further = _read_settings(spark, path) if path else {}
-    return {**STANDARD_HEADERS, **{header: column.lower() for header, column in further.items()}}
+    return {**STANDARD_HEADERS, **(read_headers(spark, path) if path else {})}
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,21 +53,21 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    writer = load_arriving_workbooks(
-        watch_folder(spark, args.input),
-        stage(scan_lookup(read_files(spark, args.lookup)), "lookup"),
-        _rules(spark, args.rules),
-        OutputFolder(spark, args.output),
-        _headers(spark, args.headers),
-    )
-    triggered = writer.trigger(processingTime=args.every) if args.every else writer.trigger(availableNow=True)
-    triggered.start().awaitTermination()
+    rules, headers = _rules(spark, args.rules), _headers(spark, args.headers)
+    lookup = stage(scan_lookup(read_files(spark, args.lookup)), "lookup")
+    watch_and_load(args.input, lookup, rules, OutputFolder(spark, args.output), headers, args.every)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_channels(OutputFolder(spark, args.output).facts, scan_lookup(read_files(spark, args.lookup)))
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    folder = f"{args.output}/workbooks"
+    files = export_workbooks(read_facts(OutputFolder(spark, args.output).facts), folder, "oficina_ventas", "tipo_venta")
+    print(f"{files.count()} workbooks in {current_export(spark, folder)}")
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     output = OutputFolder(spark, args.output)
     read_facts(output.facts, FACT_VIEW)
@@ -107,11 +92,13 @@ _COMMANDS = {
     "validate": (_validate, "say which files cannot be loaded", "--input --output --headers --strict"),
     "watch": (_watch, "load only the files not seen before", "--input --lookup --output --rules --headers --every"),
     "refresh-channels": (_refresh, "bring stored facts up to a new lookup", "--lookup --output"),
+    "export": (_export, "write the facts as workbooks, office by office", "--output"),
     "sql": (_sql, "query what has been loaded", "--output --show query"),
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in ``spark`` or else in a new session, and give its exit status."""
     parser = argparse.ArgumentParser(prog="tallyfold", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, purpose, options) in _COMMANDS.items():
@@ -123,8 +110,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        args.run(build_session(), args)
-    except RejectedWorkbook as rejection:
+        args.run(spark or build_session(), args)
+    except (RejectedWorkbook, FaultySettings) as rejection:
         print(f"rejected: {rejection}", file=sys.stderr)
         return 1
     return 0

@@ -20,9 +20,3 @@ def shared(aggregate: DataFrame) -> DataFrame:
 def spread(frame: DataFrame, *key: str) -> DataFrame:
     """Use all shuffle partitions for rows that are about to multiply; by their present size they would get few."""
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-
-
-def leaves_cores_idle(frame: DataFrame, megabytes_per_core: int) -> bool:
-    """Whether an input is so small that its scan has fewer tasks than there are cores, and is worth spreading."""
-    estimated_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimated_bytes) < frame.sparkSession.sparkContext.defaultParallelism * megabytes_per_core * 2**20

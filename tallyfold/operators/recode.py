@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.functions.names import quoted
-from tallyfold.operators.hints import leaves_cores_idle
 from tallyfold.operators.joins import splittable_match
 
 RULES_SCHEMA = "column_name string, old_value string, new_value string"
@@ -25,9 +24,6 @@ def recode_values(rows: DataFrame, rules: DataFrame, columns: Sequence[str], whe
     Contradicting rules fail the job. The rules may be as large as any other table. They are gathered into
     one row per value, which all columns share and which lets Spark skip the join of a column nothing reads.
     """
-    if leaves_cores_idle(rules, megabytes_per_core=1):
-        # A few rules are grouped where they are read, so the rows need not wait for a shuffle.
-        rules = rules.coalesce(1)
     targets = rules.groupBy(F.expr("old_value AS _old")).agg(
         F.expr("map_from_entries(collect_set((column_name, new_value))) AS _targets")
     )

@@ -7,7 +7,6 @@ Agent business appears twice, as purchases and as street sales, so a total shoul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.operators.hints import leaves_cores_idle
 from tallyfold.operators.joins import lookup_enrich
 from tallyfold.plans.load.allocate import allocate_by_type, allocate_purchases, stack_purchase_rows
 from tallyfold.plans.load.normalize import of_sale_type
@@ -25,6 +24,7 @@ from tallyfold.schema import (
     PURCHASE_SHEET,
     STREET,
 )
+from tallyfold.sources.staging import stage
 from tallyfold.sources.stored import StoredTable
 
 FACT_VIEW = "consolidado"
@@ -67,14 +67,18 @@ def purchase_facts(normalized: DataFrame, lookup: DataFrame) -> DataFrame:
     return _as_facts(allocate_purchases(normalized), lookup)
 
 
+def outlet_facts(normalized: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The facts of direct and street sales, which need no allocation."""
+    return _as_facts(of_sale_type(normalized, DIRECT, STREET), lookup)
+
+
 def build_facts(normalized: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The facts of all sheets. Workbooks do not affect each other, so any batching gives the same rows."""
-    outlets = of_sale_type(normalized, DIRECT, STREET).selectExpr(
-        "workbook_id", "sheet", "tipo_venta", *DIMENSIONS, *MEASURES
-    )
-    if leaves_cores_idle(outlets, megabytes_per_core=4):
-        outlets = outlets.hint("rebalance", "workbook_id")
-    return _as_facts(outlets.unionByName(allocate_purchases(normalized)), lookup)
+    """The facts of all sheets. Workbooks do not affect each other, so any batching gives the same rows.
+
+    Street rows serve as facts, as weights and in the weights' totals, so the rows are cleaned once and staged.
+    """
+    rows = stage(normalized.select("workbook_id", "sheet", "tipo_venta", *DIMENSIONS, *MEASURES), "normalized")
+    return _as_facts(of_sale_type(rows, DIRECT, STREET).unionByName(allocate_purchases(rows)), lookup)
 
 
 def _condensed_purchases(normalized: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def duplicate_workbooks(rows: DataFrame) -> DataFrame:
     return attach_group_totals(stage(contents, "contents"), FINGERPRINT, *copies).drop(*FINGERPRINT)
 
 
-def _successions(deliveries: DataFrame) -> DataFrame:
+def successions(deliveries: DataFrame) -> DataFrame:
     """Each ``workbook_id`` that follows another delivery of its file, the ``previous_id``."""
     numbered = running_totals(deliveries, ["file_name"], VERSION_ORDER, version=F.lit(1))
     previous = numbered.selectExpr("file_name", "version + 1 AS version", "workbook_id AS previous_id")
@@ -70,7 +70,7 @@ def delivery_changes(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
 
     An edited row is one removed and one added.
     """
-    roles = _successions(deliveries).selectExpr(
+    roles = successions(deliveries).selectExpr(
         "workbook_id AS current_id", "previous_id", "explode(array(previous_id, workbook_id)) AS workbook_id"
     )
     cells = rows.select("workbook_id", "sheet", "venta_neta_cop", *fingerprint((*DIMENSIONS, *MEASURES)))

@@ -34,8 +34,13 @@ class FactLoader:
         return build_facts(self._normalized(workbooks), self.lookup)
 
     def append(self, workbooks: DataFrame) -> None:
-        """Add the facts of the listed workbooks, whatever the table holds. A workbook loaded again counts again."""
-        self.table.append(self._facts(stage(workbooks.select(_WORKBOOK), "workbook-ids")))
+        """Add the facts of the listed workbooks, whatever the table holds. A workbook loaded again counts again.
+
+        The workbooks are recorded, with file name and arrival where the list has them, for later merges.
+        """
+        known = [name for name in DELIVERY if name in workbooks.columns]
+        listed = stage(workbooks.selectExpr(*known, "true AS appended"), "workbook-ids")
+        self.table.append_recorded(self._facts(listed), listed, _WORKBOOK)
 
     def pending_workbooks(self) -> DataFrame:
         """The workbooks among the rows that the table has no record of."""
@@ -75,10 +80,15 @@ class FactLoader:
         Each load records the deliveries it covers, so merging a version again, or an older one, does nothing.
         """
         offered = deliveries.select(*DELIVERY)
-        recorded = self.table.scopes(_WORKBOOK, offered.schema)
-        recorded = offered.limit(0) if recorded is None else recorded.where("file_name IS NOT NULL")
-        known = offered.union(recorded)
-        newer = stage(join_by_key(latest_versions(known), recorded, _WORKBOOK, "left_anti"), "newer")
+        known, settled = offered, offered.limit(0)
+        recorded = self.table.scopes(_WORKBOOK, offered.withColumn("appended", F.lit(True)).schema)
+        if recorded is not None:
+            recorded = recorded.where("file_name IS NOT NULL")
+            # A file that was appended to since its last merge may be there in several versions, or twice.
+            by_file = recorded.groupBy("file_name").agg(F.expr("max_by(appended IS NULL, load_no) AS merged"))
+            settled = join_by_key(recorded, by_file.where("merged"), ["file_name"], "left_semi")
+            known = offered.union(recorded.select(*DELIVERY))
+        newer = stage(join_by_key(latest_versions(known), settled, _WORKBOOK, "left_anti"), "newer")
         if self.table.loads() and newer.isEmpty():
             return
         covered = join_by_key(known, newer, ["file_name"], "left_semi").distinct()

@@ -7,8 +7,9 @@ from tallyfold.operators.totals import sum_by
 from tallyfold.plans.inputs import Inputs
 from tallyfold.plans.load.facts import build_facts
 from tallyfold.plans.load.normalize import normalize_sheets, of_sale_type
-from tallyfold.plans.maintenance import deliveries, loads, summaries
+from tallyfold.plans.maintenance import deliveries, history, loads, summaries
 from tallyfold.schema import PURCHASE
+from tallyfold.sources.staging import scratch_folder
 from tallyfold.sources.stored import StoredTable
 from tallyfold.sources.workbooks import scan_lookup
 
@@ -82,3 +83,11 @@ def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each further delivery of a file changed against the version before it."""
     inputs = Inputs(spark, data_dir)
     return deliveries.delivery_changes(inputs.sheet_rows, inputs.workbooks)
+
+
+def sales_as_of_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales as they were known at each month's close, and what late and corrected deliveries changed."""
+    inputs = Inputs(spark, data_dir)
+    stored = history.FactHistory(spark, scratch_folder(spark, "history"))
+    stored.record(build_facts(inputs.normalized, inputs.lookup), inputs.workbooks)
+    return stored.sales_by_close()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.functions.numbers import sums
+from tallyfold.operators.joins import join_by_key
 from tallyfold.schema import DIRECT, MEASURES, PURCHASE, STREET
 
 _SALES_BY_TYPE = {"direct_cop": DIRECT, "purchase_cop": PURCHASE, "street_cop": STREET}
@@ -25,6 +26,12 @@ def workbook_figures(facts: DataFrame) -> DataFrame:
     return facts.groupBy("workbook_id").agg(F.expr("count(*) AS n_rows"), *sales)
 
 
+def file_figures(verdicts: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each file's verdict with the ``workbook_figures`` of what it loaded, which are 0 without rows."""
+    figures = workbook_figures(facts).withColumnRenamed("workbook_id", "file_id")
+    return join_by_key(verdicts, figures, ["file_id"], "left").fillna(0, subset=WORKBOOK_FIGURES)
+
+
 def before_and_after(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows and net sales per key in two snapshots of the facts; a side without rows gives 0."""
     return (

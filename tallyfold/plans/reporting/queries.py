@@ -1,9 +1,15 @@
 """The sales and budget reports, over a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfold.functions.numbers import sums
 from tallyfold.plans.inputs import Inputs
+from tallyfold.plans.load.facts import read_facts
 from tallyfold.plans.reporting import agents, channels, company, variance
+from tallyfold.schema import MEASURES
+from tallyfold.sources.exports import export_workbooks, read_export
+from tallyfold.sources.staging import scratch_folder
 
 
 def budget_attainment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,3 +69,16 @@ def agent_stock_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each agent's outlet mix moves from one reported month to the next."""
     return agents.outlet_mix_shift(Inputs(spark, data_dir).sheet_rows)
+
+
+def export_office_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals per office and sale type, read back from the workbooks in which each office gets its facts."""
+    facts, folder = read_facts(Inputs(spark, data_dir).store_facts()), scratch_folder(spark, "workbooks")
+    export_workbooks(facts, folder, "oficina_ventas", "tipo_venta")
+    return read_export(spark, folder, facts.schema).groupBy("oficina_ventas", "tipo_venta").agg(
+        F.expr("count(DISTINCT file_name) AS n_files"),
+        F.expr("count(*) AS n_rows"),
+        F.expr("count_if(canal IS NULL) AS no_channel_rows"),
+        F.expr("sum(length(nom_cliente)) AS name_chars"),
+        *sums(MEASURES),
+    )

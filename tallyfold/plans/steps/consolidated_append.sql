@@ -1,2 +1,2 @@
--- uses: outlet_facts
-SELECT * FROM outlet_facts
+-- uses: consolidate
+SELECT * FROM consolidate

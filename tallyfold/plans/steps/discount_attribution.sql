@@ -1,4 +1,3 @@
--- uses: outlet_facts
-SELECT row_id, ppto_dctos, dctos_act, canal_dctos, sub_canal_dctos, tipologia_dctos
-FROM outlet_facts
-WHERE tipo_venta = 'Compañia'
+-- uses: consolidate
+SELECT workbook_id, tipo_venta, cod_cliente, ppto_dctos, dctos_act, canal_dctos, sub_canal_dctos, tipologia_dctos
+FROM consolidate

@@ -13,10 +13,9 @@ from tallyfold.schema import (
     CODES,
     DIMENSIONS,
     DIRECT,
-    DIRECT_SHEETS,
     DISCOUNT_ATTRIBUTION,
     DISCOUNTS,
-    KEY,
+    KNOWN_SHEETS,
     MEASURES,
     PURCHASE,
     PURCHASE_SHEET,
@@ -54,7 +53,7 @@ def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every purchase sheet as text, moved from their raw headers to the standard columns."""
     inputs = Inputs(spark, data_dir)
-    as_written = workbooks.sheet_as_written(inputs.workbook_files, PURCHASE_SHEET, list(inputs.headers))
+    as_written = workbooks.sheet_as_written(inputs.workbook_files, PURCHASE_SHEET, inputs.headers)
     return columns.rename_columns(as_written, inputs.headers).select("file_id", "row_no", *DIMENSIONS, *MEASURES)
 
 
@@ -145,9 +144,11 @@ def match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three direct sheets of all workbooks stacked into one table, repeated rows included."""
-    rows = Inputs(spark, data_dir).sheet_rows.select("workbook_id", "sheet", *KEY, *MEASURES)
-    return combine.union_batches(normalize.on_sheets(rows, [sheet]) for sheet in DIRECT_SHEETS)
+    """The known sheets of all workbooks, extracted already or still in their files, stacked by column name."""
+    inputs = Inputs(spark, data_dir)
+    extracted = normalize.on_sheets(inputs.sheet_rows, KNOWN_SHEETS).drop("row_id", "extracted_at")
+    in_files = workbooks.scan_workbooks(inputs.workbook_files, inputs.headers).rows.drop("row_no")
+    return combine.union_batches([columns.cast_columns(extracted, dict.fromkeys(CODES, "string")), in_files])
 
 
 def union_align(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,19 +164,18 @@ def lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discount_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each direct row's discounts, and the channel they are charged to."""
+    """The discounts of every fact, from all five sheets, and the channel they are charged to."""
     inputs = Inputs(spark, data_dir)
-    direct = facts.with_channels(normalize.of_sale_type(inputs.normalized, DIRECT), inputs.lookup)
-    return direct.select("row_id", *DISCOUNTS, *DISCOUNT_ATTRIBUTION)
+    attributed = facts.build_facts(inputs.normalized, inputs.lookup)
+    return attributed.select("workbook_id", "tipo_venta", "cod_cliente", *DISCOUNTS, *DISCOUNT_ATTRIBUTION)
 
 
 def consolidated_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fact table of the sales that need no allocation, created by the direct sales and extended by street sales."""
+    """The whole fact table, created by the direct and street sales and then extended by the allocated purchases."""
     inputs = Inputs(spark, data_dir)
-    outlet_facts = facts.with_channels(inputs.normalized.drop("extracted_at"), inputs.lookup)
     table = StoredTable.temporary(spark, "facts")
-    table.append(normalize.of_sale_type(outlet_facts, DIRECT))
-    table.append(normalize.of_sale_type(outlet_facts, STREET))
+    table.append(facts.outlet_facts(inputs.normalized, inputs.lookup))
+    table.append(facts.purchase_facts(inputs.normalized, inputs.lookup))
     return facts.read_facts(table)
 
 

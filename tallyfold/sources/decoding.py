@@ -92,18 +92,19 @@ def decode_workbooks(
 
     ``headers`` maps exact header texts to column names. Other sheets are never unpacked, and records
     leave in small batches, so a task holds a file's bytes and shared strings but not its rows.
+    Even with ``headers_only`` each sheet is read to its end, so that damage anywhere in it is reported.
     """
     schema = _record_schema(headers.values())
-    records_per_sheet = 1 if headers_only else None
 
     def file_records(file_name: str, content: bytes | None) -> Iterator[dict]:
         error = None
         try:
             if not content:
-                raise ValueError("the file is empty, or hidden by a leading '_' or '.'")
+                raise ValueError("the file is empty, or not a file")
             book = Workbook(content)
             for sheet in list(book.sheets)[:1] if sheets is None else (name for name in sheets if name in book.sheets):
-                yield from islice(_sheet_records(book, sheet, headers), records_per_sheet)
+                records = _sheet_records(book, sheet, headers)
+                yield from (record for record in records if record["row_no"] == 1 or not headers_only)
         except DAMAGE as damage:
             error = f"{type(damage).__name__}: {damage}"
         yield {"file_name": file_name, "error": error}

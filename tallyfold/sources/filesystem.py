@@ -25,14 +25,13 @@ class Location:
         """The full path as an escaped URI."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self._fs.exists(self._path):
-            return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        # One call for the whole listing: reading a Java array costs a call per element.
-        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def only_match(self) -> "Location":
+        """The one file that this path matches as a glob pattern."""
+        (found,) = self._fs.globStatus(self._path)
+        return Location(self._spark, found.getPath().toString())
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)

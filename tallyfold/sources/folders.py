@@ -1,78 +1,146 @@
-"""Folders of files as tables of ``file_id``, ``file_name`` and ``content``, and back."""
+"""Folders of files as tables of ``file_id``, ``file_name`` and ``content``, and back.
 
+Spark's file sources pass over empty files and over names that start with ``_`` or ``.``, yet every
+delivery needs a verdict. So tasks list and open the files themselves, through Arrow's file systems. Only
+names are ever joined or shuffled; a file's bytes are read by the task that decodes them.
+"""
+
+import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyfold.operators.hints import spread
+from tallyfold.session import ship_with_tasks
 from tallyfold.sources.filesystem import Location
 from tallyfold.sources.staging import stage
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_STORED_NAME = "substring_index(path, '/', -1) AS stored_name"
+# Names that start with "~$" are the lock files of open workbooks.
+IS_WORKBOOK_NAME = "(endswith(lower(file_name), '.xlsx') AND NOT startswith(file_name, '~$'))"
+
+_NAMES = "stored_name string"
+_NAMES_PER_BATCH = 10_000
+
+
+def task_uri(spark: SparkSession, folder: str) -> str:
+    """The address under which a task reaches ``folder``."""
+    return re.sub("^s3[an]:", "s3:", Location(spark, folder).uri())
+
+
+@contextmanager
+def publish_file(uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file from a task. One that is lost midway leaves only a draft, whose name is no workbook's."""
+    filesystem, root = FileSystem.from_uri(uri)
+    draft = f"{root}/.{uuid.uuid4().hex}.draft"
+    with filesystem.open_output_stream(draft, compression=None) as stream:
+        yield stream
+    filesystem.move(draft, f"{root}/{name}")
+
+
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``stored_name`` of every entry that ``folder`` holds now."""
+    if not Location(spark, folder).exists():
+        raise FileNotFoundError(f"there is no folder {folder}")
+    uri = task_uri(spark, folder)
+
+    def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(uri)
+        for entries in batched(filesystem.get_file_info(FileSelector(root)), _NAMES_PER_BATCH):
+            yield pa.record_batch({"stored_name": [entry.base_name for entry in entries]})
+
+    return stage(spark.range(1, numPartitions=1).mapInArrow(names, _NAMES), "listing")
+
+
+def _with_content(register: DataFrame, folder: str) -> DataFrame:
+    """Read the registered workbooks. Other names, subfolders and files that have gone get null content."""
+    uri = task_uri(register.sparkSession, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = FileSystem.from_uri(uri)
+        for batch in batches:
+            for place, name in enumerate(batch["stored_name"].to_pylist()):
+                content = None
+                if name is not None and filesystem.get_file_info(f"{root}/{name}").is_file:
+                    with filesystem.open_input_file(f"{root}/{name}") as stream:
+                        content = stream.read()
+                file = batch.slice(place, 1).drop_columns("stored_name")
+                yield file.append_column("content", pa.array([content], pa.binary()))
+
+    wanted = register.selectExpr("file_id", "file_name", f"if({IS_WORKBOOK_NAME}, stored_name, NULL) AS stored_name")
+    return spread(wanted, "file_id").mapInArrow(read, "file_id bigint, file_name string, content binary")
 
 
-def _identify_by_name(files: DataFrame) -> DataFrame:
-    return files.selectExpr("xxhash64(stored_name) AS file_id", "stored_name AS file_name", "content")
+def _identify_by_name(entries: DataFrame) -> DataFrame:
+    return entries.selectExpr("xxhash64(stored_name) AS file_id", "stored_name AS file_name", "*")
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
     """The file at ``path``, or the files that match it. The id is a hash of the name."""
-    return _identify_by_name(spark.read.format("binaryFile").load(path).selectExpr(_STORED_NAME, "content"))
+    files = spark.read.format("binaryFile").load(path)
+    named = files.select(F.substring_index("path", "/", -1).alias("stored_name"), "content")
+    return _identify_by_name(named).drop("stored_name")
 
 
 def read_folder(spark: SparkSession, folder: str, register: DataFrame | None = None) -> DataFrame:
-    """One row per entry of ``folder``.
-
-    Spark's scan passes over empty files and names that start with ``_`` or ``.``. They are added with
-    null content, so that they get reported rather than overlooked.
+    """One row per entry of ``folder``, whatever its name or size.
 
     ``register`` lists the files to take, giving each ``stored_name`` its ``file_id`` and ``file_name``.
     Without one, the id is a hash of the name.
     """
-    scanned = spark.read.format("binaryFile").load(folder).selectExpr(_STORED_NAME, "content")
-    if register is not None:
-        unread = register.join(scanned, "stored_name", "left_anti")
-        files = scanned.join(register, "stored_name").unionByName(unread, allowMissingColumns=True)
-        return files.select("file_id", "file_name", "content")
-    listing = spark.createDataFrame(pa.table({"stored_name": pa.array(Location(spark, folder).names(), pa.string())}))
-    unread = listing.join(scanned, "stored_name", "left_anti")
-    return _identify_by_name(scanned.unionByName(unread, allowMissingColumns=True))
-
-
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files of ``folder`` as a stream, each once and however old it is. Move files in whole."""
-    stream = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        .load(folder)
-    )
-    return _identify_by_name(stream.selectExpr(_STORED_NAME, "content"))
-
-
-def restore_archive(files: DataFrame, folder: str) -> DataFrame:
+    return _with_content(_identify_by_name(list_folder(spark, folder)) if register is None else register, folder)
+
+
+class FolderWatch:
+    """The entries of ``folder`` as a stream, each once and however old it is. Move files in whole.
+
+    ``look`` appends the names that it has not seen before to the Parquet table ``arrivals``, and the
+    stream follows that table. Only one watch may use a table at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, arrivals: str, files_per_batch: int = 10_000):
+        self._spark, self._folder, self._arrivals, self._files_per_batch = spark, folder, arrivals, files_per_batch
+
+    def look(self) -> None:
+        new = list_folder(self._spark, self._folder)
+        # The first look writes even an empty list, whose batch creates the tables of the job.
+        if Location(self._spark, self._arrivals).exists():
+            seen = self._spark.read.schema(_NAMES).parquet(self._arrivals)
+            new = stage(new.join(seen, "stored_name", "left_anti"), "arrivals")
+            if new.isEmpty():
+                return
+        new.hint("rebalance").write.option("maxRecordsPerFile", self._files_per_batch).parquet(self._arrivals, "append")
+
+    def files(self) -> DataFrame:
+        """Look once, and give the stream of all that this and later looks find."""
+        self.look()
+        names = self._spark.readStream.schema(_NAMES).option("maxFilesPerTrigger", 1).parquet(self._arrivals)
+        return _with_content(_identify_by_name(names), self._folder)
+
+
+def restore_archive(files: DataFrame, folder: str, stored_name: str = "concat(file_id, '.xlsx')") -> DataFrame:
     """Write an archive table out as files, from the executors, and return the register of the folder.
 
-    Files are stored under their ids, because an archived name need not be a valid one on this file system.
+    ``stored_name`` is the SQL for a file's name. By default that is its id, because an archived name
+    need not be a valid one on this file system.
     """
-    target = Location(files.sparkSession, folder)
-    target.make_folder()
-    uri = target.uri()
+    Location(files.sparkSession, folder).make_folder()
+    uri = task_uri(files.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["stored_name"].to_pylist(), batch["content"]):
-                # A task that is lost midway leaves only a hidden draft behind.
-                draft = f"{root}/.{uuid.uuid4().hex}"
-                with filesystem.open_output_stream(draft) as stream:
+                with publish_file(uri, name) as stream:
                     stream.write(content.as_py() or b"")
-                filesystem.move(draft, f"{root}/{name}")
             yield batch.drop_columns(["content"])
 
-    named = files.selectExpr("concat(file_id, '.xlsx') AS stored_name", "file_id", "file_name", "content")
-    # On storage the register shows its real size, so that a join with it does not move the files' contents.
+    named = files.selectExpr(f"{stored_name} AS stored_name", "file_id", "file_name", "content")
     return stage(named.mapInArrow(write_files, named.drop("content").schema), "register")
+
+
+ship_with_tasks(__name__)

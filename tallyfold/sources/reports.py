@@ -17,6 +17,5 @@ def write_report(report: DataFrame, path: str, order: Column) -> DataFrame:
     spark = report.sparkSession
     draft = f"{scratch_folder(spark, 'report')}/csv"
     report.repartition(1).sortWithinPartitions(order).write.options(**_CSV_OPTIONS).csv(draft)
-    (part,) = (name for name in Location(spark, draft).names() if name.startswith("part-"))
-    Location(spark, f"{draft}/{part}").copy_to(Location(spark, path))
+    Location(spark, f"{draft}/part-*").only_match().copy_to(Location(spark, path))
     return spark.read.schema(report.schema).options(**_CSV_OPTIONS, multiLine=True).csv(path)

@@ -3,17 +3,21 @@
 This is the warehouse pattern of a load number on every row and a control log beside the data::
 
     rows/load_no=7/     the rows that load 7 brought
-    scope/load_no=7/    the keys whose earlier rows it supersedes, if any
+    scope/load_no=7/    the keys that it covers, if it names any
     log/7.json          written last; until then load 7 does not count
 
 No file is ever edited or removed. A load that dies halfway is never read, a reader keeps the
 snapshot it started with, and a correction costs as much as the corrected rows rather than the table.
 Appends may run side by side; loads that supersede rows expect to be the only writer.
+
+A table that is revised all the time is instead written partition by partition, into
+``rows/load_no=7/partition=3/``. Each load holds its partitions whole, so only the latest copy is read.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +29,9 @@ from tallyfold.operators.joins import join_by_key
 from tallyfold.sources.filesystem import Location
 from tallyfold.sources.staging import scratch_folder
 
-_LOADS_READ_BLINDLY = 8
+
+class ForeignWriter(RuntimeError):
+    """A table was offered a labelled load by another writer than the one that has been filling it."""
 
 
 @dataclass(frozen=True)
@@ -37,39 +43,62 @@ class Load:
     key: list[str]
     label: str | None
     schema: dict
+    partitions: list[int] = field(default_factory=list)
 
 
 class StoredTable:
     """A table at ``path``, created by its first load.
 
     Every write takes an optional ``label``. A label that is already in the log makes the write do
-    nothing, which is what lets a retried job or micro-batch count once.
+    nothing, which is what lets a retried job or micro-batch count once. Labels of the form ``writer/step``
+    must all name the same writer, as another one cannot know which rows the table already has.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._entries: dict[str, Load] = {}
+        self._entries: dict[int, Load] = {}
+        self._companions: dict[str, StoredTable] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession, purpose: str) -> "StoredTable":
         """An empty table that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, purpose))
 
+    def beside(self, name: str) -> "StoredTable":
+        """A working table that lives in this table's folder."""
+        return self._companions.setdefault(name, StoredTable(self.spark, f"{self.path}/{name}"))
+
     def loads(self) -> list[Load]:
-        """The completed loads, oldest first."""
-        for name in Location(self.spark, f"{self.path}/log").names():
-            if name.endswith(".json") and name not in self._entries:
-                self._entries[name] = Load(**json.loads(self._log_file(name).read_text()))
+        """The completed loads, oldest first. The log is scanned once; later calls only look for what it lacked."""
+        if not self._entries and self._log_file("1.started").exists():
+            for (text,) in self.spark.read.text(f"{self.path}/log", pathGlobFilter="*.json").collect():
+                self._remember(text)
+        for number in (number for number in count(1) if number not in self._entries):
+            if not self._log_file(f"{number}.started").exists():
+                break
+            if (entry := self._log_file(f"{number}.json")).exists():
+                self._remember(entry.read_text())
         return sorted(self._entries.values(), key=lambda load: load.number)
 
     def has_load(self, label: str) -> bool:
-        return any(load.label == label for load in self.loads())
+        labels = {load.label for load in self.loads() if load.label}
+        writers = {known.partition("/")[0] for known in (*labels, label) if "/" in known}
+        if len(writers) > 1:
+            raise ForeignWriter(
+                f"{self.path} was filled by another stream than that of the load {label}; "
+                "restore that stream's checkpoint, or load into a new folder"
+            )
+        return label in labels
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows by column name. Columns they lack are null; columns the table lacks are refused."""
         self._write("append", rows, label)
 
+    def append_recorded(self, rows: DataFrame, scope: DataFrame, key: Sequence[str]) -> None:
+        """Append rows, superseding nothing, and keep ``scope`` as the record of what they came from."""
+        self._write("append", rows, None, key, scope)
+
     def upsert(self, rows: DataFrame, key: Sequence[str], label: str | None = None) -> None:
         """Add rows in place of all stored rows that have one of their keys."""
         self._write("upsert", rows, label, key)
@@ -78,31 +107,31 @@ class StoredTable:
         """Add rows in place of all stored rows whose key is in ``scope``, even keys that get no new row."""
         self._write("replace", rows, label, key, scope)
 
+    def rewrite_partitions(self, rows: DataFrame, partitions: Sequence[int], label: str | None = None) -> None:
+        """Make ``rows`` the whole content of ``partitions``. Each row names its own in the column ``partition``."""
+        self._write("partitions", rows, label, partitions=partitions)
+
     def compact(self) -> None:
         """Store the current rows as one load, so that readers no longer visit the earlier ones."""
         self._write("snapshot", self.read(), None)
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later loads do not change the returned frame."""
-        return self._current(self.live_loads()).drop("load_no")
-
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """The current rows that have one of these keys.
-
-        In a table of many loads, a scan of the first key column alone finds the loads worth reading.
-        """
         loads = self.live_loads()
-        rows = self._current(loads)
-        if len(loads) > _LOADS_READ_BLINDLY:
-            leading = keys.select(keys.columns[0]).distinct()
-            hits = join_by_key(self._scan("rows", loads, leading.schema), leading, leading.columns, "left_semi")
-            rows = rows.where(F.col("load_no").isin(hits.agg(F.collect_set("load_no")).first()[0]))
-        return join_by_key(rows, keys.distinct(), keys.columns, "left_semi").drop("load_no")
-
-    def read_load(self, label: str) -> DataFrame:
-        """The rows that the load with this label brought, superseded or not."""
-        (load,) = (load for load in self.loads() if load.label == label)
-        return self._scan("rows", [load], StructType.fromJson(load.schema)).drop("load_no")
+        if not loads:
+            raise FileNotFoundError(f"nothing has been loaded into {self.path}")
+        if loads[0].mode == "partitions":
+            return self.read_partitions({partition for load in loads for partition in load.partitions})
+        return self._current(loads).drop("load_no")
+
+    def read_partitions(self, partitions: Iterable[int]) -> DataFrame:
+        """The current rows of these partitions. No other file is listed or opened."""
+        loads = self.loads()
+        latest = {partition: load.number for load in loads for partition in load.partitions}
+        paths = (f"{self.path}/rows/load_no={latest[own]}/partition={own}" for own in partitions if own in latest)
+        # A partition that was rewritten without rows has no folder.
+        filled = [path for path in paths if Location(self.spark, path).exists()]
+        return self.spark.read.schema(StructType.fromJson(loads[0].schema)).parquet(*filled).drop("partition")
 
     def live_loads(self) -> list[Load]:
         """The loads a reader has to visit: the last snapshot and everything after it."""
@@ -111,9 +140,13 @@ class StoredTable:
         return loads[start:]
 
     def scopes(self, key: Sequence[str], schema: StructType) -> DataFrame | None:
-        """Everything ever replaced by ``key``, which is a lasting record of what was loaded; None if nothing."""
-        loads = [load for load in self.loads() if load.mode == "replace" and load.key == list(key)]
-        return self._scan("scope", loads, schema).drop("load_no") if loads else None
+        """Every scope ever given for ``key``, with its ``load_no``: a lasting record of what was loaded, or None."""
+        loads = [load for load in self.loads() if load.mode != "upsert" and load.key == list(key)]
+        return self._scan("scope", loads, schema) if loads else None
+
+    def _remember(self, entry: str) -> None:
+        load = Load(**json.loads(entry))
+        self._entries[load.number] = load
 
     def _log_file(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/log/{name}")
@@ -124,11 +157,9 @@ class StoredTable:
         return reader.parquet(*(f"{base}/load_no={load.number}" for load in loads))
 
     def _current(self, loads: Sequence[Load]) -> DataFrame:
-        if not loads:
-            raise FileNotFoundError(f"nothing has been loaded into {self.path}")
         schema = StructType.fromJson(loads[0].schema)
         rows = self._scan("rows", loads, schema)
-        for key in sorted({tuple(load.key) for load in loads[1:] if load.key}):
+        for key in sorted({tuple(load.key) for load in loads[1:] if load.mode != "append"}):
             key_schema = StructType([schema[name] for name in key])
             claims = [
                 self._scan(part, chosen, key_schema)
@@ -140,19 +171,28 @@ class StoredTable:
         return rows
 
     def _write(
-        self, mode: str, rows: DataFrame, label: str | None, key: Sequence[str] = (), scope: DataFrame | None = None
+        self,
+        mode: str,
+        rows: DataFrame,
+        label: str | None,
+        key: Sequence[str] = (),
+        scope: DataFrame | None = None,
+        partitions: Sequence[int] = (),
     ) -> None:
         if label is not None and self.has_load(label):
             return
-        loads = self.loads()
+        loads, is_partitioned = self.loads(), mode == "partitions"
         if loads:
+            if is_partitioned != (loads[0].mode == "partitions"):
+                raise ValueError(f"{self.path} must be written either always or never by partitions")
             rows = conform(rows, StructType.fromJson(loads[0].schema))
         number = loads[-1].number + 1 if loads else 1
         while not self._log_file(f"{number}.started").claim():
             number += 1
         if scope is not None:
             scope.write.parquet(f"{self.path}/scope/load_no={number}")
-        rows.write.parquet(f"{self.path}/rows/load_no={number}")
-        entry = Load(number, mode, list(key), label, rows.schema.jsonValue())
+        writer = rows.hint("rebalance", "partition").write.partitionBy("partition") if is_partitioned else rows.write
+        writer.parquet(f"{self.path}/rows/load_no={number}")
+        entry = Load(number, mode, list(key), label, rows.schema.jsonValue(), list(partitions))
         self._log_file(f"{number}.json").publish_text(json.dumps(asdict(entry)))
-        self._entries[f"{number}.json"] = entry
+        self._entries[number] = entry

@@ -7,19 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.operators.columns import clean_text_columns
-from tallyfold.operators.hints import leaves_cores_idle
 from tallyfold.operators.joins import join_by_key
 from tallyfold.schema import AGENT_SHEETS, CODES, DIMENSIONS, KNOWN_SHEETS, LOOKUP_HEADERS, MEASURES, STANDARD_HEADERS
 from tallyfold.sources.decoding import decode_workbooks
+from tallyfold.sources.folders import IS_WORKBOOK_NAME
 from tallyfold.sources.staging import stage
 
 OK = "ok"
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 MAX_HEADER_SPELLINGS = 10_000
 
-# Names that start with "~$" are the lock files of open workbooks.
-_IS_WORKBOOK_NAME = "(endswith(lower(file_name), '.xlsx') AND NOT startswith(file_name, '~$'))"
-
 
 class RejectedWorkbook(ValueError):
     """A strict load met a file that cannot be loaded."""
@@ -47,11 +44,7 @@ def headers_from_table(header_map: DataFrame) -> dict[str, str]:
 
 def _candidates(files: DataFrame) -> DataFrame:
     """The files ready for decoding, without the content of those whose name rules them out."""
-    named = files.withColumn("content", F.expr(f"if({_IS_WORKBOOK_NAME}, content, NULL)"))
-    # Decoding a byte costs far more than moving it, so even a middling input is worth a shuffle.
-    if leaves_cores_idle(files, megabytes_per_core=128):
-        return named.repartition(files.sparkSession.sparkContext.defaultParallelism, "file_id")
-    return named
+    return files.withColumn("content", F.expr(f"if({IS_WORKBOOK_NAME}, content, NULL)"))
 
 
 def _decode_sales(files: DataFrame, headers: Mapping[str, str], sheets: Sequence[str]) -> DataFrame:
@@ -98,7 +91,7 @@ def _verdicts(records: DataFrame, headers: Mapping[str, str], required: Sequence
     )
     # In order of precedence; each gives the detail of its fault, or null if the file is free of it.
     faults = {
-        "skipped": f"if({_IS_WORKBOOK_NAME}, NULL, 'not an .xlsx name, or a lock file')",
+        "skipped": f"if({IS_WORKBOOK_NAME}, NULL, 'not an .xlsx name, or a lock file')",
         "unreadable": "error",
         "missing_sheet": """concat("sheet '", get(absent_sheets, 0), "' is absent")""",
         "missing_column": "absent_column",
@@ -161,11 +154,16 @@ def scan_sheet(
     return scan_workbooks(files, headers, [sheet], [sheet], strict)
 
 
-def sheet_as_written(files: DataFrame, sheet: str, headers: Sequence[str]) -> DataFrame:
-    """The cells under the given raw headers, as text and without validation, for looking into a rejected file."""
-    names = {header: f"cell_{position}" for position, header in enumerate(headers)}
-    rows = decode_workbooks(_candidates(files), names, [sheet]).where("row_no > 1")
-    return rows.select("file_id", "row_no", *names.values()).toDF("file_id", "row_no", *names)
+def sheet_as_written(files: DataFrame, sheet: str, headers: Mapping[str, str]) -> DataFrame:
+    """The cells of a sheet under their raw headers, as text and without validation, for looking into a rejected file.
+
+    All spellings of one column come under the first that ``headers`` lists, and the leftmost cell with a
+    value wins. A sheet that cannot be read to its end gives no rows.
+    """
+    spellings = {name: header for header, name in reversed(headers.items())}
+    records = stage(decode_workbooks(_candidates(files), headers, [sheet]), "cells")
+    rows = join_by_key(records.where("row_no > 1"), records.where("error IS NOT NULL"), ["file_id"], "left_anti")
+    return rows.select("file_id", "row_no", *spellings).toDF("file_id", "row_no", *spellings.values())
 
 
 def sheet_totals(files: DataFrame, sheet: str, headers: Mapping[str, str] = STANDARD_HEADERS) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A row revises its key however late it comes, so what is known about a key can never be dropped. That
 knowledge is therefore kept as sums in a Parquet table beside the result, not in the executors' state
-store, and each batch recomputes only the keys it touches.
+store. Both tables are stored by ranges of workbooks, and a batch reads and rewrites only its own ranges.
 """
 
 from pyspark.sql import DataFrame
@@ -17,53 +17,41 @@ from tallyfold.plans.load.normalize import normalize_sheets, of_sale_type
 from tallyfold.plans.load.reconcile import reconcile_by
 from tallyfold.schema import ALLOCATION_KEY, IDENTITY, MEASURES, PURCHASE, STREET
 from tallyfold.sources.stored import StoredTable
-from tallyfold.streaming.batches import compact_if_fragmented, for_each_batch
+from tallyfold.streaming.batches import Revision, for_each_revision
 
 
-def _agent_sums(rows: DataFrame, rules: DataFrame | None) -> DataFrame:
-    """Normalised agent rows, summed as far as the allocation by type allows: street rows need no identity."""
-    agents = of_sale_type(normalize_sheets(rows, rules), PURCHASE, STREET).selectExpr(
+def _agent_sums(revision: Revision, rules: DataFrame | None, result: StoredTable) -> DataFrame:
+    """All agent rows of the revised workbooks, summed as far as the allocation allows: street rows need no identity."""
+    agents = of_sale_type(normalize_sheets(revision.rows, rules), PURCHASE, STREET).selectExpr(
         "tipo_venta",
         *ALLOCATION_KEY,
         "tipologia",
         *(f"if(tipo_venta = '{PURCHASE}', {name}, NULL) AS {name}" for name in IDENTITY),
         *MEASURES,
     )
-    return sum_by(agents, ("tipo_venta", *ALLOCATION_KEY, "tipologia", *IDENTITY), MEASURES)
-
-
-def _touched_by(table: StoredTable, label: str, key: tuple[str, ...]) -> DataFrame:
-    """All that ``table`` knows about the keys of its load ``label``."""
-    return table.read_keys(table.read_load(label).select(*key))
+    grain = ("tipo_venta", *ALLOCATION_KEY, "tipologia", *IDENTITY)
+    return revision.fold(result.beside("agent_sums"), agents, lambda rows: sum_by(rows, grain, MEASURES))
 
 
 def keep_allocation(rows: DataFrame, rules: DataFrame | None, allocation: StoredTable) -> DataStreamWriter:
     """Keep the allocated sales per allocation key and outlet type in ``allocation``."""
-    known = StoredTable(allocation.spark, f"{allocation.path}/agent_sums")
 
-    def update(batch: DataFrame, label: str) -> None:
-        known.append(_agent_sums(batch, rules), label)
-        revised = allocate_by_type(_touched_by(known, label, ALLOCATION_KEY)).drop("n_pairs")
-        allocation.upsert(revised, ALLOCATION_KEY, label)
-        compact_if_fragmented(allocation)
+    def update(revision: Revision) -> None:
+        revision.store(allocation, allocate_by_type(_agent_sums(revision, rules, allocation)).drop("n_pairs"))
 
-    return for_each_batch(rows, allocation.path, update)
+    return for_each_revision(rows, allocation.path, update)
 
 
 def keep_reconciliation(
     rows: DataFrame, rules: DataFrame | None, lookup: DataFrame, report: StoredTable
 ) -> DataStreamWriter:
     """Keep loaded against source purchases per workbook and measure in ``report``."""
-    known = StoredTable(report.spark, f"{report.path}/agent_sums")
-    workbook = ("workbook_id",)
 
-    def update(batch: DataFrame, label: str) -> None:
-        known.append(_agent_sums(batch, rules), label)
-        touched = _touched_by(known, label, workbook)
-        report.upsert(reconcile_by(condensed_purchase_facts(touched, lookup), touched, workbook), workbook, label)
-        compact_if_fragmented(report)
+    def update(revision: Revision) -> None:
+        sums = _agent_sums(revision, rules, report)
+        revision.store(report, reconcile_by(condensed_purchase_facts(sums, lookup), sums, ("workbook_id",)))
 
-    return for_each_batch(rows, report.path, update)
+    return for_each_revision(rows, report.path, update)
 
 
 def keep_unmatched_purchases(
@@ -74,26 +62,16 @@ def keep_unmatched_purchases(
     A purchase is listed from its arrival, and is withdrawn as soon as a street row turns up whose own
     time is early enough.
     """
-    first_sales = StoredTable(alerts.spark, f"{alerts.path}/first_street_sales")
     in_time = f"unix_micros(first_sale_at) - unix_micros(extracted_at) <= {grace_hours * 3_600_000_000}"
 
-    def update(batch: DataFrame, label: str) -> None:
-        normalized = normalize_sheets(batch, rules)
-        street = of_sale_type(normalized, STREET).groupBy(*ALLOCATION_KEY)
-        first_sales.append(street.agg(F.expr("min(extracted_at) AS first_sale_at")), label)
-
-        purchases = of_sale_type(normalized, PURCHASE).select(
-            "row_id", *ALLOCATION_KEY, "extracted_at", "venta_neta_cop"
-        )
-        all_sales = first_sales.read_keys(batch.select("workbook_id"))
-        unmatched = join_by_key(purchases, all_sales, ALLOCATION_KEY, "left_anti", also=in_time)
-        if not alerts.loads():
-            alerts.append(unmatched, label)
-            return
-        new_sales = first_sales.read_load(label)
-        waiting = alerts.read_keys(new_sales.select("workbook_id"))
-        cleared = join_by_key(waiting, new_sales, ALLOCATION_KEY, "left_semi", also=in_time)
-        alerts.replace(unmatched, cleared.select("row_id"), ["row_id"], label)
-        compact_if_fragmented(alerts)
-
-    return for_each_batch(rows, alerts.path, update)
+    def earliest(sales: DataFrame) -> DataFrame:
+        return sales.groupBy(*ALLOCATION_KEY).agg(F.expr("min(first_sale_at) AS first_sale_at"))
+
+    def update(revision: Revision) -> None:
+        agents = normalize_sheets(revision.rows, rules)
+        sales = of_sale_type(agents, STREET).selectExpr(*ALLOCATION_KEY, "extracted_at AS first_sale_at")
+        first_sales = revision.fold(alerts.beside("first_street_sales"), sales, earliest)
+        bought = of_sale_type(agents, PURCHASE).select("row_id", *ALLOCATION_KEY, "extracted_at", "venta_neta_cop")
+        revision.fold(alerts, bought, lambda rows: join_by_key(rows, first_sales, ALLOCATION_KEY, "left_anti", in_time))
+
+    return for_each_revision(rows, alerts.path, update)

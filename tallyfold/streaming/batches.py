@@ -1,35 +1,61 @@
 """Writing micro-batches to stored tables exactly once."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfold.sources.filesystem import Location
 from tallyfold.sources.stored import StoredTable
 
 # A table that is revised by every batch is compacted once readers have to visit this many loads.
 MAX_LIVE_LOADS = 32
 
+# So many consecutive workbook ids are stored, read and rewritten together. Existing tables depend on the number.
+WORKBOOKS_PER_RANGE = 1024
+
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``handle(batch, label)`` for every micro-batch, keeping the checkpoint in ``folder``.
 
     After a failure Spark repeats the last batch under the same label. Writes to a stored table that
-    pass the label on are skipped if they had gone through, so nothing is counted twice.
+    pass the label on are skipped if they had gone through, so nothing is counted twice. The label names
+    the checkpoint, so a table refuses a stream that has lost it and would count its batches from 0 again.
     """
+    checkpoint = f"{folder}/checkpoint"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream turns this off in its own copy of the session, but the joins rely on it for hot keys.
         batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        handle(batch, f"batch-{batch_id}")
+        query_id = json.loads(Location(batch.sparkSession, f"{checkpoint}/metadata").read_text())["id"]
+        handle(batch, f"{query_id}/batch-{batch_id}")
 
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.foreachBatch(run)
+    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
-def compact_if_fragmented(table: StoredTable) -> None:
-    if len(table.live_loads()) >= MAX_LIVE_LOADS:
-        table.compact()
+class Revision:
+    """The ``rows`` of one micro-batch, and its writes to the ranges of workbooks that they belong to."""
+
+    def __init__(self, rows: DataFrame, label: str):
+        self.rows, self._label = rows, label
+        self._range = F.expr(f"coalesce(workbook_id div {WORKBOOKS_PER_RANGE}, 0)")
+        self._ranges = sorted(number for (number,) in rows.select(self._range).distinct().collect())
+
+    def store(self, table: StoredTable, rows: DataFrame) -> None:
+        """Make ``rows`` all that ``table`` holds in these ranges."""
+        table.rewrite_partitions(rows.withColumn("partition", self._range), self._ranges, self._label)
+
+    def fold(self, table: StoredTable, new: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store what ``reduce`` makes of the ``new`` rows and those that these ranges hold, and give it back."""
+        self.store(table, reduce(new.unionByName(table.read_partitions(self._ranges)) if table.loads() else new))
+        return table.read_partitions(self._ranges)
+
+
+def for_each_revision(rows: DataFrame, folder: str, handle: Callable[[Revision], None]) -> DataStreamWriter:
+    """Like ``for_each_batch``, for rows with a ``workbook_id`` whose results are kept by ranges of workbooks."""
+    return for_each_batch(rows, folder, lambda batch, label: handle(Revision(batch, label)))
 
 
 def upsert_changes(table: StoredTable, changed: DataFrame, key: Sequence[str], label: str) -> None:
@@ -39,4 +65,5 @@ def upsert_changes(table: StoredTable, changed: DataFrame, key: Sequence[str], l
         changed.write.format("noop").mode("append").save()
     else:
         table.upsert(changed, key, label)
-    compact_if_fragmented(table)
+    if len(table.live_loads()) >= MAX_LIVE_LOADS:
+        table.compact()

@@ -9,6 +9,7 @@ from tallyfold.plans.load.facts import with_channels
 from tallyfold.plans.load.folder import OutputFolder, load_workbooks
 from tallyfold.plans.load.normalize import outlet_rows, standardize
 from tallyfold.schema import FACT_COLUMNS, STANDARD_HEADERS
+from tallyfold.sources.folders import FolderWatch
 from tallyfold.streaming.batches import for_each_batch
 
 
@@ -30,6 +31,29 @@ def load_arriving_workbooks(
     return for_each_batch(files, output.path, load)
 
 
+def watch_and_load(
+    folder: str,
+    lookup: DataFrame,
+    rules: DataFrame | None,
+    output: OutputFolder,
+    headers: Mapping[str, str] = STANDARD_HEADERS,
+    every: str | None = None,
+) -> None:
+    """Load the entries of ``folder`` that no earlier watch has seen; with ``every``, go on looking that often."""
+    spark = lookup.sparkSession
+    watch = FolderWatch(spark, folder, f"{output.path}/arrivals")
+    writer = load_arriving_workbooks(watch.files(), lookup, rules, output, headers).trigger(availableNow=True)
+
+    def look_and_load(_: DataFrame, __: int) -> None:
+        watch.look()
+        writer.start().awaitTermination()
+
+    writer.start().awaitTermination()
+    if every:
+        clock = spark.readStream.format("rate").load().writeStream.trigger(processingTime=every)
+        clock.foreachBatch(look_and_load).start().awaitTermination()
+
+
 def append_outlet_facts(rows: DataFrame, lookup: DataFrame, folder: str) -> DataStreamWriter:
     """Append the facts of direct and street rows to the Parquet table ``<folder>/facts``, ahead of the allocation."""
     facts = with_channels(outlet_rows(standardize(rows)), lookup).selectExpr("row_id", *FACT_COLUMNS)

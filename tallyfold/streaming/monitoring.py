@@ -10,7 +10,7 @@ from tallyfold.plans.maintenance.deliveries import latest_versions
 from tallyfold.schema import KEY, KNOWN_SHEETS, PURCHASE_SHEET, STREET_SHEET
 from tallyfold.sources.staging import stage
 from tallyfold.sources.stored import StoredTable
-from tallyfold.streaming.batches import compact_if_fragmented, for_each_batch, upsert_changes
+from tallyfold.streaming.batches import Revision, for_each_batch, for_each_revision, upsert_changes
 
 
 def keep_latest_deliveries(deliveries: DataFrame, rows: DataFrame, register: StoredTable) -> DataStreamWriter:
@@ -75,22 +75,29 @@ def _bursts(slots: DataFrame, gap_minutes: int) -> DataFrame:
 def keep_workbook_readiness(rows: DataFrame, bursts: StoredTable, gap_minutes: int = 30) -> DataStreamWriter:
     """Keep in ``bursts`` the spells in which each workbook arrived; it is ``ready`` once both agent sheets are in.
 
-    The stream aggregates rows into time slots as long as the gap, which no burst can divide. A late row
-    changes its slot, and the workbook's bursts are chained anew from its slots.
+    Rows are summed into time slots as long as the gap, which no burst can divide, in a table beside the
+    result. A late row changes its slot, and the workbook's bursts are chained anew from its slots.
     """
-    known = StoredTable(bursts.spark, f"{bursts.path}/slots")
-    slots = rows.groupBy("workbook_id", F.window("extracted_at", f"{gap_minutes} minutes")["start"].alias("slot")).agg(
-        F.expr("min(extracted_at) AS first_at"),
-        F.expr("max(extracted_at) AS last_at"),
-        F.expr("count(*) AS n_rows"),
-        F.expr(f"bool_or(sheet = '{PURCHASE_SHEET}') AS has_purchases"),
-        F.expr(f"bool_or(sheet = '{STREET_SHEET}') AS has_street"),
-    )
 
-    def update(changed: DataFrame, label: str) -> None:
-        upsert_changes(known, changed, ("workbook_id", "slot"), label)
-        touched = known.read_keys(known.read_load(label).select("workbook_id"))
-        bursts.upsert(_bursts(touched, gap_minutes), ["workbook_id"], label)
-        compact_if_fragmented(bursts)
+    def into_slots(spells: DataFrame) -> DataFrame:
+        return spells.groupBy("workbook_id", "slot").agg(
+            F.expr("min(first_at) AS first_at"),
+            F.expr("max(last_at) AS last_at"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("bool_or(has_purchases) AS has_purchases"),
+            F.expr("bool_or(has_street) AS has_street"),
+        )
+
+    def update(revision: Revision) -> None:
+        moments = revision.rows.selectExpr(
+            "workbook_id",
+            f"window(extracted_at, '{gap_minutes} minutes').start AS slot",
+            "extracted_at AS first_at",
+            "extracted_at AS last_at",
+            "1L AS n_rows",
+            f"sheet = '{PURCHASE_SHEET}' AS has_purchases",
+            f"sheet = '{STREET_SHEET}' AS has_street",
+        )
+        revision.store(bursts, _bursts(revision.fold(bursts.beside("slots"), moments, into_slots), gap_minutes))
 
-    return for_each_batch(slots, bursts.path, update)
+    return for_each_revision(rows, bursts.path, update)

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfold.operators.joins import join_by_key
 from tallyfold.plans.inputs import Inputs
 from tallyfold.plans.load.folder import OutputFolder
-from tallyfold.plans.maintenance.summaries import WORKBOOK_FIGURES, workbook_figures
+from tallyfold.plans.maintenance.summaries import WORKBOOK_FIGURES, file_figures
 from tallyfold.schema import ALLOCATION_KEY, CODES, KEY
 from tallyfold.sources.staging import scratch_folder, stage
 from tallyfold.sources.stored import StoredTable
@@ -24,9 +23,7 @@ def stream_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "modified_at",
         lambda files: loading.load_arriving_workbooks(files, lookup, inputs.recode_rules, output, inputs.headers),
     )
-    figures = workbook_figures(output.facts.read()).withColumnRenamed("workbook_id", "file_id")
-    files = join_by_key(output.files.read(), figures, ["file_id"], "left")
-    return files.select("file_id", "status", *WORKBOOK_FIGURES).fillna(0)
+    return file_figures(output.files.read(), output.facts.read()).select("file_id", "status", *WORKBOOK_FIGURES)
 
 
 def stream_direct_facts(spark: SparkSession, data_dir: str) -> DataFrame:

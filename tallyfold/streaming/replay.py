@@ -15,8 +15,8 @@ def _write_periods(history: DataFrame, order: str, periods: int, folder: str) ->
     cuts = history.agg(F.percentile_approx(order, [done / periods for done in range(1, periods)])).scalar()
     dated = history.withColumn("_cuts", cuts).withColumn("period", F.expr(f"size(filter(_cuts, cut -> cut < {order}))"))
     dated.drop("_cuts").write.partitionBy("period").parquet(folder)
-    written = Location(history.sparkSession, folder).names()
-    names = [name for period in range(periods) if (name := f"period={period}") in written]
+    possible = (f"period={period}" for period in range(periods))
+    names = [name for name in possible if Location(history.sparkSession, f"{folder}/{name}").exists()]
     if not names:
         # Even an empty history must give one batch, which creates the job's tables.
         history.write.parquet(f"{folder}/empty")

@@ -10,7 +10,7 @@ import pytest
 
 from tallyfold.plans.load import queries
 from tallyfold.plans.maintenance.queries import refresh_channels
-from tallyfold.plans.steps.queries import rename_columns
+from tallyfold.plans.steps.queries import rename_columns, union_batches
 from tallyfold.schema import (
     AGENT_SHEETS,
     CODES,
@@ -124,6 +124,15 @@ def test_rows(spark, data_dir, opened):
     assert_same_rows(rows_of(queries.workbook_scan(spark, data_dir)), typed_rows(opened[0], KNOWN_SHEETS, AGENT_SHEETS))
 
 
+def test_extracted_and_archived_workbooks_stack_into_one_table(spark, data_dir, opened):
+    expected = [(None, row[0], row[1], *row[3:]) for row in typed_rows(opened[0], KNOWN_SHEETS, AGENT_SHEETS)]
+    for row in pq.read_table(f"{data_dir}/sheet_rows.parquet", filters=[("sheet", "in", KNOWN_SHEETS)]).to_pylist():
+        texts = (None if row[name] is None else str(row[name]) for name in DIMENSIONS)
+        expected.append((row["workbook_id"], None, row["sheet"], *texts, *map(row.get, MEASURES)))
+    stacked = union_batches(spark, data_dir).select("workbook_id", "file_id", "sheet", *DIMENSIONS, *MEASURES)
+    assert_same_rows(rows_of(stacked), expected)
+
+
 def test_one_sheet(spark, data_dir, opened):
     expected = typed_rows(opened[0], [PURCHASE_SHEET], [PURCHASE_SHEET])
     assert_same_rows(rows_of(queries.sheet_scan(spark, data_dir)), expected)

@@ -1,4 +1,6 @@
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,15 +11,14 @@ from tests.spreadsheets import HEADERS, lookup_workbook, sales_sheets, xlsx
 
 
 @pytest.fixture
-def run(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda: spark)
+def run(spark, tmp_path):
     (tmp_path / "input").mkdir()
     (tmp_path / "input" / "first.xlsx").write_bytes(xlsx(sales_sheets(EXAMPLE_ROWS)))
     (tmp_path / "lookup.xlsx").write_bytes(lookup_workbook(EXAMPLE_LOOKUP))
 
     def command(*words: str, **paths: str) -> int:
         options = [part for name, path in paths.items() for part in (f"--{name}", str(tmp_path / path))]
-        return cli.main([*words, *options, "--output", str(tmp_path / "output")])
+        return cli.main([*words, *options, "--output", str(tmp_path / "output")], spark)
 
     return command
 
@@ -33,6 +34,15 @@ def test_load_refresh_and_query(run, tmp_path, capsys):
     query = "SELECT file_name, count(canal) FROM consolidado JOIN files ON workbook_id = file_id GROUP BY file_name"
     assert run("sql", query) == 0
     assert "|first.xlsx|2" in capsys.readouterr().out
+    assert run("export") == 0
+    assert len(list((tmp_path / "output" / "workbooks").glob("*/X-*.xlsx"))) == 1
+
+
+def test_faulty_settings_stop_the_load_before_anything_is_stored(run, tmp_path, capsys):
+    (tmp_path / "headers.yml").write_text("Columnas:\n  Nit: NIF\n")
+    assert run("load", input="input", lookup="lookup.xlsx", headers="headers.yml") == 1
+    assert "headers.yml" in capsys.readouterr().err
+    assert not (tmp_path / "output").exists()
 
 
 def test_strict_validation_names_file_sheet_and_column_until_the_header_is_mapped(run, tmp_path, capsys):
@@ -47,12 +57,35 @@ def test_strict_validation_names_file_sheet_and_column_until_the_header_is_mappe
 def test_watching_loads_each_file_once(spark, run, tmp_path):
     (tmp_path / "rules.json").write_text(json.dumps(EXAMPLE_RULES))
     assert run("watch", input="input", lookup="lookup.xlsx", rules="rules.json") == 0
-    (tmp_path / "input" / "copy.xlsx").write_bytes((tmp_path / "input" / "first.xlsx").read_bytes())
+    (tmp_path / "input" / "empty.xlsx").touch()
+    (tmp_path / "input" / "_copy.xlsx").write_bytes((tmp_path / "input" / "first.xlsx").read_bytes())
     (tmp_path / "input" / "cut.xlsx").write_bytes(b"PK")
     assert run("watch", input="input", lookup="lookup.xlsx", rules="rules.json") == 0
     output = OutputFolder(spark, str(tmp_path / "output"))
     assert output.facts.read().count() == 2 * 28
-    assert sorted(file.status for file in output.files.read().collect()) == ["ok", "ok", "unreadable"]
+    assert sorted(file.status for file in output.files.read().collect()) == ["ok"] * 2 + ["unreadable"] * 2
 
     assert run("reconcile", input="input") == 0
     assert "VENTA_NETA_COP,480.0,900.0" in (tmp_path / "output" / "reconciliation.csv").read_text()
+
+
+def test_a_running_watch_picks_up_a_file_that_is_moved_in(spark, run, tmp_path):
+    def wait_for(batch: int) -> None:
+        deadline = time.monotonic() + 180
+        while not (tmp_path / "output" / "checkpoint" / "commits" / str(batch)).exists():
+            assert time.monotonic() < deadline and not watch.done(), watch.exception(0)
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        watch = pool.submit(run, "watch", "--every", "1 second", input="input", lookup="lookup.xlsx")
+        try:
+            wait_for(0)
+            (tmp_path / "late").write_bytes((tmp_path / "input" / "first.xlsx").read_bytes())
+            (tmp_path / "late").rename(tmp_path / "input" / ".late.xlsx")
+            wait_for(1)
+        finally:
+            while not watch.done():
+                for query in spark.streams.active:
+                    query.stop()
+    verdicts = OutputFolder(spark, str(tmp_path / "output")).files.read().select("file_name", "status")
+    assert dict(verdicts.collect()) == {"first.xlsx": "ok", ".late.xlsx": "ok"}

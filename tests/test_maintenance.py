@@ -63,11 +63,23 @@ def test_a_first_run_without_rows_leaves_an_empty_table(loader):
     assert loader.table.read().isEmpty()
 
 
-def test_only_the_latest_version_of_a_file_stays(spark, loader, fresh_facts):
-    def deliveries(*versions):
+@pytest.fixture
+def deliveries(spark):
+    def of(*versions):
         rows = [(workbook, name, START + timedelta(days=day)) for workbook, name, day in versions]
         return spark.createDataFrame(rows, "workbook_id bigint, file_name string, received_at timestamp")
 
+    return of
+
+
+def test_a_merge_replaces_the_versions_that_were_appended(loader, fresh_facts, deliveries):
+    loader.append(deliveries((1, "a", 1), (3, "b", 1), (4, "b", 2)))
+    loader.merge_deliveries(deliveries((2, "a", 2), (4, "b", 2)))
+    assert_same_table(loader.table.read(), fresh_facts.where("workbook_id IN (2, 4)"))
+    assert {found.workbook_id for found in loader.pending_workbooks().collect()} == {5, 6}
+
+
+def test_only_the_latest_version_of_a_file_stays(loader, fresh_facts, deliveries):
     # Workbook 9 has no rows, and still replaces workbook 3.
     loader.merge_deliveries(deliveries((1, "a", 1), (3, "b", 1), (5, "c", 1)))
     loader.merge_deliveries(deliveries((2, "a", 1), (9, "b", 2)))

@@ -6,10 +6,12 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from tallyfold.operators import similarity
 from tallyfold.operators.joins import join_by_key
 from tallyfold.operators.recode import rules_from_mapping
 from tallyfold.operators.shares import share_of_group
 from tallyfold.plans.inputs import Inputs
+from tallyfold.plans.load import facts
 from tallyfold.plans.load import queries as load
 from tallyfold.plans.load.allocate import allocate_purchases
 from tallyfold.plans.load.normalize import normalize_sheets
@@ -67,8 +69,33 @@ def test_the_allocation_reads_purchases_once_and_only_needed_street_columns(spar
     assert "BatchEvalPython" not in plan
 
 
-def test_normalising_with_few_rules_shuffles_nothing(spark, data_dir):
-    assert "Exchange hashpartitioning" not in executed_plan(load.normalize_sheets(spark, data_dir))
+def test_normalising_with_few_rules_shuffles_only_the_rules_and_never_through_one_task(spark, data_dir):
+    plan = executed_plan(load.normalize_sheets(spark, data_dir))
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)", plan)) == {"old_value"}
+    assert "Coalesce 1" not in plan and "SinglePartition" not in plan
+
+
+def test_building_the_facts_cleans_each_row_once(spark, data_dir, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows, purpose):
+        plans.append(executed_plan(rows))
+        return stage(rows, purpose)
+
+    monkeypatch.setattr(facts, "stage", noting_the_plan)
+    inputs = Inputs(spark, data_dir)
+    plans.append(executed_plan(facts.build_facts(inputs.normalized, stage(inputs.lookup, "lookup"))))
+    # One pass cleans the purchases, and one the rows of all other sheets.
+    assert "".join(plans).count("ArrowEvalPython") == 2
+
+
+def test_only_long_names_are_measured_in_python(spark, monkeypatch):
+    def refusing_short_names(first, second):
+        return 1 // (len(first) > 200)
+
+    monkeypatch.setattr(similarity, "bounded_edit_distance", refusing_short_names)
+    names = spark.createDataFrame([(stem + end,) for stem in ("ANDIN", "A" * 300) for end in "AO"], "text string")
+    assert [found.distance for found in similarity.close_texts(names).collect()] == [1, 1]
 
 
 def test_columns_that_nothing_reads_are_neither_cleaned_nor_recoded(spark, data_dir):
@@ -84,8 +111,11 @@ def test_a_wide_key_is_not_hashed_whole_because_planning_would_stall(spark):
     assert max(arguments.count("#") for arguments in re.findall(r"xxhash64\(([^)]*)\)", plan)) <= 3
 
 
-def test_the_register_goes_to_the_files_and_not_the_files_to_the_register(spark, data_dir):
-    assert re.search(r"BroadcastHashJoin .* Inner, BuildRight", executed_plan(Inputs(spark, data_dir).restored_files()))
+@pytest.mark.usefixtures("large_data_settings")
+def test_no_join_or_shuffle_moves_the_bytes_of_files(spark, data_dir):
+    plan = executed_plan(Inputs(spark, data_dir).restored_files())
+    assert "Join" not in plan
+    assert "content" not in plan[plan.index("Exchange") :]
 
 
 def test_the_top_customers_are_cut_before_the_shuffle(spark, data_dir):

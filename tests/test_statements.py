@@ -18,7 +18,7 @@ from tests.comparing import assert_matches_statement
 QUERY_MODULES = [
     import_module(found.name)
     for found in pkgutil.walk_packages(tallyfold.__path__, "tallyfold.")
-    if found.name.endswith(".queries")
+    if found.name.endswith(".queries") and found.name.startswith(("tallyfold.plans.", "tallyfold.streaming."))
 ]
 STATED_QUERIES = {
     name: function
@@ -47,7 +47,7 @@ def tables_with_odd_rows(data_root, tmp_path_factory) -> str:
             for old, new in pairs.items()
         ],
         "outlet_channels": [{"tipologia": "Agente Comercial.", "canal": "Otro"}, {"tipologia": "#"}, {}],
-        "documents": [{"doc_id": -1}, {"doc_id": -2, "text": "ß_-", "lang": "", "source": "Nº 5™\x1c\x85"}],
+        "documents": [{"doc_id": -1}, {"doc_id": -2, "text": "ß_-", "lang": "", "source": "Nº\u00a05™\x1c\x85"}],
         "orders": [{"o_orderkey": -key, "o_totalprice": price} for key, price in enumerate([80.0, 9.0, nan, None], 1)],
         "lineitem": [{"l_orderkey": key, "l_linenumber": 1, "l_extendedprice": weight} for key, weight in weights],
     }

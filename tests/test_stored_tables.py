@@ -73,12 +73,26 @@ def test_a_load_that_dies_halfway_changes_nothing(table, rows):
     assert reopened(table) == [("a", 2)]
 
 
-def test_reading_keys_visits_only_the_loads_that_hold_them(table, rows):
-    for number in range(10):
-        table.upsert(rows((str(number % 7), number)), ["key"])
-    found = table.read_keys(rows(("1", 0), ("5", 0), ("absent", 0)).select("key"))
-    assert_same_rows(rows_of(found), [("1", 8), ("5", 5)])
-    assert rows_of(table.read_keys(rows(("absent", 0)).select("key"))) == []
+def test_only_the_latest_copy_of_the_partitions_asked_for_is_read(table, rows):
+    for number in range(6):
+        table.rewrite_partitions(rows(("a", number)).selectExpr("*", "amount % 4 AS partition"), [number % 4])
+    table.rewrite_partitions(rows().selectExpr("*", "0 AS partition"), [2])
+    assert_same_rows(reopened(table), [("a", 3), ("a", 4), ("a", 5)])
+    found = table.read_partitions([1, 2, 9])
+    assert (rows_of(found), len(found.inputFiles())) == ([("a", 5)], 1)
+    assert rows_of(table.read_partitions([9])) == []
+    with pytest.raises(ValueError, match="by partitions"):
+        table.append(rows(("b", 1)))
+
+
+def test_a_load_that_finishes_after_a_later_one_is_still_noticed(table, rows, tmp_path):
+    for amount in range(3):
+        table.append(rows(("a", amount)))
+    entry, reader = tmp_path / "table" / "log" / "2.json", StoredTable(table.spark, table.path)
+    unfinished = entry.rename(entry.with_suffix(".draft"))
+    assert reader.read().count() == 2
+    unfinished.rename(entry)
+    assert reader.read().count() == 3
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):

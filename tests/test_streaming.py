@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tallyfold.plans.inputs import Inputs
 from tallyfold.sources.filesystem import Location
 from tallyfold.sources.stored import StoredTable
 from tallyfold.streaming import allocation, batches, monitoring
-from tests.builders import ODD_RULES, START, odd_rows, row_table
+from tests.builders import ODD_RULES, START, odd_rows, purchase, row_table, street
 from tests.comparing import assert_same_rows, rows_of, run_statement
 
 JOBS = {
@@ -72,9 +73,58 @@ def test_shuffled_arrivals_and_a_failure_in_mid_batch(spark, tables, tmp_path, m
             raise ConnectionError("lost")
 
     monkeypatch.setattr(batches, "MAX_LIVE_LOADS", 2)
+    monkeypatch.setattr(batches, "WORKBOOKS_PER_RANGE", 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
         patch.setattr(Location, "publish_text", die_after_the_first_write_of_the_second_batch)
         run()
     expected = run_statement(name, tables)
     assert len(expected) > 0
     assert_same_rows(rows_of(run().read().select(expected.column_names)), rows_of(expected))
+
+
+@pytest.fixture
+def deliver(spark, tables, tmp_path):
+    """Lets rows arrive, runs a job over what is new, and gives its table."""
+    landing, inputs = tmp_path / "landing", Inputs(spark, tables)
+    landing.mkdir()
+
+    def run(name: str, rows: list[dict]) -> StoredTable:
+        pq.write_table(row_table(rows), landing / f"{len(list(landing.iterdir()))}.parquet")
+        table = StoredTable(spark, str(tmp_path / "result"))
+        writer = JOBS[name](spark.readStream.schema(inputs.sheet_rows.schema).parquet(str(landing)), inputs, table)
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return table
+
+    return run
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_allocation", "stream_reconcile", "stream_unmatched_purchases", "stream_workbook_readiness"]
+)
+def test_a_batch_reads_no_more_files_as_unrelated_history_grows(deliver, monkeypatch, tmp_path, name):
+    read_parquet, files_read = DataFrameReader.parquet, []
+
+    def noting_the_files(reader, *paths):
+        frame = read_parquet(reader, *paths)
+        files_read.extend(file for file in frame.inputFiles() if "/result/" in file)
+        return frame
+
+    def cost_of_a_batch(*workbooks: int) -> int:
+        files_read.clear()
+        kinds = ((purchase, "1"), (street, "1"), (purchase, "2"))
+        deliver(name, [make(code, workbook_id=number) for number in workbooks for make, code in kinds])
+        return len(files_read)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", noting_the_files)
+    cost_of_a_batch(1)
+    early = cost_of_a_batch(1)
+    cost_of_a_batch(*range(1, 20_000, 2_000))
+    assert 0 < cost_of_a_batch(1) == early
+    assert not (tmp_path / "result" / "checkpoint" / "state").exists()
+
+
+def test_a_stream_that_has_lost_its_checkpoint_fails_instead_of_skipping_rows(deliver, tmp_path):
+    table = deliver("stream_daily_intake", [purchase()])
+    (tmp_path / "result" / "checkpoint").rename(tmp_path / "lost")
+    with pytest.raises(StreamingQueryException, match=f"{table.path} was filled by another stream"):
+        deliver("stream_daily_intake", [purchase()])

@@ -5,12 +5,21 @@ import re
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tallyfold.operators.columns import rename_columns
 from tallyfold.operators.recode import rules_from_mapping
 from tallyfold.plans.load.facts import build_facts
 from tallyfold.plans.load.folder import OutputFolder, load_and_reconcile
 from tallyfold.plans.load.normalize import normalize_sheets
 from tallyfold.schema import CODES, PURCHASE_SHEET, STANDARD_HEADERS, STREET_SHEET
-from tallyfold.sources.workbooks import RejectedWorkbook, scan_lookup, scan_workbooks, sheet_totals, validate_workbooks
+from tallyfold.sources.workbooks import (
+    RejectedWorkbook,
+    header_usage,
+    scan_lookup,
+    scan_workbooks,
+    sheet_as_written,
+    sheet_totals,
+    validate_workbooks,
+)
 from tallyfold.sources.xlsx import Workbook
 from tests.builders import EXAMPLE_LOOKUP, EXAMPLE_ROWS, EXAMPLE_RULES, lookup, purchase, row, sheet_rows
 from tests.comparing import assert_same_table, rows_of
@@ -97,6 +106,22 @@ def test_columns_are_found_by_header_and_gaps_are_kept(spark):
     assert sorted(rows_of(rows)) == [(2, "left", 7.5, None), (3, *blank), (4, "right", 0.1, None), (5, *blank)]
 
 
+def test_damage_at_the_end_of_a_long_sheet_rules_the_file_out_everywhere(spark):
+    rows = '<row><c t="inlineStr"><is><t>NIF</t></is></c></row>' + "<row><c><v>1234567</v></c></row>" * 9000
+    files = files_of(spark, {name: xlsx({"GC": rows + end}) for name, end in (("a.xlsx", "<row><"), ("b.xlsx", ""))})
+    assert validate_workbooks(files).where("status = 'unreadable'").select("file_id").collect() == [(0,)]
+    header_map = spark.createDataFrame(STANDARD_HEADERS.items(), "raw_header string, column_name string")
+    assert rows_of(header_usage(files, header_map)) == [("GC", "NIF", "nif", True, 1, 1)]
+    assert rows_of(sheet_as_written(files, "GC", STANDARD_HEADERS).groupBy("file_id").count()) == [(1, 9000)]
+
+
+@pytest.mark.parametrize("spellings", [["Linea", "Línea"], ["Línea", "Linea"]])
+def test_the_leftmost_spelling_of_a_column_wins_when_renaming(spark, spellings):
+    files = files_of(spark, {"a.xlsx": xlsx({"GC": [spellings, ["left", "right"], [None, "right"]]})})
+    renamed = rename_columns(sheet_as_written(files, "GC", STANDARD_HEADERS), STANDARD_HEADERS)
+    assert sorted(rows_of(renamed.select("row_no", "linea"))) == [(2, "left"), (3, "right")]
+
+
 def test_control_totals_skip_and_count_bad_cells(spark):
     contents = {
         "a.xlsx": xlsx({**sales_sheets(purchase(disc=cell) for cell in (2, "x", "-0.5")), "GC": "<broken"}),
@@ -134,21 +159,21 @@ def run_folder(spark, tmp_path):
 
 
 def test_a_folder_gives_the_facts_of_its_rows_and_names_every_other_file(spark, run_folder, tmp_path, caplog):
-    assert ("VENTA_NETA_COP", 240.0, 450.0) in rows_of(run_folder())
+    assert ("VENTA_NETA_COP", 480.0, 900.0) in rows_of(run_folder())
     output = OutputFolder(spark, str(tmp_path / "out"))
     assert dict(rows_of(output.files.read().select("file_name", "status"))) == {
         "zona 1+%20 [ñ].xlsx": "ok",
         "empty.xlsx": "unreadable",
-        "_hidden.xlsx": "unreadable",
+        "_hidden.xlsx": "ok",
         "~$zona.xlsx": "skipped",
     }
     assert "empty.xlsx is not loaded" in caplog.text
     normalized = normalize_sheets(sheet_rows(spark, EXAMPLE_ROWS), rules_from_mapping(spark, EXAMPLE_RULES))
     expected = build_facts(normalized, lookup(spark, EXAMPLE_LOOKUP))
-    assert_same_table(output.facts.read().drop("workbook_id"), expected.drop("workbook_id"))
+    assert_same_table(output.facts.read().drop("workbook_id"), expected.union(expected).drop("workbook_id"))
 
 
 def test_a_strict_load_fails_before_storing_anything(run_folder, tmp_path):
-    with pytest.raises(RejectedWorkbook, match="_hidden.xlsx"):
+    with pytest.raises(RejectedWorkbook, match="empty.xlsx"):
         run_folder(strict=True)
     assert not (tmp_path / "out").exists()
