@@ -2,7 +2,7 @@
 
 A shuffle with one row per word costs many times the size of the corpus, and sends a frequent word to one
 task as often as it occurs. Here a block of texts first reduces its words to distinct keys, and sends them
-as *cells*: one row per block and hash bucket, with the keys in an array. No key is sent more than once
+as *cells*: one row per block and hash bucket, with all its keys in one value. No key is sent more than once
 per block, and the number of buckets grows with the corpus, so neither a block nor a bucket outgrows a task.
 """
 
@@ -58,21 +58,17 @@ def count_buckets(texts: DataFrame) -> int:
     return 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
 
-def to_cells(buckets: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    """One row per bucket, with its entries of each column as a list. The entries must be sorted by bucket."""
-    starts, lengths = runs(buckets)
-    lists = {name: to_lists(values, lengths) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[starts].astype(np.int64), **lists})
-
-
 def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Shorten hashes to a bucket, in the high half, and 32 bits that tell the keys of that bucket apart."""
     return ((hashes >> 32) * np.uint64(buckets) >> 32 << 32) | (hashes & np.uint64(0xFFFFFFFF))
 
 
 def key_cells(keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """Cells of sorted short keys. Only their low halves are listed, as ``keys``."""
-    return to_cells(keys >> 32, keys=keys.astype(np.uint32).view(np.int32), **columns)
+    """One row per bucket of the sorted short keys, with lists of their low halves, ``keys``, and of ``columns``."""
+    starts, lengths = runs(keys >> 32)
+    listed = {"keys": keys.astype(np.uint32).view(np.int32), **columns}
+    lists = {name: to_lists(values, lengths) for name, values in listed.items()}
+    return pa.record_batch({"bucket": (keys[starts] >> 32).view(np.int64), **lists})
 
 
 def keys_in(cells: pa.Table) -> np.ndarray:

@@ -7,8 +7,9 @@
 Decoding joins the ids with the token-byte table, which is as small as the vocabulary and goes to every task.
 """
 
+from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,50 +18,82 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfold.llm.arrays import from_binary, list_lengths, offsets_of, runs, sums_of, to_binary, to_lists
-from tallyfold.llm.blocks import Blocks, count_buckets, schema_of, to_cells
+from tallyfold.llm.arrays import from_binary, list_lengths, list_values, offsets_of, runs, sums_of, to_binary, to_lists
+from tallyfold.llm.blocks import Blocks, count_buckets, schema_of
 from tallyfold.llm.frames import texts_of
 from tallyfold.llm.vocabulary import ENCODING_BLOCK_BYTES, Vocabulary, pre_tokenize
 
 _WHOLE_WORD = r"[\s\S]+"
-
-
-def _explode(texts: pa.Array, buckets: int) -> tuple[pa.RecordBatch, pa.ListArray]:
-    """The cells of a block's distinct words, and for each position of each text the word's place in those cells."""
-    pre_tokens = pre_tokenize(texts)
-    words = pre_tokens.values.dictionary
-    spellings = words.view(pa.binary()).to_numpy(zero_copy_only=False)
-    bucket = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words)) % np.uint64(buckets)
-    order = np.argsort(bucket, kind="stable")
-    places = pa.array(np.argsort(order), pa.int32()).take(pre_tokens.values.indices)
-    return to_cells(bucket[order], words=words.take(order)), pa.ListArray.from_arrays(pre_tokens.offsets, places)
-
-
-def _encode_words(cells: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Answer each cell with the ids of its words. Only the distinct words of one bucket are held at a time."""
+# A cell lists its words in one value, each followed by this byte, which UTF-8 never uses.
+_WORD_END = b"\xff"
+_IDS_PER_STEP = 1 << 18
+
+
+class _Exploded:
+    """A block of texts as its distinct words, the bucket of each, and the word at each position."""
+
+    def __init__(self, block: pa.RecordBatch, buckets: int):
+        self._doc_ids, self._pre_tokens = block["doc_id"], pre_tokenize(block["text"])
+        self._words = self._pre_tokens.values.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self._words), np.uint64, len(self._words))
+        self._buckets = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        self._positions = self._pre_tokens.values.indices.to_numpy()
+        self._by_frequency = np.argsort(-np.bincount(self._positions), kind="stable")
+
+    def cells(self) -> pa.RecordBatch:
+        """The words of each bucket, the more frequent first."""
+        order = self._by_frequency[np.argsort(self._buckets[self._by_frequency], kind="stable")]
+        starts, _ = runs(self._buckets[order])
+        cells = [_WORD_END.join([*words, b""]) for words in np.split(self._words[order], starts)[1:]]
+        buckets = self._buckets[order[starts]].astype(np.int64)
+        return pa.record_batch({"bucket": buckets, "words": pa.array(cells, pa.binary())})
+
+    def layout(self) -> pa.RecordBatch:
+        """One row with all that is needed to put the answers in place.
+
+        A position holds its word's frequency rank. Ranks are mostly small, so they compress best byte by byte.
+        """
+        ranks = np.argsort(self._by_frequency).astype("<u4")[self._positions]
+        parts = {
+            "doc_ids": self._doc_ids,
+            "n_words": list_lengths(self._pre_tokens),
+            "buckets": self._buckets[self._by_frequency],
+            "rank_bytes": ranks.view(np.uint8).reshape(-1, 4).T.ravel(),
+        }
+        return pa.record_batch({name: to_lists(values, np.array([len(values)])) for name, values in parts.items()})
+
+
+def _encode_words(cells: DataFrame, vocabulary: Vocabulary, end_mark: np.unsignedinteger) -> DataFrame:
+    """Answer each cell with the ids of its words, each word's followed by ``end_mark``.
+
+    A word is in one bucket only, so remembering the words of the current bucket encodes each just once.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_once, current = cache(vocabulary.encoder(_WHOLE_WORD)), None
+        merge, current = vocabulary.encoder(_WHOLE_WORD), None
+        ids_of = cache(lambda word: array(end_mark.dtype.char, [*merge(word.decode()), end_mark]).tobytes())
         for batch in batches:
-            buckets = batch["bucket"].to_numpy()
-            for start, length in zip(*runs(buckets)):
-                if buckets[start] != current:
-                    encode_once.cache_clear()
-                    current = buckets[start]
-                asked = batch.slice(start, length)
-                words = asked["words"].flatten().dictionary_encode()
-                ids = pa.array(map(encode_once, words.dictionary.to_numpy(zero_copy_only=False)), pa.list_(pa.int32()))
-                answers = to_lists(ids.take(words.indices), list_lengths(asked["words"]))
-                yield asked.select(["bucket", "block"]).append_column("ids", answers)
+            answers = []
+            for bucket, words in zip(batch["bucket"].to_pylist(), batch["words"]):
+                if bucket != current:
+                    ids_of.cache_clear()
+                    current = bucket
+                answers.append(b"".join(map(ids_of, words.as_py().split(_WORD_END)[:-1])))
+            yield batch.select(["bucket", "block"]).append_column("ids", pa.array(answers, pa.binary()))
 
     by_bucket = cells.repartition("bucket").sortWithinPartitions("bucket")
-    return by_bucket.mapInArrow(encode, "bucket long, block binary, ids array<array<int>>")
+    return by_bucket.mapInArrow(encode, "bucket long, block binary, ids binary")
 
 
-def _reassemble(block: pa.RecordBatch, answers: pa.Table) -> pa.RecordBatch:
-    by_position = answers["ids"].combine_chunks().flatten().take(block["places"].values)
-    ids = pa.ListArray.from_arrays(by_position.offsets.take(block["places"].offsets), by_position.values)
-    return pa.record_batch({"doc_id": block["doc_id"], "ids": ids})
+def _reassemble(layout: pa.RecordBatch, answers: pa.Table, end_mark: np.unsignedinteger) -> pa.RecordBatch:
+    answered = np.frombuffer(b"".join(answers["ids"].to_pylist()), end_mark.dtype)
+    lengths = np.diff(np.flatnonzero(answered == end_mark), prepend=-1) - 1
+    by_bucket = to_lists(answered[answered != end_mark].astype(np.int32), lengths)
+    by_rank = by_bucket.take(np.argsort(np.argsort(list_values(layout["buckets"]), kind="stable")))
+    by_position = by_rank.take(list_values(layout["rank_bytes"]).reshape(4, -1).T.ravel().view("<u4"))
+    borders = by_position.offsets.take(offsets_of(list_values(layout["n_words"])))
+    ids = pa.ListArray.from_arrays(borders, by_position.values)
+    return pa.record_batch({"doc_id": layout["doc_ids"].flatten(), "ids": ids})
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = ENCODING_BLOCK_BYTES) -> DataFrame:
@@ -71,13 +104,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int =
     """
     texts = texts_of(docs)
     blocks, buckets = Blocks(texts, block_bytes), count_buckets(texts)
-
-    def positions(block: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch({"doc_id": block["doc_id"], "places": _explode(block["text"], buckets)[1]})
-
-    words = blocks.ask(lambda block: _explode(block["text"], buckets)[0], "bucket long, words array<string>")
-    schema = f"{schema_of(texts, 'doc_id')}, ids array<int>"
-    return blocks.join(_encode_words(words, vocabulary), _reassemble, schema, carry=positions)
+    end_mark = np.min_scalar_type(vocabulary.size).type(vocabulary.size)
+    cells = blocks.ask(lambda block: _Exploded(block, buckets).cells(), "bucket long, words binary")
+    return blocks.join(
+        _encode_words(cells, vocabulary, end_mark),
+        partial(_reassemble, end_mark=end_mark),
+        f"{schema_of(texts, 'doc_id')}, ids array<int>",
+        carry=lambda block: _Exploded(block, buckets).layout(),
+    )
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -91,4 +125,9 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
         known = sums_of(tokens.is_null().to_numpy(zero_copy_only=False), lengths) == 0
         return pc.if_else(pc.and_(known, lists.is_valid()), to_binary(data, offsets[offsets_of(lengths)]), None)
 
-    return F.arrow_udf(join_bytes, "binary")(ids)
+    def in_steps(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in columns:
+            for start, length in zip(*runs(list_lengths(lists).cumsum() // _IDS_PER_STEP)):
+                yield join_bytes(lists.slice(start, length))
+
+    return F.arrow_udf(in_steps, "binary")(ids)
