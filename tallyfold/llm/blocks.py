@@ -20,14 +20,24 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.arrays import from_binary, list_lengths, list_values, offsets_of, runs, to_lists
 
-BLOCK_BYTES = 4 << 20
-BUCKET_BYTES = 8 << 20
+BLOCK_BYTES = "spark.tallyfold.blockBytes"
+
 # Each row weighs this much more than its text, which bounds the rows in a block of empty texts.
 _ROW_BYTES = 64
 
 BlockFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
+def block_bytes(texts: DataFrame) -> int:
+    """The text in a block: the session's ``BLOCK_BYTES``, or 4 MiB. Larger blocks trade memory for fuller cells."""
+    return int(texts.sparkSession.conf.get(BLOCK_BYTES, str(4 << 20)))
+
+
+def encoding_block_bytes(texts: DataFrame) -> int:
+    """Encoding needs less memory per byte than hashing, and costs less the more words repeat within a block."""
+    return 2 * block_bytes(texts)
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows into blocks that hold at most ``size`` bytes of ``text`` plus one whole text."""
 
@@ -43,8 +53,9 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield pa.concat_batches([part for _, part in parts])
 
 
-def map_blocks(texts: DataFrame, function: BlockFunction, schema: str, size: int = BLOCK_BYTES) -> DataFrame:
+def map_blocks(texts: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
     """Apply ``function`` to every block of ``texts``."""
+    size = block_bytes(texts)
     return texts.mapInArrow(lambda batches: map(function, in_blocks(batches, size)), schema)
 
 
@@ -54,8 +65,8 @@ def schema_of(frame: DataFrame, *columns: str) -> str:
 
 
 def count_buckets(texts: DataFrame) -> int:
-    """So many buckets that each gets the keys of about ``BUCKET_BYTES`` of text."""
-    return 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+    """So many buckets that each gets about as many keys as two blocks hold."""
+    return 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (2 * block_bytes(texts))
 
 
 def short_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -103,9 +114,9 @@ class Blocks:
     between the readings fails the job instead of giving wrong rows.
     """
 
-    def __init__(self, texts: DataFrame, size: int = BLOCK_BYTES):
+    def __init__(self, texts: DataFrame, size: int | None = None):
         self._texts = texts.sortWithinPartitions(F.xxhash64("text"), *texts.columns)
-        self._size = size
+        self._size = size or block_bytes(texts)
 
     def ask(self, cells_of: BlockFunction, schema: str) -> DataFrame:
         """The rows that ``cells_of`` makes of each block, with the block's id added as ``block``."""

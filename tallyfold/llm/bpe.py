@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.arrays import from_binary, list_lengths, list_values, offsets_of, runs, sums_of, to_binary, to_lists
-from tallyfold.llm.blocks import Blocks, count_buckets, schema_of
+from tallyfold.llm.blocks import Blocks, count_buckets, encoding_block_bytes, schema_of
 from tallyfold.llm.frames import texts_of
-from tallyfold.llm.vocabulary import ENCODING_BLOCK_BYTES, Vocabulary, pre_tokenize
+from tallyfold.llm.vocabulary import Vocabulary, pre_tokenize
 
 _WHOLE_WORD = r"[\s\S]+"
 # A cell lists its words in one value, each followed by this byte, which UTF-8 never uses.
@@ -96,14 +96,14 @@ def _reassemble(layout: pa.RecordBatch, answers: pa.Table, end_mark: np.unsigned
     return pa.record_batch({"doc_id": layout["doc_ids"].flatten(), "ids": ids})
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = ENCODING_BLOCK_BYTES) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and the token ``ids`` of its whole ``text``, for every row of ``docs``.
 
     A null or empty text has no ids. The spelling of a special token is ordinary text. Rows with a null or
     repeated ``doc_id`` are encoded like any other, and an empty table gives an empty result.
     """
     texts = texts_of(docs)
-    blocks, buckets = Blocks(texts, block_bytes), count_buckets(texts)
+    blocks, buckets = Blocks(texts, encoding_block_bytes(texts)), count_buckets(texts)
     end_mark = np.min_scalar_type(vocabulary.size).type(vocabulary.size)
     cells = blocks.ask(lambda block: _Exploded(block, buckets).cells(), "bucket long, words binary")
     return blocks.join(

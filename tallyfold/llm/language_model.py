@@ -26,7 +26,6 @@ from tallyfold.llm.words import extend_hash, hash_words
 from tallyfold.operators.joins import join_by_key
 
 _END = 0
-_NGRAMS_PER_SHARD = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -73,12 +72,13 @@ def _count_words(block: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"word": tokens[starts].view(np.int64), "count": counts})
 
 
-def train_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12) -> NgramModel:
+def train_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12, shard_ngrams: int = 4_000_000) -> NgramModel:
     """Count all n-grams up to ``order`` in every ``text`` and store them in the filter.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark per text; they
     are told apart by 64-bit hashes. A null text is empty, and repeated rows count each time. With 12
-    ``bits_per_entry`` about one probe in a hundred finds something that is not there.
+    ``bits_per_entry`` about one probe in a hundred finds something that is not there. One task counts and
+    stores about ``shard_ngrams`` occurrences at a time; raise that together with the block size.
     """
     if order < 1:
         raise ValueError("the order is at least 1")
@@ -87,7 +87,7 @@ def train_model(docs: DataFrame, order: int = 2, bits_per_entry: int = 12) -> Ng
     word_counts = settle(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
     totals = word_counts.selectExpr(f"sum(if(word = {_END}, count, 0))", "sum(count)", "count(*)").first()
     text_count, tokens, distinct_tokens = (total or 0 for total in totals)
-    buckets = 1 + tokens * order // _NGRAMS_PER_SHARD
+    buckets = 1 + tokens * order // shard_ngrams
 
     def tally(block: pa.RecordBatch) -> pa.RecordBatch:
         return count_cells(_ngram_keys(*_tokens(block["text"]), order, buckets).ravel())

@@ -21,7 +21,6 @@ from tallyfold.llm.blocks import BlockFunction
 from tallyfold.llm.cross_polytope import CrossPolytopeHash
 from tallyfold.llm.frames import settle
 from tallyfold.operators.hints import spread
-from tallyfold.operators.joins import join_by_key
 
 _PAIRS = "query_id long, vec_id long, score double"
 _VALUES_PER_STEP = 2 << 20

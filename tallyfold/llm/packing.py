@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.llm.arrays import from_binary, list_lengths, list_values, offsets_of, owners_of, to_binary
-from tallyfold.llm.blocks import in_blocks, schema_of
+from tallyfold.llm.blocks import encoding_block_bytes, in_blocks, schema_of
 from tallyfold.llm.frames import settle_numbered, whole_text
-from tallyfold.llm.vocabulary import ENCODING_BLOCK_BYTES, Vocabulary, encode_block
+from tallyfold.llm.vocabulary import Vocabulary, encode_block
 from tallyfold.operators.running import running_totals
 
 ID_TYPE = np.dtype("<u4")
@@ -49,9 +49,11 @@ class DeficitRoundRobin:
 
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary, end_id: int, stored_type: np.dtype) -> DataFrame:
+    size = encoding_block_bytes(docs)
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
-        for block in in_blocks(batches, ENCODING_BLOCK_BYTES):
+        for block in in_blocks(batches, size):
             lists = encode_block(block["text"], encoder)
             lengths = list_lengths(lists)
             ids = np.insert(list_values(lists).astype(stored_type), lengths.cumsum(), end_id)

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfold.llm.arrays import list_lengths
-from tallyfold.llm.blocks import in_blocks
+from tallyfold.llm.blocks import encoding_block_bytes, in_blocks
 from tallyfold.llm.frames import settle, whole_text
-from tallyfold.llm.vocabulary import ENCODING_BLOCK_BYTES, Vocabulary, encode_block
+from tallyfold.llm.vocabulary import Vocabulary, encode_block
 from tallyfold.operators.running import running_totals
 
 
@@ -29,10 +29,11 @@ def length_histogram(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null or empty text has length 0, repeated rows count each time, and an empty table gives no rows.
     """
+    size = encoding_block_bytes(docs)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = vocabulary.encoder()
-        for block in in_blocks(batches, ENCODING_BLOCK_BYTES):
+        for block in in_blocks(batches, size):
             yield pa.record_batch({"n_tokens": list_lengths(encode_block(block["text"], encoder))})
 
     lengths = docs.select(whole_text().alias("text")).mapInArrow(measure, "n_tokens long")

@@ -15,8 +15,6 @@ from tallyfold.llm.arrays import from_binary, to_binary
 
 # The split pattern that byte-level BPE vocabularies are trained with. Merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A larger block has a smaller share of distinct words, but encoding takes about 15 times its size in memory.
-ENCODING_BLOCK_BYTES = 8 << 20
 
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()])
 

@@ -61,8 +61,8 @@ def test_frequent_tokens_are_indexed_only_in_combinations():
 
 
 @pytest.mark.parametrize("similarity", [Similarity(4, 0.85, (2, 4)), Similarity(2, 0.7, (1,)), Similarity()])
-def test_groups_equal_those_of_all_pairs(spark, similarity, monkeypatch):
-    monkeypatch.setattr(blocks, "BUCKET_BYTES", 9_000)
+def test_groups_equal_those_of_all_pairs(spark, similarity, settings):
+    settings({blocks.BLOCK_BYTES: "3000"})
     texts = drifting_texts()
     least = list(range(len(texts)))
     for pair in all_links(texts, similarity):

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyfold.llm import bloom, language_model, queries
+from tallyfold.llm import blocks, bloom, queries
 from tallyfold.llm.language_model import Smoothing, score_documents, train_model
 from tests.comparing import assert_matches_statement, assert_same_rows, assert_same_table, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
@@ -54,15 +54,14 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
 
 
 @pytest.mark.parametrize("order", [2, 3])
-def test_a_roomy_filter_gives_the_scores_of_a_dictionary(spark, order, monkeypatch):
-    monkeypatch.setattr(language_model, "_NGRAMS_PER_SHARD", 5_000)
-    model = train_model(documents(spark, TRAINING), order, bits_per_entry=1024)
+def test_a_roomy_filter_gives_the_scores_of_a_dictionary(spark, order):
+    model = train_model(documents(spark, TRAINING), order, bits_per_entry=1024, shard_ngrams=5_000)
     assert_same_rows(rows_of(score_documents(documents(spark, SCORED), model)), plain_scores(order, Smoothing()))
 
 
-def test_scores_are_the_same_without_any_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "_NGRAMS_PER_SHARD", 5_000)
-    docs, model = documents(spark, SCORED), train_model(documents(spark, TRAINING))
+def test_scores_are_the_same_without_any_broadcast(spark, settings):
+    settings({blocks.BLOCK_BYTES: "3000"})
+    docs, model = documents(spark, SCORED), train_model(documents(spark, TRAINING), shard_ngrams=5_000)
     for words in (0, 50):
         shuffled = score_documents(docs, model, broadcast_bytes=0, broadcast_words=words)
         assert_same_table(shuffled, score_documents(docs, model))

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 import regex
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as examples
 from hypothesis import strategies as st
 
 from tallyfold.llm import blocks, bpe, queries
@@ -37,27 +38,33 @@ def encoder(vocabulary):
     return vocabulary.encoder()
 
 
-@settings(max_examples=400, deadline=None)
+@examples(max_examples=400, deadline=None)
 @given(AWKWARD_TEXTS)
 def test_splitting_by_phrase_equals_splitting_whole_texts(texts):
     assert pre_tokenize(pa.array(texts)).to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
-@settings(max_examples=400, deadline=None)
+@examples(max_examples=400, deadline=None)
 @given(texts=AWKWARD_TEXTS)
 def test_a_tokenizer_file_gives_the_ids_of_its_library(encoder, library_ids, texts):
     assert encode_block(pa.array(texts), encoder).to_pylist() == list(map(library_ids, texts))
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(multilingual, tiktoken_ids):
+    text = "".join(f"{chr(code)}'s \n\n{chr(code)} " for code in [*range(0x3400), *range(0x10000, 0x12000)])
+    merge = multilingual.encoder(r"[\s\S]+")
+    assert [n for word in pre_tokenize(pa.array([text]))[0].as_py() for n in merge(word)] == tiktoken_ids(text)
+
+
 def test_a_tokenizer_of_another_kind_is_refused(tokenizer_dir):
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         Vocabulary.from_tokenizer_file(tokenizer_dir / "word_bpe_49k.json")
 
 
-def test_odd_rows_over_many_blocks_and_buckets_encode_and_decode(spark, multilingual, tiktoken_ids, monkeypatch):
-    monkeypatch.setattr(blocks, "BUCKET_BYTES", 9_000)
+def test_odd_rows_over_many_blocks_and_buckets_encode_and_decode(spark, multilingual, tiktoken_ids, settings):
+    settings({blocks.BLOCK_BYTES: "400"})
     rows = [*ODD_ROWS, *((100 + seed, prose(seed % 20, 80)) for seed in range(60))]
-    encoded = bpe.encode_documents(documents(spark, rows), multilingual, block_bytes=1_500)
+    encoded = bpe.encode_documents(documents(spark, rows), multilingual)
     found = rows_of(encoded.withColumn("decoded", bpe.decode("ids", multilingual)))
     expected = [(doc_id, tiktoken_ids(text), (text or "").encode()) for doc_id, text in rows]
     assert sorted(found, key=str) == sorted(expected, key=str)
