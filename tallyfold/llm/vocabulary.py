@@ -2,13 +2,13 @@
 
 import base64
 import json
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 
 from tallyfold.llm.arrays import from_binary, to_binary
@@ -78,11 +78,26 @@ def map_phrases(texts: pa.Array, function: Callable[[list[str]], pa.ListArray])
     return pa.ListArray.from_arrays(results.offsets.take(np.searchsorted(cuts, offsets)), results.values)
 
 
+def _split_pattern_for(alphabet: set[str]) -> re.Pattern:
+    """``SPLIT_PATTERN`` with its character classes spelt out for texts of this alphabet.
+
+    Which characters are letters depends on the Unicode version, so tiktoken itself is asked.
+    """
+    plain_bytes = Vocabulary({bytes([code]): code for code in range(256)})
+    letters, numbers, spaces = (
+        re.escape(bytes(plain_bytes.encoder(kind)("".join(sorted(alphabet | {"a", "1", " "})))).decode())
+        for kind in (r"\p{L}", r"\p{N}", r"\s")
+    )
+    words = f" ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|{words}|[{spaces}]+(?![^{spaces}])|[{spaces}]+")
+
+
 def pre_tokenize(texts: pa.Array) -> pa.ListArray:
     """The matches of ``SPLIT_PATTERN`` in each text, as references into a dictionary of the distinct ones."""
 
     def split(phrases: list[str]) -> pa.ListArray:
-        words = pa.array(map(regex.compile(SPLIT_PATTERN).findall, phrases), pa.list_(pa.string()))
+        pattern = _split_pattern_for(set("".join(phrases)))
+        words = pa.array(map(pattern.findall, phrases), pa.list_(pa.string()))
         return pa.ListArray.from_arrays(words.offsets, words.values.dictionary_encode())
 
     return map_phrases(texts, split)
