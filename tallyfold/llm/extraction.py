@@ -6,7 +6,8 @@ good. The second pass gives the blocks that remain in doubt the label of their n
 
 Markup is evidence too. Menus, adverts, comments and the like are bad whatever they say. Where a page marks
 its article, the edges of the article count as good neighbours, and a lack of stop words within it, as in
-tables or unlisted languages, only leaves a block in doubt.
+tables or unlisted languages, only leaves a block in doubt. Where it does not, the blocks that share a
+container with a good one get the same benefit of the doubt.
 """
 
 from collections.abc import Iterable, Sequence
@@ -104,18 +105,29 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label], edge: Label) -> l
     return kept
 
 
+def _of_marked_zone(blocks: Sequence[Block], zone: Zone, rules: BlockRules) -> list[Block]:
+    within = [block for block in blocks if block.zone is zone]
+    return _inherit(within, [rules.classify(block, in_article=True) for block in within], edge=Label.GOOD)
+
+
+def _of_unmarked_page(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
+    labels = [rules.classify(block, in_article=False) for block in blocks]
+    if Label.GOOD not in labels and Label.NEARLY_GOOD in labels:
+        # An article of only middling paragraphs still needs one to inherit from.
+        middling = (place for place, label in enumerate(labels) if label is Label.NEARLY_GOOD)
+        labels[max(middling, key=lambda place: len(blocks[place].text))] = Label.GOOD
+    with_prose = {block.container for block, label in zip(blocks, labels) if label is Label.GOOD and block.container}
+    for place, block in enumerate(blocks):
+        if block.container in with_prose and labels[place] is not Label.GOOD:
+            labels[place] = Label.BAD if rules.classify(block, in_article=True) is Label.BAD else Label.NEARLY_GOOD
+    return _inherit(blocks, labels, edge=Label.BAD)
+
+
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of the marked article, or else of the main region, or else of the whole page."""
     blocks = list(split_page(html))
-
-    def good_blocks(zone: Zone) -> list[Block]:
-        marked = zone is not Zone.PAGE
-        within = [block for block in blocks if block.zone is zone or not marked]
-        labels = [rules.classify(block, marked) for block in within]
-        return _inherit(within, labels, Label.GOOD if marked else Label.BAD)
-
-    kept = good_blocks(Zone.ARTICLE) or good_blocks(Zone.MAIN) or good_blocks(Zone.PAGE)
-    return "\n".join(block.text for block in kept)
+    marked = _of_marked_zone(blocks, Zone.ARTICLE, rules) or _of_marked_zone(blocks, Zone.MAIN, rules)
+    return "\n".join(block.text for block in marked or _of_unmarked_page(blocks, rules))
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterator
 from enum import Enum, auto
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 # Elements of the HTML standard by what they do to text.
@@ -13,6 +14,7 @@ _BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table "
     "tbody td tfoot th thead tr ul".split()
 )
+_CONTAINER_TAGS = frozenset("article center div main section td".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SELF_ENDING_TAGS = frozenset("dd dt li option p td th tr".split())
 _HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -54,15 +56,19 @@ class Zone(Enum):
 
 
 class Block(NamedTuple):
+    """``container`` numbers the nearest division, section or table cell around the text, and is 0 without one."""
+
     text: str
     link_chars: int
     zone: Zone
+    container: int
     is_heading: bool
 
 
 class _Element(NamedTuple):
     tag: str
     zone: Zone
+    container: int
 
 
 def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
@@ -94,17 +100,20 @@ class _OpenElements:
     """The elements around a place in the page. End tags may be missing or stray."""
 
     def __init__(self):
-        self._stack, self.tags = [_Element("", Zone.PAGE)], Counter()
+        self._stack, self._tags = [_Element("", Zone.PAGE, 0)], Counter()
+        self._containers = count(1)
 
-    @property
-    def zone(self) -> Zone:
-        return self._stack[-1].zone
+    def run_of(self, text: str) -> Block:
+        """Text that stands at this place."""
+        _, zone, container = self._stack[-1]
+        link_chars = len(" ".join(text.split())) if self._tags["a"] else 0
+        return Block(text, link_chars, zone, container, any(map(self._tags.get, _HEADING_TAGS)))
 
     def close(self, tag: str) -> None:
         closed = None
-        while self.tags[tag] and closed != tag:
+        while self._tags[tag] and closed != tag:
             closed = self._stack.pop().tag
-            self.tags[closed] -= 1
+            self._tags[closed] -= 1
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -112,8 +121,10 @@ class _OpenElements:
         if tag == "a" or (tag in _SELF_ENDING_TAGS and self._stack[-1].tag == tag):
             self.close(tag)
         if tag not in _VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            self._stack.append(_Element(tag, _zone(tag, attributes, self.zone)))
-            self.tags[tag] += 1
+            outer = self._stack[-1]
+            container = next(self._containers) if tag in _CONTAINER_TAGS else outer.container
+            self._stack.append(_Element(tag, _zone(tag, attributes, outer.zone), container))
+            self._tags[tag] += 1
 
 
 def _finish(runs: list[Block]) -> Iterator[Block]:
@@ -133,9 +144,7 @@ def split_page(html: str) -> Iterator[Block]:
     parts = [*_MARKUP.split(html), None, "/", "html", ""]
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
-            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
-            link_chars = len(" ".join(text.split())) if elements.tags["a"] else 0
-            runs.append(Block(text, link_chars, elements.zone, any(map(elements.tags.get, _HEADING_TAGS))))
+            runs.append(elements.run_of(unescape(_LONG_REFERENCE.sub(r"&#\1", text))))
             after_break = after_break and text.isspace()
         if not tag:
             continue
@@ -144,7 +153,7 @@ def split_page(html: str) -> Iterator[Block]:
             yield from _finish(runs)
             runs = []
         if tag == "br":
-            runs.append(Block(" ", 0, elements.zone, False))
+            runs.append(elements.run_of(" "))
             after_break = True
         elif closing:
             elements.close(tag)

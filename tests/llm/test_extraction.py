@@ -31,6 +31,8 @@ def paragraphs(*blocks: str) -> str:
         ([MENU, "<h2>Boats</h2>", LONG, "<h2>More</h2>", MENU], ["Boats", LONG]),
         ([LONG, "Short.", MEDIUM, MENU, MEDIUM, MENU], [LONG, "Short.", MEDIUM]),
         ([LONG, f"© {MEDIUM}"], [LONG]),
+        ([MENU, MEDIUM, "Short.", MEDIUM, "Print"], [MEDIUM, "Short.", MEDIUM]),
+        (["Log in", "<div>", "Lead.", LONG, KEYWORDS, "End.", "</div>", "Print"], ["Lead.", LONG, KEYWORDS, "End."]),
         ([f'<p><a href="/x">{LONG}</a></p>'], []),
     ],
 )
