@@ -4,7 +4,7 @@ This is "Learn then Test" (Angelopoulos et al., 2021). Each rule has a fixed lad
 labelled documents of a stratum, which serve for nothing else, an exact binomial test asks of each cutoff
 whether it rejects less than the rule's share of the allowed risk. Testing a ladder from its loose end
 needs no correction; strata and rules are corrected for by Bonferroni. Of the cutoffs that pass, the one
-that separates the labels best is used.
+that separates the labels best is used, unless earlier rules already remove all the junk that it would.
 
 If the labelled documents are a random draw, then with the stated confidence and in all strata at once,
 the rules reject at most the stated share of the good documents that passed the base checks.
@@ -100,7 +100,7 @@ def select_cutoffs(measured: DataFrame, labels: DataFrame, control: RiskControl
     passed = measured.where("NOT base_failed").select("doc_id", "stratum", _steps(control).alias("steps"))
     # A repeated row is no further evidence.
     holdout = join_by_key(passed, verdicts, ["doc_id"]).distinct()
-    rungs = holdout.selectExpr("stratum", "is_good", "posexplode(steps) AS (rule, step)")
+    rungs = holdout.selectExpr("doc_id", "stratum", "is_good", "posexplode(steps) AS (rule, step)")
     counts = [F.expr("count_if(is_good) AS good"), F.expr("count_if(NOT is_good) AS bad")]
     histogram = settle(rungs.groupBy("stratum", "rule", "step").agg(*counts), "rungs")
 
@@ -118,7 +118,11 @@ def select_cutoffs(measured: DataFrame, labels: DataFrame, control: RiskControl
     gain = F.col("bad_rejected") - control.rejection_cost * F.col("good_rejected")
     best = F.max_by(F.struct("cutoff", "good_rejected", "n_good", "bad_rejected"), F.struct(gain, "cutoff"))
     chosen = certified.where(gain > 0).groupBy("stratum", "rule").agg(best.alias("best"))
-    return chosen.select("stratum", "rule", "best.*")
+    cutoffs = settle(chosen.select("stratum", "rule", "best.*"), "certified")
+
+    caught = join_by_key(rungs.where("NOT is_good"), cutoffs, ["stratum", "rule"], also="step >= cutoff")
+    needed = caught.groupBy("stratum", "doc_id").agg(F.min("rule").alias("rule")).select("stratum", "rule").distinct()
+    return join_by_key(cutoffs, needed, ["stratum", "rule"], "left_semi")
 
 
 def _judge(docs: DataFrame, labels: DataFrame, control: RiskControl, *carried: Column) -> DataFrame:

@@ -64,6 +64,13 @@ def test_the_true_risk_is_within_the_bound_in_every_stratum(spark):
     assert all(0.02 < 1 - row.cutoff / 1000 <= 0.05 for row in cutoffs)
 
 
+def test_a_rule_that_removes_no_further_junk_is_not_used(spark):
+    measured = spark.range(2000).selectExpr("id AS doc_id", "0 AS stratum", "false base_failed", "int(id > 99) quality")
+    rules = {"first": "int(doc_id < 60)", "redundant": "int(doc_id < 30)", "further": "int(doc_id BETWEEN 50 AND 99)"}
+    cutoffs = select_cutoffs(measured, measured, RiskControl(rules=rules))
+    assert sorted(rows_of(cutoffs.select("rule", "bad_rejected"))) == [(0, 60), (2, 50)]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     """Symbols mark junk in prose and where the language is null, but are normal in code. 'rare' has few labels."""
