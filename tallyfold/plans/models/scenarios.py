@@ -67,13 +67,12 @@ def simulate_budget(
     grain = list(dict.fromkeys([*key, *conditions]))
     require_columns(facts, grain)
     cells = sum_by(of_sale_type(facts, DIRECT, PURCHASE), grain, ("ppto_neto_kg", "ppto_neto_cop", "ppto_dctos"))
-    discounts = "sum(ppto_dctos * price * volume * discount)"
     return (
         cells.select("*", F.inline(F.array(*map(_factors, scenarios, scenarios.values()))))
         .groupBy("scenario", *key)
         .agg(
             F.expr("sum(ppto_neto_kg * volume) AS budget_kg"),
-            F.expr(f"{discounts} AS discounts_cop"),
-            F.expr(f"sum((ppto_neto_cop + ppto_dctos) * price * volume) - {discounts} AS net_cop"),
+            F.expr("sum(ppto_dctos * price * volume * discount) AS discounts_cop"),
+            F.expr("sum((ppto_neto_cop + ppto_dctos * (1 - discount)) * price * volume) AS net_cop"),
         )
     )
