@@ -14,7 +14,7 @@ from tallyfold.sources.stored import StoredTable
 MAX_LIVE_LOADS = 32
 
 # So many consecutive workbook ids are stored, read and rewritten together. Existing tables depend on the number.
-WORKBOOKS_PER_RANGE = 1024
+WORKBOOKS_PER_RANGE = 64
 
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:

@@ -10,6 +10,7 @@ from tallyfold.plans.load.folder import OutputFolder, load_workbooks
 from tallyfold.plans.load.normalize import outlet_rows, standardize
 from tallyfold.schema import FACT_COLUMNS, STANDARD_HEADERS
 from tallyfold.sources.folders import FolderWatch
+from tallyfold.sources.staging import scratch_folder
 from tallyfold.streaming.batches import for_each_batch
 
 
@@ -51,7 +52,7 @@ def watch_and_load(
     writer.start().awaitTermination()
     if every:
         clock = spark.readStream.format("rate").load().writeStream.trigger(processingTime=every)
-        clock.foreachBatch(look_and_load).start().awaitTermination()
+        clock.foreachBatch(look_and_load).start(checkpointLocation=scratch_folder(spark, "clock")).awaitTermination()
 
 
 def append_outlet_facts(rows: DataFrame, lookup: DataFrame, folder: str) -> DataStreamWriter:
