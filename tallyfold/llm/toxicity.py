@@ -28,22 +28,27 @@ _SCORING_BYTES = 256 << 10
 _VERDICT = "struct<score: double, spans: array<struct<start: long, end: long>>>"
 
 
+def spellings(hashes: np.ndarray, heads: np.ndarray) -> Iterator[np.ndarray]:
+    """The whole word of each token, and then its prefixes of several lengths."""
+    yield hashes
+    yield from (heads & np.uint64(256**length - 1) for length in _PREFIX_BYTES)
+
+
 class Tokens:
     """The lower-cased runs of letters and digits in a block of texts.
 
-    A token is described by its ``spellings``, the whole word and its prefixes, and by its two neighbours.
+    A token is described by its ``spellings`` and by its two neighbours.
     """
 
     def __init__(self, texts: pa.Array):
         # Both steps put one code point in the place of one, so offsets stay those of the original text.
         self._words = Words(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_SEPARATORS, " "), _SEPARATORS)
         self.counts, self.is_first = self._words.counts, first_marks(self._words.counts)
-        whole = self._words.hashes()
-        self.spellings = [whole, *self._words.prefixes(_PREFIX_BYTES)]
-        self.neighbours = [np.roll(whole, 1) * ~self.is_first, np.roll(whole * ~self.is_first, -1)]
+        self.hashes, self.heads = self._words.hashes(), self._words.heads()
+        self.neighbours = [np.roll(self.hashes, 1) * ~self.is_first, np.roll(self.hashes * ~self.is_first, -1)]
 
     def chains(self) -> Chains:
-        kinds = enumerate([*self.spellings, *self.neighbours])
+        kinds = enumerate([*spellings(self.hashes, self.heads), *self.neighbours])
         features = [extend_hash(values, np.uint64(kind)) >> 64 - FEATURE_BITS for kind, values in kinds]
         return Chains(np.array(features, np.int32), self.is_first)
 

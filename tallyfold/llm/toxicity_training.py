@@ -5,6 +5,7 @@ whole documents are labelled, a token counts as toxic if it stands in a toxic do
 stem is significantly, and many times, more frequent in toxic documents than in the others.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyfold.llm.blocks import in_blocks
 from tallyfold.llm.crf import fit_field
 from tallyfold.llm.frames import settle, texts_of, whole_text
-from tallyfold.llm.toxicity import Tokens, ToxicityModel, evidence
+from tallyfold.llm.toxicity import Tokens, ToxicityModel, evidence, spellings
 from tallyfold.llm.words import extend_hash
 from tallyfold.operators.joins import join_by_key
 
@@ -56,32 +57,31 @@ def _sample(labelled: DataFrame, examples: DataFrame, bound: SampleBound) -> lis
     return list(in_blocks(weighted.to_batches(), _BATCH_BYTES))
 
 
-def _cues(spellings: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The spellings that mark toxic texts, by a likelihood-ratio test on their occurrences."""
-    values, value = np.unique(spellings, return_inverse=True)
-    observed = np.array([np.bincount(value, toxic), np.bincount(value, ~toxic)])
-    shares = np.array([[toxic.sum() + 1], [(~toxic).sum() + 1]]) / (len(toxic) + 2)
+def _cues(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """The spellings that mark toxic texts, by a likelihood-ratio test on their occurrences in both kinds."""
+    (values, counts), in_clean = np.unique(in_toxic, return_counts=True), np.sort(in_clean)
+    observed = np.array([counts, in_clean.searchsorted(values, "right") - in_clean.searchsorted(values)])
+    shares = np.array([[len(in_toxic) + 1], [len(in_clean) + 1]]) / (len(in_toxic) + len(in_clean) + 2)
     surprise = (observed * np.log(np.maximum(observed, 1) / (shares * observed.sum(axis=0)))).sum(axis=0)
-    in_toxic, in_clean = observed / shares
-    return values[(surprise >= _CUE_SIGNIFICANCE) & (in_toxic >= _CUE_LIFT * in_clean)]
+    toxic_rate, clean_rate = observed / shares
+    return values[(surprise >= _CUE_SIGNIFICANCE) & (toxic_rate >= _CUE_LIFT * clean_rate)]
 
 
-def _tags_from_labels(batches: list[pa.RecordBatch]) -> list[np.ndarray]:
-    if not batches:
-        return []
-    spellings, contexts, labels = [], [], []
-    for batch in batches:
-        tokens = Tokens(batch["text"])
-        labels.append(np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), tokens.counts))
-        spellings.append(tokens.spellings)
-        contexts.append(extend_hash(extend_hash(*tokens.neighbours), tokens.spellings[0]) + labels[-1])
+def _occurrences(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """For each token: its text's label, its hash and head, and a hash of it with that label and its neighbours."""
+    tokens = Tokens(batch["text"])
+    toxic = np.repeat(batch["toxic"].to_numpy(zero_copy_only=False), tokens.counts)
+    return toxic, tokens.hashes, tokens.heads, extend_hash(extend_hash(*tokens.neighbours), tokens.hashes) + toxic
+
+
+def _tags_from_labels(batches: list[pa.RecordBatch]) -> np.ndarray:
+    toxic, hashes, heads, contexts = map(np.concatenate, zip(*map(_occurrences, batches)))
     # A word counts once between the same neighbours, or every word of a much-copied toxic text would be a cue.
-    _, independent = np.unique(np.concatenate(contexts), return_index=True)
-    toxic = np.concatenate(labels)
-    tags = np.zeros(len(toxic), bool)
-    for kind in map(np.concatenate, zip(*spellings)):
-        tags[toxic] |= np.isin(kind[toxic], _cues(kind[independent], toxic[independent]))
-    return np.split(tags, np.cumsum([len(part) for part in labels])[:-1])
+    counted, tags = np.zeros((2, len(toxic)), bool)
+    counted[np.unique(contexts, return_index=True)[1]] = True
+    for kind in spellings(hashes, heads):
+        tags[toxic] |= np.isin(kind[toxic], _cues(kind[counted & toxic], kind[counted & ~toxic]))
+    return tags
 
 
 def _tags_from_spans(batch: pa.RecordBatch) -> np.ndarray:
@@ -107,11 +107,13 @@ def _fit_logistic(inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -
     return coefficients
 
 
-def _fit(batches: list[pa.RecordBatch], tags: list[np.ndarray]) -> ToxicityModel:
-    described = [(tokens.chains(), tokens.counts) for tokens in (Tokens(batch["text"]) for batch in batches)]
-    field = fit_field([(chains, marks) for (chains, _), marks in zip(described, tags)], _STEPS)
+def _fit(batches: list[pa.RecordBatch], tags_of: Callable[[list[pa.RecordBatch]], np.ndarray]) -> ToxicityModel:
     if not batches:
-        return ToxicityModel(field, _PRIOR_COEFFICIENTS)
+        return ToxicityModel(fit_field([], _STEPS), _PRIOR_COEFFICIENTS)
+    tags = tags_of(batches)
+    described = [(tokens.chains(), tokens.counts) for tokens in (Tokens(batch["text"]) for batch in batches)]
+    tags_by_batch = np.split(tags, np.cumsum([counts.sum() for _, counts in described]))
+    field = fit_field([(chains, own) for (chains, _), own in zip(described, tags_by_batch)], _STEPS)
     inputs = np.concatenate([evidence(field.marginals(chains)[0], counts) for chains, counts in described])
     sample = pa.Table.from_batches(batches)
     weights = sample["weight"].to_numpy()
@@ -128,7 +130,7 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame, bound: SampleBound = Sam
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
     keys = texts.selectExpr("doc_id", "xxhash64(text) AS key", "octet_length(text) AS bytes")
     batches = _sample(join_by_key(keys, known, ["doc_id"]), texts.select("text"), bound)
-    return _fit(batches, _tags_from_labels(batches))
+    return _fit(batches, _tags_from_labels)
 
 
 def fit_from_spans(annotated: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
@@ -139,5 +141,4 @@ def fit_from_spans(annotated: DataFrame, bound: SampleBound = SampleBound()) ->
     spans = F.expr("coalesce(filter(spans, span -> span.start < span.end), array()) AS spans")
     examples = annotated.select(whole_text().alias("text"), spans)
     labelled = examples.selectExpr("xxhash64(text) AS key", "octet_length(text) AS bytes", "size(spans) > 0 AS toxic")
-    batches = _sample(labelled, examples, bound)
-    return _fit(batches, [_tags_from_spans(batch) for batch in batches])
+    return _fit(_sample(labelled, examples, bound), lambda batches: np.concatenate([*map(_tags_from_spans, batches)]))

@@ -36,14 +36,13 @@ class Words:
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return eights[places] & _LOW_BYTES[np.minimum(lengths, 8)]
 
-    def prefixes(self, lengths: tuple[int, ...]) -> list[np.ndarray]:
-        """For each of ``lengths``, up to 8, the first so many bytes of each word as a number."""
-        heads = self._read(self.starts, self.lengths)
-        return [heads & _LOW_BYTES[length] for length in lengths]
+    def heads(self) -> np.ndarray:
+        """The first eight bytes of each word as a number, the first byte lowest."""
+        return self._read(self.starts, self.lengths)
 
     def hashes(self) -> np.ndarray:
         """A hash of all the bytes of each word."""
-        hashes = mix(self._read(self.starts, self.lengths))
+        hashes = mix(self.heads())
         long = np.flatnonzero(self.lengths > 8)
         further = (self.lengths[long] - 1) // 8
         word, skipped = np.repeat(long, further), 8 * ranges(1, further)
