@@ -20,6 +20,7 @@ from tallyfold.llm.arrays import from_binary, list_lengths, list_values, offsets
 from tallyfold.llm.blocks import encoding_block_bytes, in_blocks, schema_of
 from tallyfold.llm.frames import settle_numbered, whole_text
 from tallyfold.llm.vocabulary import Vocabulary, encode_block
+from tallyfold.operators.hints import growing
 from tallyfold.operators.running import running_totals
 
 ID_TYPE = np.dtype("<u4")
@@ -124,7 +125,7 @@ def _overlaps(queued: DataFrame, slots: DataFrame, stripe: int) -> DataFrame:
         return ranges.withColumn("stripe", F.expr(stripes))
 
     begin, end = F.greatest("doc_from", "slot_from"), F.least("doc_to", "slot_to")
-    met = striped(queued, "doc").join(striped(slots, "slot"), ["queue", "stripe"])
+    met = striped(queued, "doc").join(growing(striped(slots, "slot")), ["queue", "stripe"])
     piece = F.struct(
         (begin - F.col("doc_from")).alias("start"),
         (end - begin).alias("length"),
