@@ -114,13 +114,12 @@ class Blocks:
     between the readings fails the job instead of giving wrong rows.
     """
 
-    def __init__(self, texts: DataFrame, size: int | None = None):
+    def __init__(self, texts: DataFrame):
         self._texts = texts.sortWithinPartitions(F.xxhash64("text"), *texts.columns)
-        self._size = size or block_bytes(texts)
 
     def ask(self, cells_of: BlockFunction, schema: str) -> DataFrame:
         """The rows that ``cells_of`` makes of each block, with the block's id added as ``block``."""
-        size = self._size
+        size = block_bytes(self._texts)
 
         def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, block in enumerate(in_blocks(batches, size)):
