@@ -23,7 +23,6 @@ from tallyfold.llm.blocks import Blocks, count_buckets, schema_of
 from tallyfold.llm.frames import texts_of
 from tallyfold.llm.vocabulary import Vocabulary, pre_tokenize
 
-_WHOLE_WORD = r"[\s\S]+"
 # A cell lists its words in one value, each followed by this byte, which UTF-8 never uses.
 _WORD_END = b"\xff"
 _IDS_PER_STEP = 1 << 18
@@ -70,7 +69,7 @@ def _encode_words(cells: DataFrame, vocabulary: Vocabulary, end_mark: np.unsigne
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merge, current = vocabulary.encoder(_WHOLE_WORD), None
+        merge, current = vocabulary.match_encoder(), None
         ids_of = cache(lambda word: array(end_mark.dtype.char, [*merge(word.decode()), end_mark]).tobytes())
         for batch in batches:
             answers = []

@@ -5,6 +5,8 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +17,10 @@ from tallyfold.llm.arrays import from_binary, to_binary
 
 # The split pattern that byte-level BPE vocabularies are trained with. Merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WHOLE_WORD = r"[\s\S]+"
 
+# tiktoken's own search for the pattern overflows its stack on a million white space characters in a row.
+_LONGEST_SAFE_SPLIT = 100_000
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [chr(code).encode()[0] for code in range(0x3001) if chr(code).isspace()])
 
 
@@ -56,10 +61,21 @@ class Vocabulary:
         tokens = {number: token for token, number in self.ids.items()}
         return pa.array(map(tokens.get, range(self.size)), pa.binary())
 
-    def encoder(self, pattern: str = SPLIT_PATTERN) -> Callable[[str], list[int]]:
+    def match_encoder(self, pattern: str = WHOLE_WORD) -> Callable[[str], list[int]]:
         """A function that merges the bytes of each match of ``pattern``. It takes a moment to build."""
         return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self.ids, special_tokens={}).encode_ordinary
 
+    def encoder(self) -> Callable[[str], list[int]]:
+        """A function that gives the ids of a text of any length."""
+        split_and_merge, word_encoder = self.match_encoder(SPLIT_PATTERN), cache(self.match_encoder)
+
+        def encode(text: str) -> list[int]:
+            if len(text) <= _LONGEST_SAFE_SPLIT:
+                return split_and_merge(text)
+            return list(chain.from_iterable(map(word_encoder(), _split_pattern_for(set(text)).findall(text))))
+
+        return encode
+
 
 def map_phrases(texts: pa.Array, function: Callable[[list[str]], pa.ListArray]) -> pa.ListArray:
     """Cut texts into phrases, give ``function`` each distinct one once, and chain its lists for each text.
@@ -85,7 +101,7 @@ def _split_pattern_for(alphabet: set[str]) -> re.Pattern:
     """
     plain_bytes = Vocabulary({bytes([code]): code for code in range(256)})
     letters, numbers, spaces = (
-        re.escape(bytes(plain_bytes.encoder(kind)("".join(sorted(alphabet | {"a", "1", " "})))).decode())
+        re.escape(bytes(plain_bytes.match_encoder(kind)("".join(sorted(alphabet | {"a", "1", " "})))).decode())
         for kind in (r"\p{L}", r"\p{N}", r"\s")
     )
     words = f" ?[{letters}]+| ?[{numbers}]+| ?[^{spaces}{letters}{numbers}]+"

@@ -50,9 +50,14 @@ def test_a_tokenizer_file_gives_the_ids_of_its_library(encoder, library_ids, tex
     assert encode_block(pa.array(texts), encoder).to_pylist() == list(map(library_ids, texts))
 
 
+def test_a_million_spaces_in_a_row_are_encoded(encoder, library_ids):
+    text = "it's" + " " * 1_100_000 + "\nover. Yes"
+    assert encode_block(pa.array([text]), encoder).to_pylist() == [library_ids(text)]
+
+
 def test_every_character_is_split_as_tiktoken_splits_it(multilingual, tiktoken_ids):
     text = "".join(f"{chr(code)}'s \n\n{chr(code)} " for code in [*range(0x3400), *range(0x10000, 0x12000)])
-    merge = multilingual.encoder(r"[\s\S]+")
+    merge = multilingual.match_encoder()
     assert [n for word in pre_tokenize(pa.array([text]))[0].as_py() for n in merge(word)] == tiktoken_ids(text)
 
 
