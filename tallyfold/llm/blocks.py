@@ -51,6 +51,8 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
     for _, parts in groupby(numbered_parts(), itemgetter(0)):
         yield pa.concat_batches([part for _, part in parts])
+    # A Python worker outlives its task, and would otherwise sit idle on the memory of its largest block.
+    pa.default_memory_pool().release_unused()
 
 
 def map_blocks(texts: DataFrame, function: BlockFunction, schema: str) -> DataFrame:
@@ -144,7 +146,9 @@ class Blocks:
             if carried.num_rows != 1:
                 raise RuntimeError("the texts changed between two readings; write them to a table first")
             block = pa.ipc.open_stream(carried["rows"][0].as_buffer()).read_next_batch()
-            return pa.Table.from_batches([finish(block, answered.sort_by("bucket"))])
+            finished = finish(block, answered.sort_by("bucket"))
+            pa.default_memory_pool().release_unused()
+            return pa.Table.from_batches([finished])
 
         blocks = self.ask(lambda block: pa.record_batch({"rows": [_compress(carry(block))]}), "rows binary")
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
