@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyfold.llm.blocks import map_blocks, schema_of
 from tallyfold.llm.frames import whole_text
-from tallyfold.llm.page_blocks import Block, Zone, split_page
+from tallyfold.llm.page_blocks import Block, Zone, readings
 
 # The most frequent function words of English, German, French and Spanish, one language to a string.
 STOP_WORDS = frozenset(
@@ -125,9 +125,11 @@ def _of_unmarked_page(blocks: Sequence[Block], rules: BlockRules) -> list[Block]
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of the marked article, or else of the main region, or else of the whole page."""
-    blocks = list(split_page(html))
-    marked = _of_marked_zone(blocks, Zone.ARTICLE, rules) or _of_marked_zone(blocks, Zone.MAIN, rules)
-    return "\n".join(block.text for block in marked or _of_unmarked_page(blocks, rules))
+    for blocks in readings(html):
+        marked = _of_marked_zone(blocks, Zone.ARTICLE, rules) or _of_marked_zone(blocks, Zone.MAIN, rules)
+        if kept := marked or _of_unmarked_page(blocks, rules):
+            return "\n".join(block.text for block in kept)
+    return ""
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:

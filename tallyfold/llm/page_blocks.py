@@ -2,10 +2,10 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from enum import Enum, auto
 from html import unescape
-from itertools import count
+from itertools import takewhile
 from typing import NamedTuple
 
 # Elements of the HTML standard by what they do to text.
@@ -32,7 +32,16 @@ _ARTICLE_NAMES = frozenset(
     "article article-body article-content articlebody entry-content post-body post-content".split()
 )
 # Names such as "has-sidebar" or "tag-social" describe a layout or a topic, not the element.
-_DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
+_DESCRIPTIVE_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
+# Headings that open reader comments or teasers, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"""[\d\W]*+(?:(?:reader\ |user\ )?comments?|replies|leave\ a\ (?:comment|reply)|related\ (?:articles|posts|stories)
+      | (?:leser)?kommentare?|commentaires?|comentarios?)[\d\W]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# Layouts are often named after the furniture that they make room for, as in "content-sidebar-wrap".
+_LAYOUT_NAME = re.compile("sidebar|widget", re.IGNORECASE)
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 _MARKUP = re.compile(
     r"""<!(?=--).*?(?:-->|\Z)
@@ -66,9 +75,17 @@ class Block(NamedTuple):
 
 
 class _Element(NamedTuple):
+    """``suspect`` numbers the outermost furniture around the element if that may be a layout, and is else 0."""
+
     tag: str
     zone: Zone
     container: int
+    suspect: int
+
+
+def _words_of(name: str) -> set[str]:
+    """The words of a name, read both ways: "sideBar" may be one word and "cookieBanner" two."""
+    return {*re.findall("[a-z]+", name.lower()), *map(str.lower, _NAME_WORD.findall(name))}
 
 
 def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
@@ -76,13 +93,13 @@ def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
         return outer
     names, words = [], ()
     if attributes:
-        values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-        if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        if "hidden" in values or _HIDING_STYLE.search(values.get("style", "").lower()):
             return Zone.FURNITURE
         # The id of a heading or section is usually made from its title, and says nothing about its role.
         kinds = ("class", "role", "itemprop") if tag in _HEADING_TAGS else ("class", "role", "itemprop", "id")
-        names = [name for kind in kinds for name in values.get(kind, "").split()]
-        parts = (re.findall("[a-z]+", name) for name in names)
+        written = " ".join(values.get(kind, "") for kind in kinds)
+        names, parts = written.lower().split(), map(_words_of, written.split())
         words = {word for of_name in parts if _DESCRIPTIVE_WORDS.isdisjoint(of_name) for word in of_name}
     if tag == "main" or ("main" in names and _FURNITURE_WORDS.isdisjoint(words) and tag not in _FURNITURE_TAGS):
         return outer if outer is Zone.ARTICLE else Zone.MAIN
@@ -99,13 +116,29 @@ def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
 class _OpenElements:
     """The elements around a place in the page. End tags may be missing or stray."""
 
-    def __init__(self):
-        self._stack, self._tags = [_Element("", Zone.PAGE, 0)], Counter()
-        self._containers = count(1)
+    def __init__(self, layouts: Collection[int] = ()):
+        self._stack, self._tags = [_Element("", Zone.PAGE, 0, 0)], Counter()
+        self._layouts, self._titled, self._divided = layouts, set(), set()
+        self._opened = self._opened_at_last_block = 0
+
+    def layouts(self) -> set[int]:
+        """The suspects that hold a title and marked parts of their own, as a whole page does."""
+        return self._titled & self._divided
+
+    def judge_heading(self, block: Block) -> Block:
+        """Turn a division into furniture if ``block`` is its first and is a heading such as "12 Comments"."""
+        is_first, self._opened_at_last_block = block.container > self._opened_at_last_block, self._opened
+        if not (is_first and block.is_heading and not self._tags["h1"] and _FURNITURE_HEADING.fullmatch(block.text)):
+            return block
+        inside = list(takewhile(lambda element: element.container == block.container, reversed(self._stack)))
+        if not inside or inside[-1].tag not in ("div", "section"):
+            return block
+        self._stack[-len(inside) :] = [element._replace(zone=Zone.FURNITURE) for element in reversed(inside)]
+        return block._replace(zone=Zone.FURNITURE)
 
     def run_of(self, text: str) -> Block:
         """Text that stands at this place."""
-        _, zone, container = self._stack[-1]
+        _, zone, container, _ = self._stack[-1]
         link_chars = len(" ".join(text.split())) if self._tags["a"] else 0
         return Block(text, link_chars, zone, container, any(map(self._tags.get, _HEADING_TAGS)))
 
@@ -121,10 +154,21 @@ class _OpenElements:
         if tag == "a" or (tag in _SELF_ENDING_TAGS and self._stack[-1].tag == tag):
             self.close(tag)
         if tag not in _VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-            outer = self._stack[-1]
-            container = next(self._containers) if tag in _CONTAINER_TAGS else outer.container
-            self._stack.append(_Element(tag, _zone(tag, attributes, outer.zone), container))
-            self._tags[tag] += 1
+            self._push(tag, attributes)
+
+    def _push(self, tag: str, attributes: str) -> None:
+        self._opened += 1
+        outer, number = self._stack[-1], self._opened
+        zone = outer.zone if number in self._layouts else _zone(tag, attributes, outer.zone)
+        suspect = outer.suspect
+        if zone is Zone.FURNITURE and outer.zone is not Zone.FURNITURE:
+            suspect = number if tag == "form" or (tag == "div" and _LAYOUT_NAME.search(attributes)) else 0
+        elif suspect and tag == "h1":
+            self._titled.add(suspect)
+        elif suspect and tag in _BLOCK_TAGS and _zone(tag, attributes, Zone.PAGE) is not Zone.PAGE:
+            self._divided.add(suspect)
+        self._stack.append(_Element(tag, zone, number if tag in _CONTAINER_TAGS else outer.container, suspect))
+        self._tags[tag] += 1
 
 
 def _finish(runs: list[Block]) -> Iterator[Block]:
@@ -135,12 +179,12 @@ def _finish(runs: list[Block]) -> Iterator[Block]:
         yield longest._replace(text=text, link_chars=sum(run.link_chars for run in runs))
 
 
-def split_page(html: str) -> Iterator[Block]:
+def _split(html: str, elements: _OpenElements) -> Iterator[Block]:
     """The blocks that hold text, in page order, with references decoded and white space made single spaces.
 
     A block ends at a block-level tag or at two line breaks in a row. Scripts, styles and comments are skipped.
     """
-    elements, runs, after_break = _OpenElements(), [], False
+    runs, after_break = [], False
     parts = [*_MARKUP.split(html), None, "/", "html", ""]
     for text, closing, tag, attributes in zip(parts[::5], parts[2::5], parts[3::5], parts[4::5]):
         if text:
@@ -150,7 +194,7 @@ def split_page(html: str) -> Iterator[Block]:
             continue
         tag = tag.lower()
         if runs and (tag in _BLOCK_TAGS or (tag == "br" and after_break)):
-            yield from _finish(runs)
+            yield from map(elements.judge_heading, _finish(runs))
             runs = []
         if tag == "br":
             runs.append(elements.run_of(" "))
@@ -159,3 +203,11 @@ def split_page(html: str) -> Iterator[Block]:
             elements.close(tag)
         else:
             elements.open(tag, attributes)
+
+
+def readings(html: str) -> Iterator[list[Block]]:
+    """The blocks of a page, and if a form or a seeming sidebar wraps the page, once more without heeding that."""
+    elements = _OpenElements()
+    yield list(_split(html, elements))
+    if layouts := elements.layouts():
+        yield list(_split(html, _OpenElements(layouts)))

@@ -50,6 +50,33 @@ def test_a_marked_article_is_kept_whole_and_its_surroundings_go(wrapper):
     assert main_text(page).splitlines() == ["Boats", KEYWORDS, LONG, "The end."]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><nav>Home</nav><article>{story}</article><footer>{other}</footer></form>",
+        '<div class="content-sidebar-wrap"><div>{story}</div><div class=sidebar>{other}</div></div>',
+        '<article class="post comments-open">{story}</article>',
+        "<div class=cookieBanner>{other}</div><div>{story}</div><div id=sideBar>{other}</div>",
+        "<div>{story}</div><div><h3>12 Comments</h3><div>{other}</div></div>",
+        "<article>{story}<section><h2><b>Kommentare</b> (1)</h2><article>{other}</article></section></article>",
+        "<div><div><h4>Related posts:</h4>{other}</div><div>{story}</div></div>",
+    ],
+)
+def test_layouts_whose_markup_misleads_or_says_nothing(layout):
+    page = layout.format(story=paragraphs("<h1>Boats</h1>", LONG), other=paragraphs(" ".join([MEDIUM] * 3)))
+    assert main_text(page).splitlines() == ["Boats", LONG]
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div class=sidebar", "div class=modal"])
+def test_a_page_of_nothing_but_furniture_stays_empty(wrapper):
+    assert main_text(f"<{wrapper}><h1>Log in</h1><p>{LONG}<label>Name</label><button>Send</button>") == ""
+
+
+def test_an_article_may_be_about_comments():
+    page = paragraphs("<div><h1>Comments</h1>", LONG, "<h2>Comments</h2>", LONG, "</div>")
+    assert main_text(page).splitlines() == ["Comments", LONG] * 2
+
+
 @pytest.mark.parametrize(
     ("inside", "text"),
     [
