@@ -3,6 +3,9 @@
 Every vector is hashed into every table. Queries travel to the buckets that they probe and are ranked there
 exactly, on the original vectors. A bucket with many rows or many queries is cut into tiles of bounded size.
 
+The tables are searched in passes, so the shuffle holds only a few copies of the vectors at a time. A query
+carries the score of its k-th neighbour so far into the next pass, whose tiles leave out what is worse.
+
 How many buckets a query must probe depends on the data, so it is measured: a bounded sample of the queries
 is answered by brute force, and the number of probes is the smallest that finds enough of those answers.
 """
@@ -31,12 +34,18 @@ class SearchSettings:
     """``recall`` is reached on at most ``sample_queries`` queries; a tile has about ``tile_rows`` of each side."""
 
     tables: int = 8
+    tables_per_pass: int = 2
     bucket_rows: int = 1024
     tile_rows: int = 2048
     recall: float = 0.96
     sample_queries: int = 256
     seed: int = 0
 
+    def __post_init__(self):
+        sizes = (self.tables, self.tables_per_pass, self.bucket_rows, self.tile_rows, self.sample_queries)
+        if min(sizes) < 1 or not 0 < self.recall <= 1:
+            raise ValueError("counts are at least 1, and the recall above 0 and up to 1")
+
 
 @dataclass(frozen=True)
 class Search:
@@ -50,7 +59,11 @@ class Search:
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     valid = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0))
-    return valid.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
+    return valid.select(F.col("vec_id").cast("long"), "embedding")
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, dimensions: int) -> np.ndarray:
@@ -66,8 +79,10 @@ def _map_slices(rows: DataFrame, size: int, function: BlockFunction, schema: str
     return rows.mapInArrow(apply, schema)
 
 
-def _rank_tile(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int, dimensions: int) -> pa.RecordBatch:
-    """The ``k`` best of ``rows`` for each of ``queries``."""
+def _rank_tile(
+    queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int, dimensions: int, floors: np.ndarray | float = -np.inf
+) -> pa.RecordBatch:
+    """The ``k`` best of ``rows`` for each of ``queries``; those that score below its floor may be left out."""
     asking, offered = _matrix(queries, dimensions), _matrix(rows, dimensions)
     query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
     eligible = query_ids[:, None] != ids
@@ -75,7 +90,8 @@ def _rank_tile(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int, dimen
         # A matrix product rounds differently from place to place. It only shortlists, with room for its error.
         products = np.where(eligible, asking @ offered.T, -np.inf)
         error = 4 * dimensions * np.finfo(float).eps * np.abs(asking).sum(axis=1) * np.abs(offered).max()
-        eligible &= ~(products < (np.partition(products, -k, axis=1)[:, -k] - error)[:, None])
+        bars = np.fmax(np.partition(products, -k, axis=1)[:, -k], floors)
+        eligible &= ~(products < (bars - error)[:, None])
     query, row = np.nonzero(eligible)
     scores = np.zeros(len(query))
     for ours, theirs in zip(asking.T, offered.T):
@@ -124,8 +140,8 @@ def _with_buckets(vectors: DataFrame, hashing: CrossPolytopeHash, count: int) ->
 
 
 def _candidates(queries: DataFrame, rows: DataFrame, k: int, dimensions: int, tile_rows: int) -> DataFrame:
-    """Rank each query against the rows that share one of its ``buckets``."""
-    queries, rows = (side.withColumn("bucket", F.explode("buckets")) for side in (queries, rows))
+    """Rank each query against the rows that share one of its ``buckets`` and may reach its ``floor``."""
+    queries, rows = (side.withColumn("bucket", F.explode("buckets")).drop("buckets") for side in (queries, rows))
     entries = queries.selectExpr("bucket", "true AS asks").union(rows.selectExpr("bucket", "false"))
     parts = entries.groupBy("bucket").agg(
         F.expr(f"1 + count_if(asks) div {tile_rows} AS query_parts"),
@@ -136,20 +152,34 @@ def _candidates(queries: DataFrame, rows: DataFrame, k: int, dimensions: int, ti
     def tiled(side: DataFrame, own: str, other: str):
         """Deal a crowded bucket's entries out to parts, and repeat each for every part of the other side."""
         tiles = side.join(crowded, "bucket", "left").selectExpr(
-            "vec_id",
-            "embedding",
-            "bucket",
+            *side.columns,
             f"pmod(xxhash64(vec_id), coalesce({own}_parts, 1)) AS {own}_part",
             f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part",
         )
         return spread(tiles, "bucket", "query_part", "row_part").groupBy("bucket", "query_part", "row_part")
 
     def rank(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_rank_tile(asking, offered, k, dimensions)])
+        floors = asking["floor"].fill_null(-math.inf).to_numpy()
+        return pa.Table.from_batches([_rank_tile(asking, offered, k, dimensions, floors)])
 
     return tiled(queries, "query", "row").cogroup(tiled(rows, "row", "query")).applyInArrow(rank, _PAIRS)
 
 
+def _with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add ``floor``, the score of a query's ``k``-th neighbour, or null while it has fewer."""
+    last = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS floor")
+    return queries.join(last, "vec_id", "left")
+
+
+def _choose_hashing(queries: DataFrame, vectors: DataFrame, settings: SearchSettings) -> CrossPolytopeHash:
+    """Tables wide enough for the longest vector, whose buckets get about ``bucket_rows`` distinct ones or fewer."""
+    longest = F.max(F.size("embedding"))
+    dimensions, distinct = vectors.agg(longest, F.approx_count_distinct(F.xxhash64("embedding"))).first()
+    dimensions = max(dimensions or 1, queries.agg(longest).first()[0] or 1)
+    bits = (distinct // settings.bucket_rows).bit_length()
+    return CrossPolytopeHash(dimensions, settings.tables, bits, settings.seed)
+
+
 def search(queries: DataFrame, vectors: DataFrame, k: int, settings: SearchSettings = SearchSettings()) -> Search:
     """For each query, the ``k`` vectors with the largest inner product. Both have ``vec_id`` and ``embedding``.
 
@@ -161,23 +191,28 @@ def search(queries: DataFrame, vectors: DataFrame, k: int, settings: SearchSetti
     no part. A repeated id counts once, with its least vector. Shorter vectors are filled up with zeros. If
     either table is empty, so is the result.
     """
-    if k < 1 or not 0 < settings.recall <= 1:
-        raise ValueError("k is at least 1, and the recall above 0 and up to 1")
-    queries = settle(_usable(queries), "queries")
+    if k < 1:
+        raise ValueError("k is at least 1")
+    queries, vectors = settle(_one_per_id(_usable(queries)), "queries"), _usable(vectors)
+    hashing = _choose_hashing(queries, vectors, settings)
     # Ties go to smaller ids, so of identical vectors only the first k + 1 can ever be returned.
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    distinct = settle(_usable(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
-    dimensions = distinct.union(queries).agg(F.max(F.size("embedding"))).first()[0] or 1
-    bits = (distinct.count() // settings.bucket_rows).bit_length()
-
-    hashing = CrossPolytopeHash(dimensions, settings.tables, bits, settings.seed)
+    distinct = _one_per_id(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
     rows = _with_buckets(distinct, hashing, 1)
     probes, recall = _tune_probes(queries, rows, hashing, k, settings)
-    probed = _candidates(_with_buckets(queries, hashing, probes), rows, k, dimensions, settings.tile_rows)
-    found = settle(_best(probed, k), "neighbours")
+    queries = _with_buckets(queries, hashing, probes)
+
+    def improve(found: DataFrame, asking: DataFrame, offered: DataFrame) -> DataFrame:
+        fresh = _candidates(asking, offered, k, hashing.dimensions, settings.tile_rows)
+        return settle(_best(found.drop("rank").union(fresh), k), "neighbours")
+
+    found, step = _best(rows.sparkSession.createDataFrame([], _PAIRS).limit(0), k), settings.tables_per_pass
+    for table in range(0, hashing.tables, step):
+        probed, homes = (F.slice("buckets", table * count + 1, step * count) for count in (probes, 1))
+        asking = _with_floors(queries, found, k).withColumn("buckets", probed)
+        found = improve(found, asking, rows.withColumn("buckets", homes))
 
-    lacking = queries.join(found.where(F.col("rank") == k).selectExpr("query_id AS vec_id"), "vec_id", "left_anti")
+    lacking = _with_floors(queries, found, k).where("floor IS NULL")
     if not lacking.isEmpty():
-        together = (side.withColumn("buckets", F.array(F.lit(0))) for side in (lacking, rows))
-        found = _best(found.drop("rank").union(_candidates(*together, k, dimensions, settings.tile_rows)), k)
+        found = improve(found, *(side.withColumn("buckets", F.array(F.lit(0))) for side in (lacking, rows)))
     return Search(found, probes, recall)

@@ -64,6 +64,14 @@ def test_a_crowded_bucket_is_tiled_without_losing_a_pair_and_ties_go_to_smaller_
     assert_same_rows(rows_of(found), brute_force(vectors, vectors, 5))
 
 
+def test_searching_the_tables_in_passes_finds_what_one_pass_finds(spark):
+    points = np.random.default_rng(3).integers(-3, 4, (1500, 8)).astype(float)
+    table = spark.createDataFrame(enumerate(points.tolist()), SCHEMA)
+    settings = (SearchSettings(tables=3, tables_per_pass=step, recall=0.5) for step in (2, 3))
+    in_passes, at_once = (search(table.where("vec_id % 5 = 0"), table, 10, own).neighbours for own in settings)
+    assert sorted(rows_of(in_passes)) == sorted(rows_of(at_once))
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {1: [1.0, 0.0], 2: [-1.0, 0.0], 3: [0.0, 2.0], 4: [3.0, 0.0]}
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1.0, 0.0]), (2, [5.0, 5.0]), (3, [0.0, 2.0]), (4, [3.0])]
