@@ -37,6 +37,12 @@ def test_counts_equal_those_of_plain_python(spark):
     assert_same_rows(rows_of(found), [(doc_id, *plain_counts(text)) for doc_id, text in rows])
 
 
+def test_only_ascii_white_space_ends_a_word_wherever_it_stands(spark):
+    rows = list(enumerate(map("".join, product(" \t\n\v\f\r\x1c\xa0a🙂", repeat=3))))
+    found = measure_texts(documents(spark, rows)).drop("n_lines", "n_capitals", "n_stutters")
+    assert_same_rows(rows_of(found), [(doc_id, *plain_counts(text)) for doc_id, text in rows])
+
+
 def test_the_binomial_bound_is_exact(spark):
     def exact(trials, risk, level):
         risk = Fraction(str(risk))
