@@ -17,6 +17,8 @@ from tallyfold.schema import ALLOCATION_KEY, ITEM, KEY, PRODUCT_LEVELS, PURCHASE
 _PESOS = "venta_neta_cop"
 _OUTLET_OR_UNASSIGNED = f"coalesce(tipologia, '{UNASSIGNED}') AS tipologia"
 _ALLOCATED_PESOS = f"coalesce({_PESOS} * weight_{_PESOS} / total_{_PESOS}, {_PESOS}) + 0 AS allocated_cop"
+_AGENT_MONTH = tuple(name for name in ALLOCATION_KEY if name not in PRODUCT_LEVELS)
+_LEVELS = range(len(PRODUCT_LEVELS) + 1)
 _PEERS = ("fallback_level", *(f"peer_{name}" if name in PRODUCT_LEVELS else name for name in ALLOCATION_KEY))
 
 
@@ -104,8 +106,34 @@ def allocate_with_earlier_weights(normalized: DataFrame) -> DataFrame:
     return matched.selectExpr(*KEY, _OUTLET_OR_UNASSIGNED, "weights_month", _ALLOCATED_PESOS)
 
 
-def _at_every_level(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", f"explode(sequence(0, {len(PRODUCT_LEVELS)})) AS fallback_level")
+def _over_peers(level: int) -> str:
+    """The window of a level. Its columns begin those of each lower level, so one shuffle and sort serve them all."""
+    return f"OVER (PARTITION BY {', '.join((*_AGENT_MONTH, *PRODUCT_LEVELS[: len(PRODUCT_LEVELS) - level]))})"
+
+
+def _with_nearest_level(normalized: DataFrame) -> DataFrame:
+    """Purchases per key and street sales per key and outlet type, with the key's ``fallback_level`` and its total.
+
+    The rows are summed before the windows, which see one row per product and outlet type however hot the agent.
+    """
+    agents = of_sale_type(normalized, PURCHASE, STREET).selectExpr(
+        *ALLOCATION_KEY,
+        f"tipo_venta = '{STREET}' AS is_street",
+        f"if(tipo_venta = '{STREET}', tipologia, NULL) AS tipologia",
+        _PESOS,
+    )
+    summed = sum_by(agents, (*ALLOCATION_KEY, "is_street", "tipologia"), [_PESOS])
+    totals = (f"sum(street) {_over_peers(level)} AS total_{level}" for level in _LEVELS)
+    return (
+        summed.repartition(*_AGENT_MONTH)
+        .selectExpr("*", f"if(is_street, {_PESOS}, NULL) AS street")
+        .selectExpr("*", *totals)
+        .selectExpr(
+            *summed.columns,
+            f"CASE {' '.join(f'WHEN total_{n} > 0 THEN {n}' for n in _LEVELS)} END AS fallback_level",
+            f"CASE {' '.join(f'WHEN total_{n} > 0 THEN total_{n}' for n in _LEVELS)} END AS total_{_PESOS}",
+        )
+    )
 
 
 def _with_peers(rows: DataFrame) -> DataFrame:
@@ -120,19 +148,20 @@ def allocate_with_fallback(normalized: DataFrame) -> DataFrame:
     ``fallback_level`` is how many product levels, from the brand upwards, had to be ignored to find a
     positive street total of the same workbook, office, agent and month.
     """
-    by_type = sum_by(of_sale_type(normalized, STREET), (*ALLOCATION_KEY, "tipologia"), [_PESOS])
-    street = _with_peers(_at_every_level(shared(by_type)))
-    totals = street.groupBy(*_PEERS).agg(F.sum(_PESOS).alias(f"total_{_PESOS}")).where(f"total_{_PESOS} > 0")
-    weights = street.groupBy(*_PEERS, "tipologia").agg(F.sum(_PESOS).alias(f"weight_{_PESOS}"))
-
-    options = _with_peers(_at_every_level(_purchases(normalized, ALLOCATION_KEY, [_PESOS])))
-    nearest = f"min(struct(fallback_level, total_{_PESOS})) FILTER (WHERE total_{_PESOS} > 0) AS nearest"
-    chosen = (
-        join_by_key(options, growing(totals), _PEERS, "left")
-        .groupBy(*ALLOCATION_KEY)
-        .agg(F.max(_PESOS).alias(_PESOS), F.expr(nearest))
-        .select(*ALLOCATION_KEY, _PESOS, "nearest.*")
+    rows = shared(_with_nearest_level(normalized))
+    chosen = rows.where("NOT is_street").drop("is_street", "tipologia")
+
+    # A street sum becomes a weight only at the levels that a purchase among its peers has settled on.
+    asked = (f"max(purchase_level = {level}) {_over_peers(level)} AS asked_{level}" for level in _LEVELS)
+    levels = ", ".join(f"if(asked_{level}, {level}, NULL)" for level in _LEVELS)
+    street = (
+        rows.selectExpr("*", "if(is_street, NULL, fallback_level) AS purchase_level")
+        .selectExpr("*", *asked)
+        .where("is_street")
+        .selectExpr(*ALLOCATION_KEY, "tipologia", _PESOS, f"explode(array({levels})) AS fallback_level")
+        .where("fallback_level IS NOT NULL")
     )
+    weights = _with_peers(street).groupBy(*_PEERS, "tipologia").agg(F.sum(_PESOS).alias(f"weight_{_PESOS}"))
     return join_by_key(_with_peers(chosen), growing(weights), _PEERS, "left").selectExpr(
         *ALLOCATION_KEY, _OUTLET_OR_UNASSIGNED, "fallback_level", _ALLOCATED_PESOS
     )

@@ -2,7 +2,8 @@
 
 A row revises its key however late it comes, so what is known about a key can never be dropped. That
 knowledge is therefore kept as sums in a Parquet table beside the result, not in the executors' state
-store. Both tables are stored by ranges of workbooks, and a batch reads and rewrites only its own ranges.
+store. Both tables are stored by ranges of workbooks. A batch reads and rewrites only its own ranges, and
+sums and allocates only its own workbooks.
 """
 
 from pyspark.sql import DataFrame
@@ -33,11 +34,17 @@ def _agent_sums(revision: Revision, rules: DataFrame | None, result: StoredTable
     return revision.fold(result.beside("agent_sums"), agents, lambda rows: sum_by(rows, grain, MEASURES))
 
 
+def _by_key(sums: DataFrame) -> DataFrame:
+    """Sums shrink no further before a shuffle, so one by key serves every grouping and join of the allocation."""
+    return sums.repartition(*ALLOCATION_KEY)
+
+
 def keep_allocation(rows: DataFrame, rules: DataFrame | None, allocation: StoredTable) -> DataStreamWriter:
     """Keep the allocated sales per allocation key and outlet type in ``allocation``."""
 
     def update(revision: Revision) -> None:
-        revision.store(allocation, allocate_by_type(_agent_sums(revision, rules, allocation)).drop("n_pairs"))
+        sums = _agent_sums(revision, rules, allocation)
+        revision.store(allocation, allocate_by_type(_by_key(sums)).drop("n_pairs"))
 
     return for_each_revision(rows, allocation.path, update)
 
@@ -49,7 +56,7 @@ def keep_reconciliation(
 
     def update(revision: Revision) -> None:
         sums = _agent_sums(revision, rules, report)
-        revision.store(report, reconcile_by(condensed_purchase_facts(sums, lookup), sums, ("workbook_id",)))
+        revision.store(report, reconcile_by(condensed_purchase_facts(_by_key(sums), lookup), sums, ("workbook_id",)))
 
     return for_each_revision(rows, report.path, update)
 

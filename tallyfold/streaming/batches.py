@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfold.operators.joins import join_by_key
 from tallyfold.sources.filesystem import Location
+from tallyfold.sources.staging import stage
 from tallyfold.sources.stored import StoredTable
 
 # A table that is revised by every batch is compacted once readers have to visit this many loads.
@@ -36,21 +38,29 @@ def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame,
 
 
 class Revision:
-    """The ``rows`` of one micro-batch, and its writes to the ranges of workbooks that they belong to."""
+    """The ``rows`` of one micro-batch, and its writes for the workbooks that they belong to.
+
+    Other workbooks that are stored in the same ranges are copied as they are, not worked out again.
+    """
 
     def __init__(self, rows: DataFrame, label: str):
         self.rows, self._label = rows, label
+        self._workbooks = stage(rows.select("workbook_id").distinct(), "revised")
         self._range = F.expr(f"coalesce(workbook_id div {WORKBOOKS_PER_RANGE}, 0)")
-        self._ranges = sorted(number for (number,) in rows.select(self._range).distinct().collect())
+        self._ranges = sorted(number for (number,) in self._workbooks.select(self._range).distinct().collect())
 
     def store(self, table: StoredTable, rows: DataFrame) -> None:
-        """Make ``rows`` all that ``table`` holds in these ranges."""
-        table.rewrite_partitions(rows.withColumn("partition", self._range), self._ranges, self._label)
+        """Make ``rows`` all that ``table`` holds of these workbooks."""
+        kept = self._stored(table, "left_anti").withColumn("partition", self._range) if table.loads() else None
+        table.rewrite_partitions(rows.withColumn("partition", self._range), self._ranges, self._label, kept)
 
     def fold(self, table: StoredTable, new: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store what ``reduce`` makes of the ``new`` rows and those that these ranges hold, and give it back."""
-        self.store(table, reduce(new.unionByName(table.read_partitions(self._ranges)) if table.loads() else new))
-        return table.read_partitions(self._ranges)
+        """Store what ``reduce`` makes of the ``new`` rows and those stored for these workbooks, and give it back."""
+        self.store(table, reduce(new.unionByName(self._stored(table, "left_semi")) if table.loads() else new))
+        return self._stored(table, "left_semi")
+
+    def _stored(self, table: StoredTable, how: str) -> DataFrame:
+        return join_by_key(table.read_partitions(self._ranges), self._workbooks, ["workbook_id"], how)
 
 
 def for_each_revision(rows: DataFrame, folder: str, handle: Callable[[Revision], None]) -> DataStreamWriter:

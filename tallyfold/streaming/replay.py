@@ -11,16 +11,20 @@ from tallyfold.sources.staging import scratch_folder
 
 
 def _write_periods(history: DataFrame, order: str, periods: int, folder: str) -> list[str]:
-    """Write ``history`` as consecutive periods of about equal size; gives their folders in order."""
-    cuts = history.agg(F.percentile_approx(order, [done / periods for done in range(1, periods)])).scalar()
-    dated = history.withColumn("_cuts", cuts).withColumn("period", F.expr(f"size(filter(_cuts, cut -> cut < {order}))"))
-    dated.drop("_cuts").write.partitionBy("period").parquet(folder)
-    possible = (f"period={period}" for period in range(periods))
-    names = [name for name in possible if Location(history.sparkSession, f"{folder}/{name}").exists()]
-    if not names:
-        # Even an empty history must give one batch, which creates the job's tables.
-        history.write.parquet(f"{folder}/empty")
-    return names or ["empty"]
+    """Write ``history`` as consecutive periods of about equal size; gives their folders in order.
+
+    Each period is filtered out on its own, because a partitioned write would sort all rows of a task in memory.
+    """
+    quantiles = F.percentile_approx(order, [done / periods for done in range(1, periods)])
+    # The cuts are approximate, so they are fixed on storage before several writes rely on them.
+    cuts = stage(history.agg(quantiles.alias("cuts")), "cuts").scalar()
+    period = sum((F.when(F.get(cuts, place) < F.col(order), 1).otherwise(0) for place in range(periods - 1)), F.lit(0))
+    filled = sorted(number for (number,) in history.select(period).distinct().collect())
+    # Even an empty history must give one batch, which creates the job's tables.
+    names = {number: f"period={number}" for number in filled or [0]}
+    for number, name in names.items():
+        history.where(period == number).write.parquet(f"{folder}/{name}", compression="zstd")
+    return list(names.values())
 
 
 def replay(history: DataFrame, order: str, job: Callable[[DataFrame], DataStreamWriter], periods: int = 3) -> None:
