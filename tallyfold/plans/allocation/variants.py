@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyfold.functions.months import month_number
 from tallyfold.functions.numbers import EXACT_WHOLE
-from tallyfold.operators.hints import growing, shared
+from tallyfold.operators.hints import growing
 from tallyfold.operators.joins import join_by_key
 from tallyfold.operators.totals import sum_by
 from tallyfold.plans.load.allocate import street_mix
 from tallyfold.plans.load.normalize import of_sale_type
 from tallyfold.schema import ALLOCATION_KEY, ITEM, KEY, PRODUCT_LEVELS, PURCHASE, SALES, STREET, UNASSIGNED
+from tallyfold.sources.staging import stage
 
 _PESOS = "venta_neta_cop"
 _OUTLET_OR_UNASSIGNED = f"coalesce(tipologia, '{UNASSIGNED}') AS tipologia"
@@ -126,6 +127,7 @@ def _with_nearest_level(normalized: DataFrame) -> DataFrame:
     totals = (f"sum(street) {_over_peers(level)} AS total_{level}" for level in _LEVELS)
     return (
         summed.repartition(*_AGENT_MONTH)
+        .sortWithinPartitions(*_AGENT_MONTH, *PRODUCT_LEVELS)
         .selectExpr("*", f"if(is_street, {_PESOS}, NULL) AS street")
         .selectExpr("*", *totals)
         .selectExpr(
@@ -136,6 +138,13 @@ def _with_nearest_level(normalized: DataFrame) -> DataFrame:
     )
 
 
+def _with_asked_levels(rows: DataFrame) -> DataFrame:
+    """Add ``asked_<level>``: whether a purchase among the row's peers at that level has settled on it."""
+    asked = (f"max(purchase_level = {level}) {_over_peers(level)} AS asked_{level}" for level in _LEVELS)
+    settled = rows.selectExpr("*", "if(is_street, NULL, fallback_level) AS purchase_level")
+    return settled.selectExpr(*rows.columns, *asked)
+
+
 def _with_peers(rows: DataFrame) -> DataFrame:
     """Add each product level as ``peer_<level>``, blank where the row's ``fallback_level`` ignores it."""
     levels = enumerate(reversed(PRODUCT_LEVELS))
@@ -148,16 +157,14 @@ def allocate_with_fallback(normalized: DataFrame) -> DataFrame:
     ``fallback_level`` is how many product levels, from the brand upwards, had to be ignored to find a
     positive street total of the same workbook, office, agent and month.
     """
-    rows = shared(_with_nearest_level(normalized))
+    # Staged, the windows run once, so purchases and weights cannot disagree on a total that rounds to about 0.
+    rows = stage(_with_asked_levels(_with_nearest_level(normalized)), "levels")
     chosen = rows.where("NOT is_street").drop("is_street", "tipologia")
 
     # A street sum becomes a weight only at the levels that a purchase among its peers has settled on.
-    asked = (f"max(purchase_level = {level}) {_over_peers(level)} AS asked_{level}" for level in _LEVELS)
     levels = ", ".join(f"if(asked_{level}, {level}, NULL)" for level in _LEVELS)
     street = (
-        rows.selectExpr("*", "if(is_street, NULL, fallback_level) AS purchase_level")
-        .selectExpr("*", *asked)
-        .where("is_street")
+        rows.where("is_street")
         .selectExpr(*ALLOCATION_KEY, "tipologia", _PESOS, f"explode(array({levels})) AS fallback_level")
         .where("fallback_level IS NOT NULL")
     )

@@ -10,6 +10,7 @@ from tallyfold.operators import similarity
 from tallyfold.operators.joins import join_by_key
 from tallyfold.operators.recode import rules_from_mapping
 from tallyfold.operators.shares import share_of_group
+from tallyfold.plans.allocation import variants
 from tallyfold.plans.inputs import Inputs
 from tallyfold.plans.load import facts
 from tallyfold.plans.load import queries as load
@@ -89,6 +90,21 @@ def test_building_the_facts_cleans_each_row_once(spark, data_dir, monkeypatch):
     assert "".join(plans).count("ArrowEvalPython") == 2
 
 
+def test_the_fallback_finds_its_levels_with_one_sort_and_without_multiplying_rows(spark, monkeypatch):
+    plans = []
+
+    def noting_the_plan(rows, purpose):
+        plans.append(executed_plan(rows))
+        return stage(rows, purpose)
+
+    monkeypatch.setattr(variants, "stage", noting_the_plan)
+    allocated = variants.allocate_with_fallback(normalize_sheets(sheet_rows(spark, [purchase(), street()])))
+    (levels,) = plans
+    assert levels.count("Sort [") == 1
+    assert "Generate" not in levels and "Join" not in levels
+    assert executed_plan(allocated).count("Join") == 1
+
+
 def test_only_long_names_are_measured_in_python(spark, monkeypatch):
     def refusing_short_names(first, second):
         return 1 // (len(first) > 200)
