@@ -38,3 +38,13 @@ def test_only_the_workbooks_of_a_batch_are_allocated_again(revise):
     seen, result = revise("allocate_by_type", lambda rows, table: allocation.keep_allocation(rows, None, table))
     assert seen == [{1, 2}, {1}]
     assert_same_rows(rows_of(result.select("workbook_id", "venta_neta_cop")), [(1, 10.0), (2, 7.0)])
+
+
+def test_only_the_workbooks_of_a_batch_are_reconciled_again(spark, revise):
+    lookup = spark.createDataFrame([("Tienda", "A", "B")], "tipologia string, canal string, sub_canal string")
+    seen, report = revise(
+        "condensed_purchase_facts", lambda rows, table: allocation.keep_reconciliation(rows, None, lookup, table)
+    )
+    assert seen == [{1, 2}, {1}]
+    pesos = report.where("variable = 'VENTA_NETA_COP'").drop("variable")
+    assert_same_rows(rows_of(pesos), [(1, 10.0, 10.0), (2, 7.0, 7.0)])
