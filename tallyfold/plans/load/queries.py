@@ -6,7 +6,7 @@ from tallyfold.plans.inputs import Inputs
 from tallyfold.plans.load import allocate, facts, folder, reconcile
 from tallyfold.schema import DIMENSIONS, DISCOUNTS, MEASURES, PURCHASE_SHEET
 from tallyfold.sources import workbooks
-from tallyfold.sources.staging import scratch_folder, stage
+from tallyfold.sources.staging import scratch_folder, stage_from_files
 from tallyfold.sources.stored import StoredTable
 
 
@@ -44,7 +44,7 @@ def reconcile_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every file of the input folder; the rejected ones also go to a quarantine list."""
     inputs = Inputs(spark, data_dir)
-    verdicts = stage(workbooks.validate_workbooks(inputs.workbook_files, inputs.headers), "verdicts")
+    verdicts = stage_from_files(workbooks.validate_workbooks(inputs.workbook_files, inputs.headers), "verdicts")
     folder.quarantine_rejected(verdicts, StoredTable.temporary(spark, "quarantine"))
     return verdicts
 

@@ -111,10 +111,10 @@ def decode_workbooks(
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
-            {"file_id": file["file_id"], **record}
+            {"file_id": file_id, **record}
             for batch in batches
-            for file in batch.to_pylist()
-            for record in file_records(file["file_name"], file["content"])
+            for file_id, name, content in zip(batch["file_id"].to_pylist(), batch["file_name"], batch["content"])
+            for record in file_records(name.as_py(), content.as_py())
         )
         while chunk := list(islice(records, _BATCH_RECORDS)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))

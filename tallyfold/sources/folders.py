@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyfold.operators.hints import spread
 from tallyfold.session import ship_with_tasks
 from tallyfold.sources.filesystem import Location
-from tallyfold.sources.staging import stage
+from tallyfold.sources.staging import stage, stage_from_files
 
 # Names that start with "~$" are the lock files of open workbooks.
 IS_WORKBOOK_NAME = "(endswith(lower(file_name), '.xlsx') AND NOT startswith(file_name, '~$'))"
@@ -140,7 +140,7 @@ def restore_archive(files: DataFrame, folder: str, stored_name: str = "concat(fi
             yield batch.drop_columns(["content"])
 
     named = files.selectExpr(f"{stored_name} AS stored_name", "file_id", "file_name", "content")
-    return stage(named.mapInArrow(write_files, named.drop("content").schema), "register")
+    return stage_from_files(named.mapInArrow(write_files, named.drop("content").schema), "register")
 
 
 ship_with_tasks(__name__)

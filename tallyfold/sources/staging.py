@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyfold.sources.filesystem import Location
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FILE_BYTES_PER_BATCH = 1 << 20
+
 
 def _shared_root(spark: SparkSession) -> str:
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
@@ -33,6 +36,20 @@ def stage(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def stage_from_files(frame: DataFrame, purpose: str) -> DataFrame:
+    """Stage a frame whose plan hands the contents of files to Python, about a megabyte or one file at a time.
+
+    Spark's usual batches take thousands of files, and a worker keeps the memory of the largest it has seen.
+    """
+    settings = frame.sparkSession.conf
+    usual = settings.get(_BATCH_BYTES)
+    settings.set(_BATCH_BYTES, _FILE_BYTES_PER_BATCH)
+    try:
+        return stage(frame, purpose)
+    finally:
+        settings.set(_BATCH_BYTES, usual)
+
+
 def stage_and_measure(frame: DataFrame, purpose: str, metric: Column) -> tuple[DataFrame, int | None]:
     """Stage ``frame`` and take one aggregate of what was stored, as loops need to know when to stop."""
     staged = stage(frame, purpose)
