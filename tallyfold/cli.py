@@ -16,7 +16,7 @@ from tallyfold.session import build_session
 from tallyfold.sources.exports import current_export, export_workbooks
 from tallyfold.sources.folders import read_files, read_folder
 from tallyfold.sources.settings import SETTINGS_FILES, FaultySettings, read_headers, read_rules
-from tallyfold.sources.staging import stage
+from tallyfold.sources.staging import stage, stage_from_files
 from tallyfold.sources.stored import StoredTable
 from tallyfold.sources.workbooks import RejectedWorkbook, fail_on_rejection, scan_lookup, validate_workbooks
 from tallyfold.streaming.loading import watch_and_load
@@ -45,7 +45,8 @@ def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
-    verdicts = stage(validate_workbooks(read_folder(spark, args.input), _headers(spark, args.headers)), "verdicts")
+    files = read_folder(spark, args.input)
+    verdicts = stage_from_files(validate_workbooks(files, _headers(spark, args.headers)), "verdicts")
     quarantine_rejected(verdicts, StoredTable(spark, f"{args.output}/quarantine"))
     verdicts.groupBy("status").count().orderBy("status").show()
     if args.strict:

@@ -2,8 +2,11 @@
 
 import pytest
 
+from tallyfold import cli
+from tallyfold.plans.load.folder import OutputFolder
 from tallyfold.sources.folders import read_folder, restore_archive
 from tallyfold.sources.workbooks import scan_workbooks
+from tests.spreadsheets import lookup_workbook
 
 FILES, FILE_BYTES = 40, 300_000
 
@@ -35,3 +38,12 @@ def test_files_are_restored_and_decoded_a_few_at_a_time(spark, archive, tmp_path
     scan = scan_workbooks(read_folder(spark, str(tmp_path), restore_archive(archive, str(tmp_path))))
     assert [file.status for file in scan.verdicts.collect()] == ["unreadable"] * FILES
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == usual
+
+
+def test_the_command_line_validates_and_loads_a_few_files_at_a_time(spark, archive, tmp_path):
+    folder, lookup, output = (tmp_path / name for name in ("input", "lookup.xlsx", "output"))
+    restore_archive(archive, str(folder))
+    lookup.write_bytes(lookup_workbook([("Tienda", "A", "B")]))
+    assert cli.main(["validate", f"--input={folder}", f"--output={tmp_path / 'validation'}"], spark) == 0
+    assert cli.main(["load", f"--input={folder}", f"--lookup={lookup}", f"--output={output}"], spark) == 0
+    assert OutputFolder(spark, str(output)).files.read().count() == FILES
