@@ -6,6 +6,7 @@ from tallyfold import cli
 from tallyfold.plans.load.folder import OutputFolder
 from tallyfold.sources.folders import read_folder, restore_archive
 from tallyfold.sources.workbooks import scan_workbooks
+from tallyfold.streaming.loading import watch_and_load
 from tests.spreadsheets import lookup_workbook
 
 FILES, FILE_BYTES = 40, 300_000
@@ -47,3 +48,11 @@ def test_the_command_line_validates_and_loads_a_few_files_at_a_time(spark, archi
     assert cli.main(["validate", f"--input={folder}", f"--output={tmp_path / 'validation'}"], spark) == 0
     assert cli.main(["load", f"--input={folder}", f"--lookup={lookup}", f"--output={output}"], spark) == 0
     assert OutputFolder(spark, str(output)).files.read().count() == FILES
+
+
+def test_a_watch_decodes_a_few_files_at_a_time_in_its_own_session(spark, archive, tmp_path):
+    folder, output = str(tmp_path / "input"), OutputFolder(spark, str(tmp_path / "output"))
+    restore_archive(archive, folder)
+    lookup = spark.createDataFrame([("Tienda", "A", "B")], "tipologia string, canal string, sub_canal string")
+    watch_and_load(folder, lookup, None, output)
+    assert output.files.read().count() == FILES
