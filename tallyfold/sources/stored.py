@@ -112,7 +112,7 @@ class StoredTable:
     ) -> None:
         """Make ``rows`` and ``kept`` the whole content of ``partitions``. Each row names its own in ``partition``.
 
-        ``kept`` is for rows that were read from this table. They lie together already, and are not shuffled.
+        ``kept`` is for rows that lie together already, such as those read from this table. They are not shuffled.
         """
         self._write("partitions", rows, label, partitions=partitions, kept=kept)
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyfold.operators.joins import join_by_key
-from tallyfold.operators.totals import sum_by
 from tallyfold.plans.load.allocate import allocate_by_type
 from tallyfold.plans.load.facts import condensed_purchase_facts
 from tallyfold.plans.load.normalize import normalize_sheets, of_sale_type
@@ -31,7 +30,7 @@ def _agent_sums(revision: Revision, rules: DataFrame | None, result: StoredTable
         *MEASURES,
     )
     grain = ("tipo_venta", *ALLOCATION_KEY, "tipologia", *IDENTITY)
-    return revision.fold(result.beside("agent_sums"), agents, lambda rows: sum_by(rows, grain, MEASURES))
+    return revision.fold_sums(result.beside("agent_sums"), agents, grain, MEASURES)
 
 
 def _by_key(sums: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfold.operators.combine import union_batches
 from tallyfold.operators.joins import join_by_key
+from tallyfold.operators.totals import sum_by
 from tallyfold.sources.filesystem import Location
 from tallyfold.sources.staging import stage
 from tallyfold.sources.stored import StoredTable
@@ -18,6 +20,9 @@ MAX_LIVE_LOADS = 32
 # So many consecutive workbook ids are stored, read and rewritten together. Existing tables depend on the number.
 WORKBOOKS_PER_RANGE = 64
 
+# A range with more rows to sum than this is not left to one task.
+CROWDED_RANGE_ROWS = 250_000
+
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``handle(batch, label)`` for every micro-batch, keeping the checkpoint in ``folder``.
@@ -51,14 +56,34 @@ class Revision:
 
     def store(self, table: StoredTable, rows: DataFrame) -> None:
         """Make ``rows`` all that ``table`` holds of these workbooks."""
-        kept = self._stored(table, "left_anti").withColumn("partition", self._range) if table.loads() else None
-        table.rewrite_partitions(rows.withColumn("partition", self._range), self._ranges, self._label, kept)
+        self._rewrite(table, rows.withColumn("partition", self._range))
 
     def fold(self, table: StoredTable, new: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store what ``reduce`` makes of the ``new`` rows and those stored for these workbooks, and give it back."""
-        self.store(table, reduce(new.unionByName(self._stored(table, "left_semi")) if table.loads() else new))
+        self.store(table, reduce(self._with_stored(table, new)))
+        return self._stored(table, "left_semi")
+
+    def fold_sums(self, table: StoredTable, new: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """Like ``fold``, for sums by a ``key`` that includes the workbook and leaves nearly as many rows as came in.
+
+        The shuffle that gathers a range for writing also serves its sums. Only crowded ranges take two, so that
+        all tasks share them: they are summed by key first, and then gathered in pieces.
+        """
+        rows, grain = self._with_stored(table, new).withColumn("partition", self._range), (*key, "partition")
+        crowded = rows.groupBy("partition").count().where(F.col("count") > CROWDED_RANGE_ROWS)
+        is_crowded = F.col("partition").isin([number for number, _ in crowded.collect()])
+        gathered = sum_by(rows.where(~is_crowded).repartition("partition"), grain, measures)
+        self._rewrite(table, sum_by(rows.where(is_crowded), grain, measures), gathered)
         return self._stored(table, "left_semi")
 
+    def _rewrite(self, table: StoredTable, scattered: DataFrame, *gathered: DataFrame) -> None:
+        if table.loads():
+            gathered += (self._stored(table, "left_anti").withColumn("partition", self._range),)
+        table.rewrite_partitions(scattered, self._ranges, self._label, union_batches(gathered) if gathered else None)
+
+    def _with_stored(self, table: StoredTable, new: DataFrame) -> DataFrame:
+        return new.unionByName(self._stored(table, "left_semi")) if table.loads() else new
+
     def _stored(self, table: StoredTable, how: str) -> DataFrame:
         return join_by_key(table.read_partitions(self._ranges), self._workbooks, ["workbook_id"], how)
 

@@ -2,10 +2,11 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyfold.sources.stored import StoredTable
 from tallyfold.sources.tables import SHEET_ROWS_SCHEMA
-from tallyfold.streaming import allocation
+from tallyfold.streaming import allocation, batches
 from tests.builders import purchase, row_table, street
 from tests.comparing import assert_same_rows, rows_of
 
@@ -48,3 +49,38 @@ def test_only_the_workbooks_of_a_batch_are_reconciled_again(spark, revise):
     assert seen == [{1, 2}, {1}]
     pesos = report.where("variable = 'VENTA_NETA_COP'").drop("variable")
     assert_same_rows(rows_of(pesos), [(1, 10.0, 10.0), (2, 7.0, 7.0)])
+
+
+@pytest.fixture
+def shuffles_of_the_sums(monkeypatch, capsys):
+    """For each write of the stored sums, the shuffles of its plan."""
+    write, shuffles = DataFrameWriter.parquet, []
+
+    def noting_the_shuffles(writer, path, *more, **options):
+        if "/agent_sums/" in path:
+            writer._df.explain()
+            shuffles.append([line for line in capsys.readouterr().out.splitlines() if "Exchange hash" in line])
+        write(writer, path, *more, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_shuffles)
+    return shuffles
+
+
+def test_one_shuffle_serves_to_sum_and_to_store_the_rows_of_a_batch(spark, revise, shuffles_of_the_sums):
+    lookup = spark.createDataFrame([("Tienda", "A", "B")], "tipologia string, canal string, sub_canal string")
+    revise("condensed_purchase_facts", lambda rows, table: allocation.keep_reconciliation(rows, None, lookup, table))
+    assert [len(shuffles) for shuffles in shuffles_of_the_sums] == [1, 1]
+
+
+def test_a_crowded_range_is_shared_out_and_gives_the_same_sums(spark, tmp_path, monkeypatch, shuffles_of_the_sums):
+    monkeypatch.setattr(batches, "CROWDED_RANGE_ROWS", 3)
+    table = StoredTable(spark, str(tmp_path / "agent_sums"))
+    on_time = [(1, "a", 1), (1, None, 2), (2, "a", 4), (100, "a", 8), (100, "a", 8)]
+    late = [(1, "a", 16), (1, None, 32), (100, None, 64), (100, "a", 128)]
+    for number, arrived in enumerate([on_time, late]):
+        rows = spark.createDataFrame(arrived, "workbook_id bigint, item string, amount bigint")
+        revised = batches.Revision(rows, str(number)).fold_sums(table, rows, ["workbook_id", "item"], ["amount"])
+    expected = [(1, "a", 17), (1, None, 34), (100, "a", 144), (100, None, 64)]
+    assert_same_rows(rows_of(revised), expected)
+    assert_same_rows(rows_of(table.read()), [*expected, (2, "a", 4)])
+    assert ["REBALANCE" in "".join(shuffles) for shuffles in shuffles_of_the_sums] == [False, True]
