@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyfold.session import ship_with_tasks
+from tallyfold.sources.folders import content_reader, left_unread
 from tallyfold.sources.xlsx import DAMAGE, Workbook
 
 # Cell texts that mean "no value".
@@ -110,16 +111,18 @@ def decode_workbooks(
         yield {"file_name": file_name, "error": error}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Files are read outside ``file_records``: storage that fails is no fault of the workbook, and fails the task.
+        read = content_reader()
         records = (
             {"file_id": file_id, **record}
             for batch in batches
             for file_id, name, content in zip(batch["file_id"].to_pylist(), batch["file_name"], batch["content"])
-            for record in file_records(name.as_py(), content.as_py())
+            for record in file_records(name.as_py(), read(content))
         )
         while chunk := list(islice(records, _BATCH_RECORDS)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))
 
-    return files.select("file_id", "file_name", "content").mapInArrow(decode, from_arrow_schema(schema))
+    return left_unread(files).select("file_id", "file_name", "content").mapInArrow(decode, from_arrow_schema(schema))
 
 
 ship_with_tasks(__name__)

@@ -7,8 +7,9 @@ names are ever joined or shuffled; a file's bytes are read by the task that deco
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from itertools import batched
 
 import pyarrow as pa
@@ -27,6 +28,9 @@ IS_WORKBOOK_NAME = "(endswith(lower(file_name), '.xlsx') AND NOT startswith(file
 _NAMES = "stored_name string"
 _NAMES_PER_BATCH = 10_000
 
+# The metadata of a content column that is just what lies at the row's source. Spark drops it if the column is replaced.
+_AS_STORED = {"as_stored": True}
+
 
 def task_uri(spark: SparkSession, folder: str) -> str:
     """The address under which a task reaches ``folder``."""
@@ -57,23 +61,47 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return stage(spark.range(1, numPartitions=1).mapInArrow(names, _NAMES), "listing")
 
 
+def content_reader() -> Callable[[pa.Scalar], bytes | None]:
+    """For one task, a function that gives a file's bytes from its ``source``, or from the bytes themselves."""
+    connect = cache(FileSystem.from_uri)
+
+    def read(value: pa.Scalar) -> bytes | None:
+        file = value.as_py()
+        if not isinstance(file, dict):
+            return file
+        filesystem, root = connect(file["folder"])
+        if file["name"] is None or not filesystem.get_file_info(path := f"{root}/{file['name']}").is_file:
+            return None
+        with filesystem.open_input_file(path) as stream:
+            return stream.read()
+
+    return read
+
+
+def left_unread(files: DataFrame) -> DataFrame:
+    """Put each file's ``source`` in place of content that still lies in a folder, for ``content_reader`` to open.
+
+    Spark then skips the step that reads the content, which would take a second Python worker in every task.
+    """
+    fields = {field.name: field for field in files.schema}
+    if fields["content"].metadata == _AS_STORED and "source" in fields and not fields["source"].nullable:
+        return files.drop("content").withColumnRenamed("source", "content")
+    return files
+
+
 def _with_content(register: DataFrame, folder: str) -> DataFrame:
     """Read the registered workbooks. Other names, subfolders and files that have gone get null content."""
-    uri = task_uri(register.sparkSession, folder)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for place, name in enumerate(batch["stored_name"].to_pylist()):
-                content = None
-                if name is not None and filesystem.get_file_info(f"{root}/{name}").is_file:
-                    with filesystem.open_input_file(f"{root}/{name}") as stream:
-                        content = stream.read()
-                file = batch.slice(place, 1).drop_columns("stored_name")
-                yield file.append_column("content", pa.array([content], pa.binary()))
+    @F.arrow_udf("binary")
+    def read_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        read = content_reader()
+        for sources in batches:
+            yield from (pa.array([read(source)], pa.binary()) for source in sources)
 
-    wanted = register.selectExpr("file_id", "file_name", f"if({IS_WORKBOOK_NAME}, stored_name, NULL) AS stored_name")
-    return spread(wanted, "file_id").mapInArrow(read, "file_id bigint, file_name string, content binary")
+    uri = F.lit(task_uri(register.sparkSession, folder))
+    source = F.struct(uri.alias("folder"), F.expr(f"if({IS_WORKBOOK_NAME}, stored_name, NULL) AS name"))
+    content = read_each(source).alias("content", metadata=_AS_STORED)
+    return spread(register, "file_id").select("file_id", "file_name", content, source.alias("source"))
 
 
 def _identify_by_name(entries: DataFrame) -> DataFrame:
@@ -88,7 +116,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, register: DataFrame | None = None) -> DataFrame:
-    """One row per entry of ``folder``, whatever its name or size.
+    """One row per entry of ``folder``, whatever its name or size. Its ``source`` says where its content lies.
 
     ``register`` lists the files to take, giving each ``stored_name`` its ``file_id`` and ``file_name``.
     Without one, the id is a hash of the name.

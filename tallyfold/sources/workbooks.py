@@ -10,7 +10,7 @@ from tallyfold.operators.columns import clean_text_columns
 from tallyfold.operators.joins import join_by_key
 from tallyfold.schema import AGENT_SHEETS, CODES, DIMENSIONS, KNOWN_SHEETS, LOOKUP_HEADERS, MEASURES, STANDARD_HEADERS
 from tallyfold.sources.decoding import decode_workbooks
-from tallyfold.sources.folders import IS_WORKBOOK_NAME
+from tallyfold.sources.folders import IS_WORKBOOK_NAME, left_unread
 from tallyfold.sources.staging import stage, stage_from_files
 
 OK = "ok"
@@ -44,7 +44,7 @@ def headers_from_table(header_map: DataFrame) -> dict[str, str]:
 
 def _candidates(files: DataFrame) -> DataFrame:
     """The files ready for decoding, without the content of those whose name rules them out."""
-    return files.withColumn("content", F.expr(f"if({IS_WORKBOOK_NAME}, content, NULL)"))
+    return left_unread(files).withColumn("content", F.expr(f"if({IS_WORKBOOK_NAME}, content, NULL)"))
 
 
 def _decode_sales(files: DataFrame, headers: Mapping[str, str], sheets: Sequence[str]) -> DataFrame:

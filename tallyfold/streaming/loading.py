@@ -9,7 +9,7 @@ from tallyfold.plans.load.facts import with_channels
 from tallyfold.plans.load.folder import OutputFolder, load_workbooks
 from tallyfold.plans.load.normalize import outlet_rows, standardize
 from tallyfold.schema import FACT_COLUMNS, STANDARD_HEADERS
-from tallyfold.sources.folders import FolderWatch
+from tallyfold.sources.folders import FolderWatch, left_unread
 from tallyfold.sources.staging import scratch_folder
 from tallyfold.streaming.batches import for_each_batch
 
@@ -29,7 +29,8 @@ def load_arriving_workbooks(
     def load(batch: DataFrame, label: str) -> None:
         load_workbooks(batch, lookup, rules, output, headers=headers, label=label)
 
-    return for_each_batch(files, output.path, load)
+    # A micro-batch is computed with all its columns, whichever of them the load goes on to use.
+    return for_each_batch(left_unread(files), output.path, load)
 
 
 def watch_and_load(

@@ -1,12 +1,16 @@
 """However many files a task is given, its Python worker holds only a few at a time."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfold import cli
-from tallyfold.plans.load.folder import OutputFolder
-from tallyfold.sources.folders import read_folder, restore_archive
-from tallyfold.sources.workbooks import scan_workbooks
-from tallyfold.streaming.loading import watch_and_load
+from tallyfold.plans.load.folder import OutputFolder, load_workbooks
+from tallyfold.sources import staging
+from tallyfold.sources.folders import FolderWatch, read_folder, restore_archive
+from tallyfold.sources.workbooks import scan_workbooks, validate_workbooks
+from tallyfold.streaming.loading import load_arriving_workbooks, watch_and_load
 from tests.spreadsheets import lookup_workbook
 
 FILES, FILE_BYTES = 40, 300_000
@@ -56,3 +60,46 @@ def test_a_watch_decodes_a_few_files_at_a_time_in_its_own_session(spark, archive
     lookup = spark.createDataFrame([("Tienda", "A", "B")], "tipologia string, canal string, sub_canal string")
     watch_and_load(folder, lookup, None, output)
     assert output.files.read().count() == FILES
+
+
+@pytest.fixture
+def one_file(tmp_path):
+    """A readable workbook without sales sheets, alone in its folder."""
+    (tmp_path / "input").mkdir()
+    path = tmp_path / "input" / "_50% #1.xlsx"
+    path.write_bytes(lookup_workbook([("Tienda", "A", "B")]))
+    return path
+
+
+def test_a_task_needs_one_python_worker_to_read_and_decode_its_files(spark, one_file, tmp_path, monkeypatch, capsys):
+    stage, workers = staging.stage, []
+
+    def python_steps(job) -> int:
+        job.explain()
+        return len(re.findall("MapInArrow|EvalPython", capsys.readouterr().out))
+
+    def noting_the_workers(frame, purpose):
+        workers.append(python_steps(frame))
+        return stage(frame, purpose)
+
+    monkeypatch.setattr(staging, "stage", noting_the_workers)
+    folder, output = str(one_file.parent), OutputFolder(spark, str(tmp_path / "output"))
+    lookup = spark.createDataFrame([("Tienda", "A", "B")], "tipologia string, canal string, sub_canal string")
+    load_workbooks(read_folder(spark, folder), lookup, None, output)
+    arrivals = FolderWatch(spark, folder, str(tmp_path / "arrivals")).files()
+    watch = load_arriving_workbooks(arrivals, lookup, None, output).trigger(availableNow=True).start()
+    watch.awaitTermination()
+    assert (workers, python_steps(watch)) == ([1, 1], 0)
+    assert [file.status for file in output.files.read().collect()] == ["missing_sheet"] * 2
+
+
+def test_the_content_of_a_folder_can_be_read_replaced_and_added_to(spark, one_file):
+    def statuses(files) -> list[str]:
+        return [file.status for file in validate_workbooks(files).collect()]
+
+    files = read_folder(spark, str(one_file.parent))
+    assert [file.content for file in files.collect()] == [one_file.read_bytes()]
+    # The damage is made up for the test: the file is cut after its first bytes.
+    assert statuses(files.withColumn("content", F.expr("substring(content, 1, 9)"))) == ["unreadable"]
+    archived = spark.createDataFrame([(1, "1.xlsx", one_file.read_bytes())], ["file_id", "file_name", "content"])
+    assert statuses(files.unionByName(archived, allowMissingColumns=True)) == ["missing_sheet"] * 2
