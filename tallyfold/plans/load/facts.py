Sum discounts and source totals in one pass in stream_reconcile

Symptom: stream_reconcile scanned the stored agent sums four times for each batch's report, and shuffled the discounts by allocation key although they are never allocated.
Evidence: on 2.27 million sheet rows in three batches, the reports took 8.5 of the 34.5 million rows read; the discounts' own shuffle was 6.4 MB a batch.
Fix: purchases are summed per workbook and format once, and that small result gives both the discount rows and the source totals.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2640 -> 1664 s, shuffle 2.46 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 11.23 -> 7.49 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 544 -> 473 MB; at 6 GB of input CPU 7773 -> 6807 s, shuffle 14.80 -> 13.38 GB, spill 0.00 -> 0.00 GB, read 66.82 -> 44.47 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1977 -> 2080 s, shuffle 3.98 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 13.49 -> 9.80 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 805 -> 755 MB.

@@ -81,14 +81,18 @@ def build_facts(normalized: DataFrame, lookup: DataFrame) -> DataFrame:
     return _as_facts(of_sale_type(rows, DIRECT, STREET).unionByName(allocate_purchases(rows)), lookup)
 
 
-def _condensed_purchases(normalized: DataFrame) -> DataFrame:
-    discounts = of_sale_type(normalized, PURCHASE).selectExpr(*ALLOCATION_KEY, "formato", *DISCOUNTS)
+def _condensed_purchases(normalized: DataFrame, discounts: DataFrame | None = None) -> DataFrame:
+    if discounts is None:
+        discounts = of_sale_type(normalized, PURCHASE).selectExpr(*ALLOCATION_KEY, "formato", *DISCOUNTS)
     return stack_purchase_rows(allocate_by_type(normalized).drop("n_pairs"), discounts)
 
 
-def condensed_purchase_facts(normalized: DataFrame, lookup: DataFrame) -> DataFrame:
-    """A cheaper stand-in for the purchase facts, for reports that sum by anything but the identity columns."""
-    return with_channels(_condensed_purchases(normalized), lookup).drop("formato", *PROVENANCE)
+def condensed_purchase_facts(normalized: DataFrame, lookup: DataFrame, discounts: DataFrame | None = None) -> DataFrame:
+    """A cheaper stand-in for the purchase facts, for reports that sum by anything but the identity columns.
+
+    A report that has summed the purchases' ``discounts`` by ``formato`` and its own key saves a scan by passing them.
+    """
+    return with_channels(_condensed_purchases(normalized, discounts), lookup).drop("formato", *PROVENANCE)
 
 
 def condensed_facts(normalized: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyfold.operators.hints import shared
 from tallyfold.operators.joins import join_by_key
+from tallyfold.operators.totals import sum_by
 from tallyfold.plans.load.allocate import allocate_by_type
 from tallyfold.plans.load.facts import condensed_purchase_facts
 from tallyfold.plans.load.normalize import normalize_sheets, of_sale_type
 from tallyfold.plans.load.reconcile import reconcile_by
-from tallyfold.schema import ALLOCATION_KEY, IDENTITY, MEASURES, PURCHASE, STREET
+from tallyfold.schema import ALLOCATION_KEY, IDENTITY, MEASURES, PURCHASE, SALES, STREET
 from tallyfold.sources.stored import StoredTable
 from tallyfold.streaming.batches import Revision, for_each_revision
 
@@ -55,7 +57,10 @@ def keep_reconciliation(
 
     def update(revision: Revision) -> None:
         sums = _agent_sums(revision, rules, report)
-        revision.store(report, reconcile_by(condensed_purchase_facts(_by_key(sums), lookup), sums, ("workbook_id",)))
+        # Discounts are not allocated, so they skip the shuffle by key and are summed along with the source totals.
+        bought = shared(sum_by(of_sale_type(sums, PURCHASE), ("workbook_id", "tipo_venta", "formato"), MEASURES))
+        facts = condensed_purchase_facts(_by_key(sums), lookup, bought.drop(*SALES))
+        revision.store(report, reconcile_by(facts, bought, ("workbook_id",)))
 
     return for_each_revision(rows, report.path, update)
 
