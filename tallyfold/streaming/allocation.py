@@ -15,9 +15,9 @@ from tallyfold.operators.joins import join_by_key
 from tallyfold.operators.totals import sum_by
 from tallyfold.plans.load.allocate import allocate_by_type
 from tallyfold.plans.load.facts import condensed_purchase_facts
-from tallyfold.plans.load.normalize import normalize_sheets, of_sale_type
+from tallyfold.plans.load.normalize import normalize_sheets, of_sale_type, on_sheets
 from tallyfold.plans.load.reconcile import reconcile_by
-from tallyfold.schema import ALLOCATION_KEY, IDENTITY, MEASURES, PURCHASE, SALES, STREET
+from tallyfold.schema import AGENT_SHEETS, ALLOCATION_KEY, IDENTITY, MEASURES, PURCHASE, SALES, STREET
 from tallyfold.sources.stored import StoredTable
 from tallyfold.streaming.batches import Revision, for_each_revision
 
@@ -47,7 +47,7 @@ def keep_allocation(rows: DataFrame, rules: DataFrame | None, allocation: Stored
         sums = _agent_sums(revision, rules, allocation)
         revision.store(allocation, allocate_by_type(_by_key(sums)).drop("n_pairs"))
 
-    return for_each_revision(rows, allocation.path, update)
+    return for_each_revision(on_sheets(rows, AGENT_SHEETS), allocation.path, update)
 
 
 def keep_reconciliation(
@@ -62,7 +62,7 @@ def keep_reconciliation(
         facts = condensed_purchase_facts(_by_key(sums), lookup, bought.drop(*SALES))
         revision.store(report, reconcile_by(facts, bought, ("workbook_id",)))
 
-    return for_each_revision(rows, report.path, update)
+    return for_each_revision(on_sheets(rows, AGENT_SHEETS), report.path, update)
 
 
 def keep_unmatched_purchases(

@@ -1,6 +1,7 @@
 """Writing micro-batches to stored tables exactly once."""
 
 import json
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -50,9 +51,12 @@ class Revision:
 
     def __init__(self, rows: DataFrame, label: str):
         self.rows, self._label = rows, label
-        self._workbooks = stage(rows.select("workbook_id").distinct(), "revised")
+        sizes = stage(rows.groupBy("workbook_id").count(), "revised")
+        self._workbooks = sizes.select("workbook_id")
         self._range = F.expr(f"coalesce(workbook_id div {WORKBOOKS_PER_RANGE}, 0)")
-        self._ranges = sorted(number for (number,) in self._workbooks.select(self._range).distinct().collect())
+        self._rows_per_range = dict(sizes.groupBy(self._range).sum("count").collect())
+        self._ranges = sorted(self._rows_per_range)
+        self._listed: dict[tuple[str, int], DataFrame] = {}
 
     def store(self, table: StoredTable, rows: DataFrame) -> None:
         """Make ``rows`` all that ``table`` holds of these workbooks."""
@@ -67,15 +71,21 @@ class Revision:
         """Like ``fold``, for sums by a ``key`` that includes the workbook and leaves nearly as many rows as came in.
 
         The shuffle that gathers a range for writing also serves its sums. Only crowded ranges take two, so that
-        all tasks share them: they are summed by key first, and then gathered in pieces.
+        all tasks share them: they are summed by key first, and then gathered in pieces. The batch's own rows are
+        counted in place of the ``new`` ones, so these should not outnumber them.
         """
         rows, grain = self._with_stored(table, new).withColumn("partition", self._range), (*key, "partition")
-        crowded = rows.groupBy("partition").count().where(F.col("count") > CROWDED_RANGE_ROWS)
-        is_crowded = F.col("partition").isin([number for number, _ in crowded.collect()])
+        is_crowded = F.col("partition").isin(self._crowded_ranges(table))
         gathered = sum_by(rows.where(~is_crowded).repartition("partition"), grain, measures)
         self._rewrite(table, sum_by(rows.where(is_crowded), grain, measures), gathered)
         return self._stored(table, "left_semi")
 
+    def _crowded_ranges(self, table: StoredTable) -> list[int]:
+        sizes = Counter(self._rows_per_range)
+        if table.loads():
+            sizes.update(dict(self._stored(table, "left_semi").groupBy(self._range).count().collect()))
+        return [number for number, size in sizes.items() if size > CROWDED_RANGE_ROWS]
+
     def _rewrite(self, table: StoredTable, scattered: DataFrame, *gathered: DataFrame) -> None:
         if table.loads():
             gathered += (self._stored(table, "left_anti").withColumn("partition", self._range),)
@@ -85,7 +95,11 @@ class Revision:
         return new.unionByName(self._stored(table, "left_semi")) if table.loads() else new
 
     def _stored(self, table: StoredTable, how: str) -> DataFrame:
-        return join_by_key(table.read_partitions(self._ranges), self._workbooks, ["workbook_id"], how)
+        # Listing the files of many ranges is a Spark job, so it is done once for each version of a table.
+        version = (table.path, table.loads()[-1].number)
+        if version not in self._listed:
+            self._listed[version] = table.read_partitions(self._ranges)
+        return join_by_key(self._listed[version], self._workbooks, ["workbook_id"], how)
 
 
 def for_each_revision(rows: DataFrame, folder: str, handle: Callable[[Revision], None]) -> DataStreamWriter:

@@ -2,18 +2,23 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyfold.schema import DIMENSIONS, MEASURES
 from tallyfold.sources.stored import StoredTable
 from tallyfold.sources.tables import SHEET_ROWS_SCHEMA
 from tallyfold.streaming import allocation, batches
-from tests.builders import lookup, purchase, row_table, street
+from tests.builders import lookup, purchase, row, row_table, street
 from tests.comparing import assert_same_rows, rows_of
 from tests.scans import rows_scanned
 
 CHANNELS = [("Tienda", "A", "B"), ("Agente Comercial", "C", "D"), ("Agente Comercial", "E", None)]
 
 
+def allocating(rows, table):
+    return allocation.keep_allocation(rows, None, table)
+
+
 def reconciling(rows, table):
     return allocation.keep_reconciliation(rows, None, lookup(rows.sparkSession, CHANNELS), table)
 
@@ -69,3 +74,27 @@ def test_blank_repeated_and_unmatched_purchases_are_reconciled(deliver):
         (3, "DCTOS_ACT", 0.0, 0.0),
     ]
     assert_same_rows(rows_of(report.where("variable IN ('VENTA_NETA_COP', 'DCTOS_ACT')")), expected)
+
+
+@pytest.mark.parametrize("job", [allocating, reconciling])
+def test_a_batch_is_not_read_again_to_find_its_crowded_ranges(spark, tmp_path, job):
+    (tmp_path / "landing").mkdir()
+    pq.write_table(row_table([purchase(), street()]), tmp_path / "landing" / "0.parquet")
+    rows = spark.readStream.schema(SHEET_ROWS_SCHEMA).parquet(str(tmp_path / "landing"))
+    query = job(rows, StoredTable(spark, str(tmp_path / "result"))).trigger(availableNow=True).start()
+    query.awaitTermination()
+    # One pass counts the rows, one cleans the purchases and one the street rows.
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3 * 2
+
+
+def test_rows_of_other_sheets_revise_no_workbook(deliver, sums_read):
+    others = [row("GC"), row(None), row("Digital", workbook_id=None)]
+    repeated = purchase(None, row_id=1)
+    result = deliver(allocating, others, [repeated, repeated, street(None, None)], others)
+    assert rows_of(result.select("cod_cliente", "tipologia", "venta_neta_cop")) == [("nan", "nan", 20.0)]
+    assert sum(sums_read[-1]) == 0
+
+
+def test_an_agent_row_without_a_workbook_fails_the_stream(deliver):
+    with pytest.raises(StreamingQueryException, match="a row has no workbook_id"):
+        deliver(allocating, [purchase(), street(workbook_id=None)])
