@@ -24,7 +24,7 @@ from tallyfold.schema import (
     PURCHASE_SHEET,
     STREET,
 )
-from tallyfold.sources.staging import stage
+from tallyfold.sources.staging import APART, stage
 from tallyfold.sources.stored import StoredTable
 
 FACT_VIEW = "consolidado"
@@ -76,9 +76,12 @@ def build_facts(normalized: DataFrame, lookup: DataFrame) -> DataFrame:
     """The facts of all sheets. Workbooks do not affect each other, so any batching gives the same rows.
 
     Street rows serve as facts, as weights and in the weights' totals, so the rows are cleaned once and staged.
+    Direct sales are staged apart, where the allocation does not have to read them.
     """
-    rows = stage(normalized.select("workbook_id", "sheet", "tipo_venta", *DIMENSIONS, *MEASURES), "normalized")
-    return _as_facts(of_sale_type(rows, DIRECT, STREET).unionByName(allocate_purchases(rows)), lookup)
+    columns = ("workbook_id", "sheet", "tipo_venta", *DIMENSIONS, *MEASURES)
+    staged = stage(normalized.selectExpr(*columns, f"tipo_venta <=> '{DIRECT}' AS {APART}"), "normalized")
+    rows, agents = staged.drop(APART), staged.where(~F.col(APART)).drop(APART)
+    return _as_facts(of_sale_type(rows, DIRECT, STREET).unionByName(allocate_purchases(agents)), lookup)
 
 
 def _condensed_purchases(normalized: DataFrame, discounts: DataFrame | None = None) -> DataFrame:

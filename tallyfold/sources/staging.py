@@ -9,6 +9,12 @@ from tallyfold.sources.filesystem import Location
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FILE_BYTES_PER_BATCH = 1 << 20
 
+# A boolean column by which ``stage`` stores rows in two folders, so that a filter on it opens only one of them.
+APART = "_staged_apart"
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_HALF_ROW_GROUP_BYTES = 64 << 20
+
 
 def _shared_root(spark: SparkSession) -> str:
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
@@ -24,15 +30,30 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Location(spark, _shared_root(spark)).make_temporary_child(f"tallyfold-{purpose}")
 
 
+def _write_apart(frame: DataFrame, path: str) -> None:
+    """A task fills both files at once instead of sorting its rows, and buffers half a usual row group for each."""
+    settings = frame.sparkSession.conf
+    usual = settings.get(_OPEN_FILES)
+    # Spark falls back to sorting as soon as the limit is reached, so it lies above the two files.
+    settings.set(_OPEN_FILES, 3)
+    try:
+        frame.write.partitionBy(APART).option("parquet.block.size", _HALF_ROW_GROUP_BYTES).parquet(path)
+    finally:
+        settings.set(_OPEN_FILES, usual)
+
+
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute ``frame`` once into a scratch table and read it back.
 
     This cuts the lineage like a checkpoint. Later readers also get column pruning, and the planner
-    sees the real size when it decides whether to broadcast.
+    sees the real size when it decides whether to broadcast. Rows are stored by the column ``APART``, if there is one.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, purpose)}/rows"
-    frame.write.parquet(path)
+    if APART in frame.columns:
+        _write_apart(frame, path)
+    else:
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
