Skip copied sums when stream_reconcile reads a batch back

Symptom: to report on a batch's workbooks, stream_reconcile read all stored sums of their ranges, so each batch read more than the one before.
Evidence: on 2.27 million sheet rows, three batches of equal size read 1.06, 2.13 and 3.20 million rows for their reports.
Fix: rows that a rewrite only carries over are marked in their files, and Parquet's statistics skip them on reading back. The table's schema is unchanged and older loads are read as before. The other streams that revise workbooks share this step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2640 -> 1664 s, shuffle 2.46 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 11.23 -> 7.49 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 544 -> 473 MB; at 6 GB of input CPU 7773 -> 6807 s, shuffle 14.80 -> 13.38 GB, spill 0.00 -> 0.00 GB, read 66.82 -> 44.47 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1977 -> 2080 s, shuffle 3.98 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 13.49 -> 9.80 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 805 -> 755 MB.

@@ -29,6 +29,9 @@ from tallyfold.operators.joins import join_by_key
 from tallyfold.sources.filesystem import Location
 from tallyfold.sources.staging import scratch_folder
 
+# Marks the rows that a rewrite of their partition only carried over. It is in the files, but not in the table's schema.
+COPIED = "_copied"
+
 
 class ForeignWriter(RuntimeError):
     """A table was offered a labelled load by another writer than the one that has been filling it."""
@@ -113,6 +116,7 @@ class StoredTable:
         """Make ``rows`` and ``kept`` the whole content of ``partitions``. Each row names its own in ``partition``.
 
         ``kept`` is for rows that lie together already, such as those read from this table. They are not shuffled.
+        Those that are unchanged may say so with true in ``COPIED``, the others having null.
         """
         self._write("partitions", rows, label, partitions=partitions, kept=kept)
 
@@ -129,14 +133,18 @@ class StoredTable:
             return self.read_partitions({partition for load in loads for partition in load.partitions})
         return self._current(loads).drop("load_no")
 
-    def read_partitions(self, partitions: Iterable[int]) -> DataFrame:
-        """The current rows of these partitions. No other file is listed or opened."""
+    def read_partitions(self, partitions: Iterable[int], copies: bool = True) -> DataFrame:
+        """The current rows of these partitions. No other file is listed or opened.
+
+        Without ``copies``, rows marked as ``COPIED`` are left out, and Parquet's statistics skip their files.
+        """
         loads = self.loads()
         latest = {partition: load.number for load in loads for partition in load.partitions}
         paths = (f"{self.path}/rows/load_no={latest[own]}/partition={own}" for own in partitions if own in latest)
         # A partition that was rewritten without rows has no folder.
         filled = [path for path in paths if Location(self.spark, path).exists()]
-        return self.spark.read.schema(StructType.fromJson(loads[0].schema)).parquet(*filled).drop("partition")
+        rows = self.spark.read.schema(StructType.fromJson(loads[0].schema).add(COPIED, "boolean")).parquet(*filled)
+        return (rows if copies else rows.where(F.isnull(COPIED))).drop("partition", COPIED)
 
     def live_loads(self) -> list[Load]:
         """The loads a reader has to visit: the last snapshot and everything after it."""
@@ -200,7 +208,7 @@ class StoredTable:
         writer = rows.write
         if is_partitioned:
             gathered = rows.hint("rebalance", "partition")
-            whole = gathered if kept is None else gathered.unionByName(kept)
+            whole = gathered if kept is None else union_batches([gathered, kept])
             writer = whole.write.partitionBy("partition").option("compression", "zstd")
         writer.parquet(f"{self.path}/rows/load_no={number}")
         entry = Load(number, mode, list(key), label, rows.schema.jsonValue(), list(partitions))

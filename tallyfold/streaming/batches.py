@@ -13,7 +13,7 @@ from tallyfold.operators.joins import join_by_key
 from tallyfold.operators.totals import sum_by
 from tallyfold.sources.filesystem import Location
 from tallyfold.sources.staging import stage
-from tallyfold.sources.stored import StoredTable
+from tallyfold.sources.stored import COPIED, StoredTable
 
 # A table that is revised by every batch is compacted once readers have to visit this many loads.
 MAX_LIVE_LOADS = 32
@@ -56,7 +56,7 @@ class Revision:
         self._range = F.expr(f"coalesce(workbook_id div {WORKBOOKS_PER_RANGE}, 0)")
         self._rows_per_range = dict(sizes.groupBy(self._range).sum("count").collect())
         self._ranges = sorted(self._rows_per_range)
-        self._listed: dict[tuple[str, int], DataFrame] = {}
+        self._listed: dict[tuple[str, int, bool], DataFrame] = {}
 
     def store(self, table: StoredTable, rows: DataFrame) -> None:
         """Make ``rows`` all that ``table`` holds of these workbooks."""
@@ -65,7 +65,7 @@ class Revision:
     def fold(self, table: StoredTable, new: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store what ``reduce`` makes of the ``new`` rows and those stored for these workbooks, and give it back."""
         self.store(table, reduce(self._with_stored(table, new)))
-        return self._stored(table, "left_semi")
+        return self._stored(table, "left_semi", copies=False)
 
     def fold_sums(self, table: StoredTable, new: DataFrame, key: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """Like ``fold``, for sums by a ``key`` that includes the workbook and leaves nearly as many rows as came in.
@@ -78,7 +78,7 @@ class Revision:
         is_crowded = F.col("partition").isin(self._crowded_ranges(table))
         gathered = sum_by(rows.where(~is_crowded).repartition("partition"), grain, measures)
         self._rewrite(table, sum_by(rows.where(is_crowded), grain, measures), gathered)
-        return self._stored(table, "left_semi")
+        return self._stored(table, "left_semi", copies=False)
 
     def _crowded_ranges(self, table: StoredTable) -> list[int]:
         sizes = Counter(self._rows_per_range)
@@ -88,17 +88,17 @@ class Revision:
 
     def _rewrite(self, table: StoredTable, scattered: DataFrame, *gathered: DataFrame) -> None:
         if table.loads():
-            gathered += (self._stored(table, "left_anti").withColumn("partition", self._range),)
+            gathered += (self._stored(table, "left_anti").withColumns({"partition": self._range, COPIED: F.lit(True)}),)
         table.rewrite_partitions(scattered, self._ranges, self._label, union_batches(gathered) if gathered else None)
 
     def _with_stored(self, table: StoredTable, new: DataFrame) -> DataFrame:
         return new.unionByName(self._stored(table, "left_semi")) if table.loads() else new
 
-    def _stored(self, table: StoredTable, how: str) -> DataFrame:
+    def _stored(self, table: StoredTable, how: str, copies: bool = True) -> DataFrame:
         # Listing the files of many ranges is a Spark job, so it is done once for each version of a table.
-        version = (table.path, table.loads()[-1].number)
+        version = (table.path, table.loads()[-1].number, copies)
         if version not in self._listed:
-            self._listed[version] = table.read_partitions(self._ranges)
+            self._listed[version] = table.read_partitions(self._ranges, copies)
         return join_by_key(self._listed[version], self._workbooks, ["workbook_id"], how)
 
 

@@ -98,3 +98,19 @@ def test_rows_of_other_sheets_revise_no_workbook(deliver, sums_read):
 def test_an_agent_row_without_a_workbook_fails_the_stream(deliver):
     with pytest.raises(StreamingQueryException, match="a row has no workbook_id"):
         deliver(allocating, [purchase(), street(workbook_id=None)])
+
+
+def test_sums_that_were_only_copied_are_not_read_back_until_their_workbook_is_revised(deliver, sums_read):
+    neighbour = [purchase(str(code), workbook_id=2) for code in range(5)]
+    report = deliver(reconciling, neighbour, [purchase(), street()], [street("0", workbook_id=2)])
+    assert [max(scans) for scans in sums_read] == [5, 2, 6]
+    pesos = report.where("variable = 'VENTA_NETA_COP'").drop("variable")
+    assert_same_rows(rows_of(pesos), [(1, 10.0, 10.0), (2, 10.0, 50.0)])
+
+
+def test_a_repeated_batch_finds_its_own_rows_in_a_load_without_marks(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "sums"))
+    stored = spark.createDataFrame([(None, 5, 0), (2, 7, 0)], "workbook_id bigint, amount bigint, partition bigint")
+    table.rewrite_partitions(stored, [0], "first")
+    rows = stored.where("workbook_id IS NULL").drop("partition")
+    assert rows_of(batches.Revision(rows, "first").fold_sums(table, rows, ["workbook_id"], ["amount"])) == [(None, 5)]
